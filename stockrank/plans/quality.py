@@ -133,24 +133,32 @@ def quality_report(spark: SparkSession, data_dir: str, batch_id: str | None = No
 
 
 def approx_field_coverage(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per-column exact NULL counts and estimated distinct counts of the offer table."""
+    """Per-column exact NULL counts and estimated distinct counts of the offer table.
+
+    Values are unpivoted to (field, text) so that each field keeps one
+    HyperLogLog++ sketch, merged map-side; distinct counts are estimates with
+    relative standard deviation ``rsd``.
+    """
     df = read_table(spark, data_dir, "part_listings")
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_nd{i}"))
-    counted = df.agg(*aggs)
-    total = F.col("_total")
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("field_name"),
-                total.cast("bigint").alias("total_rows"),
-                (total - F.col(f"_nn{i}")).cast("bigint").alias("null_count"),
-                (F.col(f"_nn{i}") * 100.0 / total).alias("coverage_pct"),
-                F.col(f"_nd{i}").cast("bigint").alias("unique_values"),
+    long = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("field_name"), F.col(c).cast("string").alias("_v"))
+                    for i, c in enumerate(df.columns)
+                ]
             )
-            for i, c in enumerate(df.columns)
-        ]
+        )
+    )
+    per_field = long.groupBy("_pos", "field_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count("_v").alias("_nn"),
+        F.approx_count_distinct("_v", rsd).alias("unique_values"),
+    )
+    return per_field.orderBy("_pos").select(
+        "field_name",
+        F.col("total_rows").cast("bigint").alias("total_rows"),
+        (F.col("total_rows") - F.col("_nn")).cast("bigint").alias("null_count"),
+        (F.col("_nn") * 100.0 / F.col("total_rows")).alias("coverage_pct"),
+        F.col("unique_values").cast("bigint").alias("unique_values"),
     )
-    return counted.select(F.inline(rows))
