@@ -1,5 +1,8 @@
 """Reference SQL by query name, for comparing the jobs with DuckDB."""
 from stockrank.plans import extract_sql as E
+from stockrank.plans import jobs_sql as J
+from stockrank.plans import quality_sql as Q
+from stockrank.plans import reports_sql as R
 from stockrank.plans import scoring_sql as S
 
 ORACLE_SQL: dict[str, str] = {
@@ -31,4 +34,23 @@ ORACLE_SQL: dict[str, str] = {
     "compare_strategies": S.ALL_STRATEGY_SCORES,
     "strategy_summary": S.STRATEGY_SUMMARY,
     "apply_saved_scaling": S.SAVED_SCALE_SCORES,
+    "score_analysis": R.DAILY_SCORE_REPORT,
+    "latest_scores": R.LATEST_DAY_SCORES,
+    "top_parts": R.TOP_LATEST_SCORES,
+    "high_priority_parts": R.LATEST_HIGH_SCORES,
+    "run_metrics": R.RUN_METRIC_ROWS,
+    "metric_alerts": R.BREACHED_ALERTS,
+    "snapshot_retention": R.SNAPSHOT_DATES_TO_KEEP,
+    "validate_batch": Q.VALIDATION_RESULT,
+    "dedupe_listings": J.UNIQUE_DELIVERIES,
+    "feed_ingest": J.TYPED_FEED_LINES,
+    "merge_latest_listings": J.CURRENT_OFFERS,
+    "stream_latest_listing": J.CURRENT_OFFERS,
+    "demand_upsert": J.CURRENT_DEMAND_VERSIONS,
+    "stream_demand_versions": J.CURRENT_DEMAND_VERSIONS,
+    "partition_score_tables": J.PARTITIONED_SCORES,
+    "stream_listing_ingest": J.ACCEPTED_OFFERS,
+    "stream_daily_offer_counts": J.DAILY_OFFER_COUNTS,
+    "stream_changed_parts": J.DAILY_CHANGED_PARTS,
+    "stream_daily_report": R.DAILY_SCORE_REPORT_ALL_DAYS,
 }
