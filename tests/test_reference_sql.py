@@ -1,0 +1,77 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+import pytest
+
+from stockrank.plans import extract, jobs, quality, reports, scoring_jobs
+from stockrank.plans.oracles import ORACLE_SQL
+from stockrank.streaming import streams
+
+from helpers import duckdb_rows, rows_of
+
+JOBS = {
+    "latest_per_part": extract.latest_per_part,
+    "best_per_clean_part": extract.best_per_clean_part,
+    "best_listings": extract.best_listings,
+    "top_demand": extract.top_demand,
+    "changed_keys": extract.changed_keys,
+    "scoring_input": extract.scoring_input,
+    "sql_features": extract.sql_features,
+    "leadtime_weeks": extract.leadtime_table,
+    "demand_index_json": extract.demand_index_json,
+    "demand_index_nested": extract.demand_index_nested,
+    "incremental_batch": extract.incremental_batch,
+    "engineer_features": scoring_jobs.engineer_features_job,
+    "robust_stats": scoring_jobs.robust_stats,
+    "score_parts": scoring_jobs.score_parts,
+    "parts_to_handle_first": scoring_jobs.parts_to_handle_first,
+    "score_parts_raw_demand": scoring_jobs.score_parts_raw_demand,
+    "score_parts_unnormalized": scoring_jobs.score_parts_unnormalized,
+    "score_imputed": scoring_jobs.score_imputed,
+    "score_by_category": scoring_jobs.score_by_category,
+    "score_strategy": scoring_jobs.score_strategy,
+    "score_with_overrides": scoring_jobs.score_with_overrides,
+    "score_price_aware": scoring_jobs.score_price_aware,
+    "score_custom_features": scoring_jobs.score_custom_features,
+    "score_in_chunks": scoring_jobs.score_in_chunks,
+    "boost_counts": scoring_jobs.boost_counts,
+    "compare_strategies": scoring_jobs.compare_strategies,
+    "strategy_summary": scoring_jobs.strategy_summary,
+    "apply_saved_scaling": scoring_jobs.apply_saved_scaling,
+    "score_analysis": reports.score_analysis,
+    "latest_scores": reports.latest_scores,
+    "top_parts": reports.top_parts,
+    "high_priority_parts": reports.high_priority_parts,
+    "run_metrics": reports.run_metrics,
+    "metric_alerts": reports.metric_alerts,
+    "snapshot_retention": reports.snapshot_retention,
+    "validate_batch": quality.validate_batch,
+    "dedupe_listings": jobs.dedupe_listings,
+    "feed_ingest": jobs.feed_ingest,
+    "merge_latest_listings": jobs.merge_latest_listings,
+    "stream_latest_listing": streams.stream_latest_listing,
+    "demand_upsert": jobs.demand_upsert,
+    "stream_demand_versions": streams.stream_demand_versions,
+    "partition_score_tables": jobs.partition_score_tables,
+    "stream_listing_ingest": streams.stream_listing_ingest,
+    "stream_daily_offer_counts": streams.stream_daily_offer_counts,
+    "stream_changed_parts": streams.stream_changed_parts,
+    "stream_daily_report": streams.stream_daily_report,
+}
+
+
+def test_every_reference_statement_has_a_job():
+    assert set(ORACLE_SQL) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+    got = JOBS[name](spark, odd_dir)
+    cols, expected = duckdb_rows(odd_dir, ORACLE_SQL[name])
+    assert [c.lower() for c in got.columns] == [c.lower() for c in cols]
+    assert rows_of(got) == expected
+
+
+@pytest.mark.parametrize("name", ["score_parts", "compare_strategies", "score_by_category", "feed_ingest"])
+def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
+    got = JOBS[name](spark, sf001)
+    _, expected = duckdb_rows(sf001, ORACLE_SQL[name])
+    assert rows_of(got) == expected
