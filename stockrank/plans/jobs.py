@@ -101,7 +101,7 @@ def daily_scoring_run(
     population = reuse(scoring_input(spark, data_dir, as_of))
     check = validate_frame(population).first()
     report = quality_report_frame(population, batch_id, started)
-    report.withColumn("report_date", F.to_date("report_timestamp")).write.mode("append").partitionBy(
+    report.withColumn("report_date", utc_date("report_timestamp")).write.mode("append").partitionBy(
         "report_date"
     ).parquet(f"{folder}/data_quality_reports")
     if not check["is_valid"]:
@@ -122,7 +122,7 @@ def daily_scoring_run(
             "environment": F.lit(environment),
             "processing_duration_seconds": F.lit((finished - started).total_seconds()),
             "config_version": F.lit(None).cast("string"),
-            "run_date": F.to_date("run_timestamp"),
+            "run_date": utc_date("run_timestamp"),
         }
     )
     metrics.write.mode("append").partitionBy("run_date").parquet(f"{folder}/scoring_metrics")

@@ -132,6 +132,22 @@ def quality_report(spark: SparkSession, data_dir: str, batch_id: str | None = No
     return quality_report_frame(read_table(spark, data_dir, "part_listings"), batch_id)
 
 
+def write_quality_report(
+    spark: SparkSession, data_dir: str, batch_id: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Append the offer table's quality report to the reports table, partitioned by report date."""
+    from stockrank.functions.columns import utc_date
+    from stockrank.sources.sinks import run_folder
+
+    folder = output_dir.rstrip("/") if output_dir else run_folder(spark, "quality_report")
+    table = f"{folder}/data_quality_reports"
+    report = quality_report_frame(read_table(spark, data_dir, "part_listings"), batch_id)
+    report.withColumn("report_date", utc_date("report_timestamp")).write.mode("append").partitionBy(
+        "report_date"
+    ).parquet(table)
+    return spark.read.parquet(table).select(*report.columns)
+
+
 def approx_field_coverage(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per-column exact NULL counts and estimated distinct counts of the offer table.
 

@@ -228,3 +228,31 @@ def snapshot_retention(spark: SparkSession, data_dir: str, daily: int = 30, mont
     """Which daily score snapshots to keep (daily and monthly retention)."""
     history = snapshot_rows(read_table(spark, data_dir, "score_log"))
     return retention_plan(history, daily, monthly)
+
+
+def _output(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    from stockrank.sources.sinks import run_folder
+
+    return output_dir.rstrip("/") if output_dir else run_folder(spark, job)
+
+
+def write_score_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily snapshot table, replacing only the dates being written.
+
+    Partitions of other dates are kept, and rerunning the same dates
+    rewrites them with the same rows.
+    """
+    from stockrank.sources.sinks import overwrite_partitions
+
+    table = f"{_output(spark, 'score_history', output_dir)}/part_scores_history"
+    rows = snapshot_rows(read_table(spark, data_dir, "score_log"), dt.datetime.now(dt.timezone.utc))
+    overwrite_partitions(rows, table, ["snapshot_date"])
+    return spark.read.parquet(table).select("snapshot_date", "pn", "priority_score", "score_rank", "category", "created_at")
+
+
+def write_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append one metrics row per stored run to the metrics table, partitioned by run date."""
+    table = f"{_output(spark, 'run_metrics', output_dir)}/scoring_metrics"
+    rows = run_metric_rows(read_table(spark, data_dir, "score_log"))
+    rows.withColumn("run_date", utc_date("run_timestamp")).write.mode("append").partitionBy("run_date").parquet(table)
+    return spark.read.parquet(table).select(*rows.columns)

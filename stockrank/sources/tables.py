@@ -118,6 +118,37 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def stream_file_arrivals(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of newly arrived files of a table: one row per file path.
+
+    Only the path is read (the file content column is pruned), so each
+    micro-batch is a short list bounded by ``max_files_per_trigger``.
+    """
+    path = table_path(data_dir, name)
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+    )
+    if is_directory(spark, path):
+        return reader.load(path).select("path")
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir).select("path")
+
+
+def schema_mismatch(spark: SparkSession, path: str, declared: T.StructType) -> str | None:
+    """Why a Parquet file does not match the declared schema, or None when it does."""
+    try:
+        actual = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    except Exception as e:
+        return f"unreadable: {type(e).__name__}"
+    for f in declared.fields:
+        if f.name not in actual:
+            return f"missing column {f.name}"
+        if actual[f.name] != f.dataType:
+            return f"column {f.name} is {actual[f.name].simpleString()}, expected {f.dataType.simpleString()}"
+    return None
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -24,7 +24,14 @@ from stockrank.plans.extract import DEFAULT_AS_OF, current_demand, scoring_input
 from stockrank.plans.scoring_jobs import apply_scoring_state, fit_scoring_state
 from stockrank.sources.keyed import KeyedTable
 from stockrank.sources.sinks import run_folder, try_read_parquet
-from stockrank.sources.tables import read_table, stream_table
+from stockrank.sources.tables import (
+    PART_LISTINGS_SCHEMA,
+    is_directory,
+    read_table,
+    schema_mismatch,
+    stream_file_arrivals,
+    stream_table,
+)
 
 # Offers arrive at most 12 days after their quote time; the watermark waits a
 # day longer before dropping deduplication state.
@@ -80,11 +87,43 @@ INGEST_COLUMNS = ["listing_id", "pn", "pn_clean", "inventory", "leadtime", "moq"
 
 
 def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Offers into an append-only table, re-deliveries once, unusable rows quarantined."""
+    """Offers into an append-only table, re-deliveries once, unusable rows quarantined.
+
+    Two chained streams. The first watches for new offer files, checks each
+    file's schema against the declared one, records files that do not match
+    as rejected, and copies the rows of matching files, read with the
+    declared schema, to a landing folder. The second streams the landing
+    folder, drops re-delivered rows by listing_id in the state store, and
+    appends accepted rows and quarantined rows (missing or empty pn, with a
+    reason) per micro-batch.
+    """
     folder = _folder(spark, "stream_listing_ingest", output_dir)
+    landing, rejected = f"{folder}/landing", f"{folder}/rejected_files"
     offers_path, quarantine_path = f"{folder}/offers", f"{folder}/quarantine"
-    stream = stream_table(spark, data_dir, "part_listings", max_files_per_trigger=1)
-    unique = stream.dropDuplicates(["listing_id"]).select(*INGEST_COLUMNS)
+
+    def gate(batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.collect()]
+        checked = [(p, schema_mismatch(spark, p, PART_LISTINGS_SCHEMA)) for p in paths]
+        bad = [(p, why) for p, why in checked if why]
+        good = [p for p, why in checked if not why]
+        if bad:
+            spark.createDataFrame([(p, why, batch_id) for p, why in bad], "path string, reason string, batch bigint").write.mode(
+                "append"
+            ).parquet(rejected)
+        if good:
+            spark.read.schema(PART_LISTINGS_SCHEMA).parquet(*good).write.mode("overwrite").parquet(
+                f"{landing}/batch={batch_id}"
+            )
+
+    drain(stream_file_arrivals(spark, data_dir, "part_listings"), gate, f"{folder}/_checkpoint_files")
+
+    landed = (
+        spark.readStream.schema(PART_LISTINGS_SCHEMA)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", 64)
+        .parquet(landing)
+    )
+    unique = landed.dropDuplicates(["listing_id"]).select(*INGEST_COLUMNS)
     write_offers = append_batch(offers_path)
     write_quarantine = append_batch(quarantine_path)
 
@@ -98,8 +137,12 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str |
         write_offers(batch.where(~bad), batch_id)
         batch.unpersist()
 
-    drain(unique, handle, f"{folder}/_checkpoint")
-    return spark.read.parquet(offers_path).select(*INGEST_COLUMNS)
+    if try_read_parquet(spark, landing) is not None or is_directory(spark, landing):
+        drain(unique, handle, f"{folder}/_checkpoint")
+    offers = try_read_parquet(spark, offers_path)
+    if offers is None:
+        return spark.createDataFrame([], PART_LISTINGS_SCHEMA).select(*INGEST_COLUMNS)
+    return offers.select(*INGEST_COLUMNS)
 
 
 CURRENT_OFFER_COLUMNS = ["pn", "listing_id", "inventory", "leadtime", "moq", "source_type", "timestamp"]

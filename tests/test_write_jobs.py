@@ -134,3 +134,31 @@ def test_stream_scores_match_batch_scale(spark, sf0001, out_dir):
     assert got.count() == offers.select("listing_id").distinct().count()
     assert got.select("listing_id").distinct().count() == got.count()
     assert got.where(F.col("priority_score") < 0).count() == 0
+
+
+def test_stream_ingest_rejects_files_with_another_schema(spark, sf0001, out_dir):
+    data = f"{out_dir}/data"
+    good = spark.read.parquet(f"{sf0001}/part_listings.parquet")
+    good.write.parquet(f"{data}/part_listings.parquet")
+    # A made-up drop whose stock column arrives as text: the whole file must be rejected.
+    bad = good.limit(5).withColumn("inventory", F.col("inventory").cast("string"))
+    bad.write.mode("append").parquet(f"{data}/part_listings.parquet")
+    got = streams.stream_listing_ingest(spark, data, output_dir=f"{out_dir}/run")
+    rejected = spark.read.parquet(f"{out_dir}/run/rejected_files").collect()
+    assert len(rejected) == 1 and "inventory" in rejected[0]["reason"]
+    valid = good.where(F.col("pn").isNotNull() & (F.col("pn") != ""))
+    assert got.count() == valid.select("listing_id").distinct().count()
+
+
+def test_history_metrics_and_report_writers(spark, sf0001, out_dir):
+    h1 = reports.write_score_history(spark, sf0001, output_dir=out_dir)
+    n = h1.count()
+    h2 = reports.write_score_history(spark, sf0001, output_dir=out_dir)
+    assert h2.count() == n
+    m = reports.write_run_metrics(spark, sf0001, output_dir=out_dir)
+    assert m.count() == reports.run_metrics(spark, sf0001).count()
+    from stockrank.plans import quality
+
+    q = quality.write_quality_report(spark, sf0001, batch_id="b", output_dir=out_dir)
+    q2 = quality.write_quality_report(spark, sf0001, batch_id="b", output_dir=out_dir)
+    assert q.count() == 1 and q2.count() == 2
