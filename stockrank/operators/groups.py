@@ -27,3 +27,13 @@ def attach_group_stats(df: DataFrame, stats: DataFrame, group_cols: Sequence[str
         c = F.col(g).eqNullSafe(F.col(f"_grp_{g}"))
         cond = c if cond is None else cond & c
     return df.join(renamed, cond, "left").drop(*[f"_grp_{g}" for g in group_cols])
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_key_{k}" for k in keys])

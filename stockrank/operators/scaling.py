@@ -1,13 +1,9 @@
 """Robust scaling: (x - median) / interquartile range, fitted on a population.
 
-Exact quartiles are order statistics found from value counts: the rows are
-unpivoted to (feature, value), counted per distinct value (combined map-side),
-and a running sum over the sorted distinct values of each feature locates
-the ranks needed. Interpolation follows the linear method of NumPy's
-``percentile``. Each feature's distinct values are sorted by one task with
-spilling, which suits the repeated values of stock, MOQ, lead time and
-demand; ``approx_accuracy`` switches to ``percentile_approx`` for very large
-populations.
+Exact quartiles are order statistics found by distributed selection (see
+``fit_robust_stats``); interpolation follows the linear method of NumPy's
+``percentile``. ``approx_accuracy`` switches to ``percentile_approx`` alone
+when approximate quartiles are enough.
 """
 from __future__ import annotations
 
@@ -18,9 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockrank.config import MIN_SCALE, SCALED_PREFIXES
-from stockrank.operators.groups import attach_group_stats
+from stockrank.operators.groups import attach_group_stats, join_on_keys
 
 QUANTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
+# Sketch accuracy for the brackets (rank error 1 / accuracy of the rows).
+BRACKET_ACCURACY = 10_000
+# Groups up to this many rows are searched without brackets.
+SMALL_GROUP = 2 * BRACKET_ACCURACY
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -69,6 +69,24 @@ def _finish(stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _brackets(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per (group, feature): row count and, for larger groups, value brackets
+    around each quartile's ranks from a sketch (NULL bounds mean unbounded)."""
+    fractions = []
+    for _, q in QUANTILES:
+        fractions += [max(0.0, q - 3.0 / BRACKET_ACCURACY), min(1.0, q + 3.0 / BRACKET_ACCURACY)]
+    b = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("value", fractions, BRACKET_ACCURACY).alias("_b"),
+    )
+    large = F.col("rows") > SMALL_GROUP
+    cols = []
+    for i, (name, _) in enumerate(QUANTILES):
+        cols.append(F.when(large, F.col("_b")[2 * i]).alias(f"_lo_{name}"))
+        cols.append(F.when(large, F.col("_b")[2 * i + 1]).alias(f"_hi_{name}"))
+    return b.select(*keys, "rows", *cols)
+
+
 def fit_robust_stats(
     df: DataFrame,
     features: Sequence[str],
@@ -79,6 +97,15 @@ def fit_robust_stats(
 
     Returns one row per (group, feature) with columns q1, median, q3, scale
     and rows.
+
+    Exact quartiles are found by selection, not by sorting every value. A
+    quantile sketch gives, for each quartile, a value bracket that is sure to
+    contain the order statistics needed (its rank error is at most 1/10,000
+    of the rows and the bracket is three times wider). One pass counts the
+    rows below each bracket; only the values inside a bracket, a few per
+    ten thousand rows, are counted per distinct value and summed in order to
+    locate the exact ranks. Groups of up to 20,000 rows skip the sketch and
+    use all their values.
     """
     group_cols = list(group_cols)
     long = _long_values(df, features, group_cols)
@@ -93,42 +120,52 @@ def fit_robust_stats(
             group_cols,
         )
 
-    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    by_value = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    counts = counts.withColumns({"_cum": F.sum("_n").over(by_value), "rows": F.sum("_n").over(whole)})
+    brackets = _brackets(long, keys)
+    # One bracket row per (group, feature); without groups that is one row per feature.
+    marked = join_on_keys(long, F.broadcast(brackets) if not group_cols else brackets, keys)
+    v = F.col("value")
+    below, inside = {}, {}
+    for name, _ in QUANTILES:
+        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        below[name] = lo.isNotNull() & (v < lo)
+        inside[name] = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+
+    offsets = marked.groupBy(*keys).agg(
+        F.max("rows").alias("rows"),
+        *[F.count_if(below[n]).alias(f"_below_{n}") for n, _ in QUANTILES],
+    )
+    which = F.filter(F.array(*[F.when(inside[n], F.lit(n)) for n, _ in QUANTILES]), lambda x: x.isNotNull())
+    candidates = (
+        marked.where(F.exists(which, lambda x: x.isNotNull()))
+        .select(*keys, v, F.explode(which).alias("_q"))
+        .groupBy(*keys, "_q", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    by_value = Window.partitionBy(*keys, "_q").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = join_on_keys(candidates.withColumn("_run", F.sum("_n").over(by_value)), offsets, keys)
+    below_q = F.coalesce(*[F.when(F.col("_q") == n, F.col(f"_below_{n}")) for n, _ in QUANTILES])
+    ranked = ranked.withColumn("_cum", F.col("_run") + below_q)
 
     last = F.col("rows") - 1
-    marks = {}
+    aggs = [F.max("rows").alias("rows")]
     for name, q in QUANTILES:
         # Virtual index q * (n - 1), computed as NumPy does.
         vidx = F.col("rows").cast("double") * q + (1.0 - q) - 1.0
         lo = F.least(F.floor(vidx).cast("bigint"), last)
         hi = F.least(F.floor(vidx).cast("bigint") + 1, last)
-        marks[name] = (vidx, lo, hi)
+        mine = F.col("_q") == name
 
-    def covers(rank: Column) -> Column:
-        return (F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum"))
+        def covers(rank: Column) -> Column:
+            return mine & (F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum"))
 
-    any_cover = None
-    for _, lo, hi in marks.values():
-        c = covers(lo) | covers(hi)
-        any_cover = c if any_cover is None else any_cover | c
-    picked = counts.where(any_cover)
-
-    aggs = [F.max("rows").alias("rows")]
-    for name, (vidx, lo, hi) in marks.items():
         aggs.append(F.max(F.when(covers(lo), F.col("value"))).alias(f"_{name}_a"))
         aggs.append(F.max(F.when(covers(hi), F.col("value"))).alias(f"_{name}_b"))
         aggs.append(F.max(vidx - F.floor(vidx)).alias(f"_{name}_t"))
-    order_stats = picked.groupBy(*keys).agg(*aggs)
+    order_stats = ranked.groupBy(*keys).agg(*aggs)
     stats = order_stats.select(
         *keys,
         "rows",
-        *[
-            _lerp(F.col(f"_{n}_a"), F.col(f"_{n}_b"), F.col(f"_{n}_t")).alias(n)
-            for n, _ in QUANTILES
-        ],
+        *[_lerp(F.col(f"_{n}_a"), F.col(f"_{n}_b"), F.col(f"_{n}_t")).alias(n) for n, _ in QUANTILES],
     )
     return _finish(stats, group_cols)
 

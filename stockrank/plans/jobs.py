@@ -163,8 +163,14 @@ def _daily_offers(listings: DataFrame, start: dt.date, end: dt.date) -> DataFram
     return keep_best(spread, ["score_date", "pn"], [F.col("timestamp"), F.col("listing_id")], payload)
 
 
-def _daily_demand(demand: DataFrame, end: dt.date) -> DataFrame:
-    """Demand versions valid from their creation day until the next version's day."""
+def _daily_demand(demand: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Current demand version per (pn, day) for every day in [start, end].
+
+    Versions are first reduced to the best per (pn, creation day); each is
+    valid from its day until the next version's day, and is spread over
+    exactly those days, so the offers join it on (pn, day) with no range
+    condition.
+    """
     d = demand.where(
         F.col("pn").isNotNull() & (F.col("demand_all_time") >= 0) & (F.col("created_at") < F.lit(utc_day_start(end, -1)))
     ).withColumns({"_from": utc_date("created_at"), "demand_index": demand_index_from_json()})
@@ -174,24 +180,25 @@ def _daily_demand(demand: DataFrame, end: dt.date) -> DataFrame:
         [F.col("created_at"), F.col("demand_all_time"), F.col("demand_index"), F.col("demand_totals")],
         ["demand_all_time", "demand_index"],
     )
+    # Versions per part are few (at most one per day), so this window is small per key.
     nxt = Window.partitionBy("pn").orderBy("_from")
-    return per_day.withColumn("_until", F.lead("_from").over(nxt))
+    ranged = per_day.withColumn("_until", F.lead("_from").over(nxt))
+    first_day = F.greatest(F.col("_from"), F.lit(start))
+    last_day = F.least(F.coalesce(F.date_sub(F.col("_until"), 1), F.lit(end)), F.lit(end))
+    return (
+        ranged.where(first_day <= last_day)
+        .withColumn("score_date", F.explode(F.sequence(first_day, last_day)))
+        .select("pn", "score_date", "demand_all_time", "demand_index")
+    )
 
 
 def backfill_population(listings: DataFrame, demand: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Scoring population of every day in [start, end], keyed by score_date."""
     offers = _daily_offers(listings, start, end)
-    versions = _daily_demand(demand, end)
-    joined = offers.join(
-        versions,
-        (offers["pn"] == versions["pn"])
-        & (versions["_from"] <= offers["score_date"])
-        & (versions["_until"].isNull() | (offers["score_date"] < versions["_until"])),
-        "left",
-    ).drop(versions["pn"])
+    joined = offers.join(_daily_demand(demand, start, end), ["pn", "score_date"], "left")
     return joined.select(
         "score_date",
-        offers["pn"].alias("pn"),
+        "pn",
         "pn_clean",
         "desc",
         "category",

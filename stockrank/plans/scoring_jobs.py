@@ -287,10 +287,16 @@ def chunk_numbers(df: DataFrame, order_col: str, chunk_size: int, partitions: in
 
     The position is computed without a global window: rows are range
     partitioned on the key, each range is numbered by its own task, and the
-    sizes of the ranges before it (one row per range) give its offset.
+    sizes of the ranges before it (one row per range) give its offset. The
+    range-partitioned rows are checkpointed, so the sizes and the numbering
+    read one and the same partitioning even when tasks are recomputed.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col).asc()).withColumn("_range", F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(n, F.col(order_col).asc())
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
