@@ -1,15 +1,16 @@
 """Keep one preferred row per key.
 
-The preferred row is found with ``max(struct(order keys..., payload...))`` in
-a grouped aggregate. Unlike ``row_number`` over a window, the aggregate is
-combined map-side, so a part number that holds a large share of all rows is
-reduced to one row per input partition before the shuffle.
+The preferred row is the first by ``row_number()`` over the key, filtered
+to 1. Spark plans that filter as a per-partition group limit *before* the
+shuffle (``WindowGroupLimit`` Partial, then Final), so a part number that
+holds a large share of all rows sends at most one row per input partition
+across the network, as a map-side combine would.
 """
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,21 +24,22 @@ def keep_best(
 
     ``order`` lists sort keys compared left to right; the greatest wins and a
     NULL key ranks below every value. ``columns`` are the payload columns to
-    keep (default: all non-key columns). Rows that tie on every order key and
-    payload column are identical, so the result is deterministic.
+    keep (default: all non-key columns). The payload columns break remaining
+    ties, so the kept row does not depend on row order or partitioning.
     """
     keys = list(keys)
     if columns is None:
         columns = [c for c in df.columns if c not in keys]
     columns = [c for c in columns if c not in keys]
-    parts = [o.alias(f"_order{i}") for i, o in enumerate(order)]
-    parts += [F.col(c).alias(c) for c in columns]
-    best = (
-        df.groupBy(*keys)
-        .agg(F.max(F.struct(*parts)).alias("_best"))
-        .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
+    sort = [F.col(f"_order{i}").desc_nulls_last() for i in range(len(order))]
+    sort += [F.col(c).desc_nulls_last() for c in columns]
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*sort)
+    return (
+        df.select(*keys, *columns, *[o.alias(f"_order{i}") for i, o in enumerate(order)])
+        .withColumn("_pick", F.row_number().over(w))
+        .where(F.col("_pick") == 1)
+        .select(*keys, *columns)
     )
-    return best
 
 
 def latest_offer_per_part(df: DataFrame, key: str = "pn", columns: Sequence[str] | None = None) -> DataFrame:

@@ -21,6 +21,9 @@ QUANTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 BRACKET_ACCURACY = 10_000
 # Groups up to this many rows are searched without brackets.
 SMALL_GROUP = 2 * BRACKET_ACCURACY
+# When no group exceeds this many rows, each (group, feature) sums all its
+# distinct values in one task, which is faster than sketching.
+DIRECT_ROWS = 1_000_000
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -106,6 +109,10 @@ def fit_robust_stats(
     ten thousand rows, are counted per distinct value and summed in order to
     locate the exact ranks. Groups of up to 20,000 rows skip the sketch and
     use all their values.
+
+    When no group has more than ``DIRECT_ROWS`` rows (checked with a count
+    first), the sketch is skipped altogether: each (group, feature) then
+    sums its own distinct values in one task, a bounded amount of work.
     """
     group_cols = list(group_cols)
     long = _long_values(df, features, group_cols)
@@ -120,6 +127,13 @@ def fit_robust_stats(
             group_cols,
         )
 
+    if group_cols:
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    else:
+        largest = df.count()
+    if largest <= DIRECT_ROWS:
+        return _finish(_pick_order_statistics(_direct_running_counts(long, keys), keys, by_quartile=False), group_cols)
+
     brackets = _brackets(long, keys)
     # One bracket row per (group, feature); without groups that is one row per feature.
     marked = join_on_keys(long, F.broadcast(brackets) if not group_cols else brackets, keys)
@@ -145,7 +159,21 @@ def fit_robust_stats(
     ranked = join_on_keys(candidates.withColumn("_run", F.sum("_n").over(by_value)), offsets, keys)
     below_q = F.coalesce(*[F.when(F.col("_q") == n, F.col(f"_below_{n}")) for n, _ in QUANTILES])
     ranked = ranked.withColumn("_cum", F.col("_run") + below_q)
+    return _finish(_pick_order_statistics(ranked, keys, by_quartile=True), group_cols)
+
+
+def _direct_running_counts(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count per distinct value and a running count through it, per (group, feature)."""
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
+    by_value = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumns({"_cum": F.sum("_n").over(by_value), "rows": F.sum("_n").over(Window.partitionBy(*keys))})
 
+
+def _pick_order_statistics(ranked: DataFrame, keys: Sequence[str], by_quartile: bool) -> DataFrame:
+    """Interpolated quartiles from rows carrying value, _n (ties) and _cum (count through the value).
+
+    With ``by_quartile`` each row belongs to the bracket named in ``_q``.
+    """
     last = F.col("rows") - 1
     aggs = [F.max("rows").alias("rows")]
     for name, q in QUANTILES:
@@ -153,7 +181,7 @@ def fit_robust_stats(
         vidx = F.col("rows").cast("double") * q + (1.0 - q) - 1.0
         lo = F.least(F.floor(vidx).cast("bigint"), last)
         hi = F.least(F.floor(vidx).cast("bigint") + 1, last)
-        mine = F.col("_q") == name
+        mine = (F.col("_q") == name) if by_quartile else F.lit(True)
 
         def covers(rank: Column) -> Column:
             return mine & (F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum"))
@@ -161,13 +189,21 @@ def fit_robust_stats(
         aggs.append(F.max(F.when(covers(lo), F.col("value"))).alias(f"_{name}_a"))
         aggs.append(F.max(F.when(covers(hi), F.col("value"))).alias(f"_{name}_b"))
         aggs.append(F.max(vidx - F.floor(vidx)).alias(f"_{name}_t"))
-    order_stats = ranked.groupBy(*keys).agg(*aggs)
-    stats = order_stats.select(
+    picked = ranked
+    if not by_quartile:
+        any_cover = None
+        for name, q in QUANTILES:
+            vidx = F.col("rows").cast("double") * q + (1.0 - q) - 1.0
+            for rank in (F.least(F.floor(vidx).cast("bigint"), last), F.least(F.floor(vidx).cast("bigint") + 1, last)):
+                c = (F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum"))
+                any_cover = c if any_cover is None else any_cover | c
+        picked = ranked.where(any_cover)
+    order_stats = picked.groupBy(*keys).agg(*aggs)
+    return order_stats.select(
         *keys,
         "rows",
         *[_lerp(F.col(f"_{n}_a"), F.col(f"_{n}_b"), F.col(f"_{n}_t")).alias(n) for n, _ in QUANTILES],
     )
-    return _finish(stats, group_cols)
 
 
 def wide_scaling_stats(stats: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:

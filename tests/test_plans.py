@@ -26,10 +26,13 @@ def test_recency_filter_and_pruning_reach_the_scan(spark, sf001):
     assert schemas and "ingested_at" not in schemas[0]
 
 
-def test_dedupe_is_a_grouped_aggregate_not_a_window(spark, sf001):
+def test_dedupe_limits_each_key_before_the_shuffle(spark, sf001):
     plan = _plan(extract.latest_per_part(spark, sf001))
-    assert "partial_max" in plan
-    assert "Window" not in plan
+    tree = plan.split("\n\n")[0]
+    partial = tree.index("WindowGroupLimit") if "WindowGroupLimit" in tree else -1
+    assert partial >= 0
+    # In the tree the partial limit sits below (after, in text) the shuffle.
+    assert tree.rindex("WindowGroupLimit") > tree.index("Exchange")
 
 
 def test_percentile_window_runs_over_score_counts_only(spark, sf001):

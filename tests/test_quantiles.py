@@ -3,6 +3,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stockrank.operators import scaling
 from stockrank.operators.scaling import SMALL_GROUP, fit_robust_stats
 
 
@@ -19,7 +20,10 @@ def _frame(spark):
 
 
 @pytest.mark.parametrize("grouped", [False, True])
-def test_quartiles_match_numpy(spark, grouped):
+@pytest.mark.parametrize("path", ["direct", "brackets"])
+def test_quartiles_match_numpy(spark, grouped, path, monkeypatch):
+    if path == "brackets":
+        monkeypatch.setattr(scaling, "DIRECT_ROWS", 0)
     df, pdf = _frame(spark)
     stats = fit_robust_stats(df, ["ties", "cont"], ["g"] if grouped else []).collect()
     groups = {"big": pdf[pdf.g == "big"], "small": pdf[pdf.g == "small"]} if grouped else {None: pdf}
