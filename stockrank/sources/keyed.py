@@ -1,13 +1,18 @@
-"""A keyed table on plain Parquet with restartable merges.
-
-Each merge writes a complete new version of the table under
-``<root>/data/version=<n>`` and then appends one progress row per merged
-batch to ``<root>/progress``. A version counts only once its progress rows
-exist, so a crash between the two steps leaves the previous version
-current and the batch is merged again on restart. Merging keeps, per key,
-the row with the greatest preference (``max`` of a struct), which is
+"""A keyed table on plain Parquet with restartable, append-only merges.
+
+A merge reduces its rows to the preferred row per key and writes them, and
+only them, as ``<root>/log/version=<n>``; then it appends one progress row
+per merged batch to ``<root>/progress``. A version counts only once its
+progress rows exist, so a crash between the two steps leaves it invisible,
+and the next merge rewrites that version folder. Reading the table keeps,
+per key, the preferred row over all committed versions since the latest
+compaction. Every ``compact_every`` versions a compaction writes the current
+table as one snapshot version, so reads stay bounded.
+
+Preference is the greatest ``order`` (``row_number`` per key), which is
 commutative and idempotent: merging a batch twice, or batches in another
-order, gives the same table.
+order, gives the same table. A merge costs the size of its batch, not the
+size of the table.
 """
 from __future__ import annotations
 
@@ -23,52 +28,79 @@ from stockrank.sources.sinks import try_read_parquet
 PROGRESS_SCHEMA = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("batch", T.StringType())]
 )
+SNAPSHOT = "__snapshot__"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        order: Sequence[Column],
+        columns: Sequence[str],
+        compact_every: int = 32,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.columns = [c for c in columns if c not in self.keys]
-
-    @property
-    def _progress_path(self) -> str:
-        return f"{self.root}/progress"
+        self.compact_every = compact_every
 
     def _progress(self) -> DataFrame | None:
-        return try_read_parquet(self.spark, self._progress_path)
+        return try_read_parquet(self.spark, f"{self.root}/progress")
 
-    def current_version(self) -> int:
+    def _versions(self) -> tuple[int, int]:
+        """(latest committed version, latest snapshot version)."""
         prog = self._progress()
         if prog is None:
-            return 0
-        v = prog.agg(F.max("version")).first()[0]
-        return int(v) if v is not None else 0
+            return 0, 0
+        row = prog.agg(
+            F.max("version").alias("current"),
+            F.max(F.when(F.col("batch") == SNAPSHOT, F.col("version"))).alias("base"),
+        ).first()
+        return int(row["current"] or 0), int(row["base"] or 0)
+
+    def current_version(self) -> int:
+        return self._versions()[0]
 
     def merged_batches(self) -> set[str]:
         prog = self._progress()
         if prog is None:
             return set()
-        return {r["batch"] for r in prog.select("batch").distinct().collect()}
+        return {r["batch"] for r in prog.where(F.col("batch") != SNAPSHOT).select("batch").distinct().collect()}
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return keep_best(rows.select(*self.keys, *self.columns), self.keys, self.order, self.columns)
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        if v == 0:
+        current, base = self._versions()
+        if current == 0:
             return None
-        return self.spark.read.parquet(f"{self.root}/data/version={v}")
+        log = self.spark.read.parquet(f"{self.root}/log").where(
+            (F.col("version") >= F.lit(base)) & (F.col("version") <= F.lit(current))
+        )
+        return self._reduce(log)
+
+    def _commit(self, rows: DataFrame, version: int, batches: Sequence[str]) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/log/version={version}")
+        progress = self.spark.createDataFrame([(version, str(b)) for b in batches], PROGRESS_SCHEMA)
+        progress.coalesce(1).write.mode("append").parquet(f"{self.root}/progress")
 
     def merge(self, rows: DataFrame, batches: Sequence[str]) -> int:
-        """Merge ``rows`` (the content of ``batches``) and commit a new version."""
-        cols = [*self.keys, *self.columns]
-        incoming = keep_best(rows.select(*cols), self.keys, self.order, self.columns)
-        current = self.read()
-        merged = incoming if current is None else keep_best(
-            current.select(*cols).unionByName(incoming), self.keys, self.order, self.columns
-        )
+        """Merge ``rows`` (the content of ``batches``) as a new committed version."""
+        current, base = self._versions()
+        version = current + 1
+        self._commit(self._reduce(rows), version, batches)
+        if version - base >= self.compact_every:
+            self.compact()
+        return version
+
+    def compact(self) -> int:
+        """Write the current table as one snapshot version."""
+        snapshot = self.read()
         version = self.current_version() + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/data/version={version}")
-        progress = self.spark.createDataFrame([(version, str(b)) for b in batches], PROGRESS_SCHEMA)
-        progress.coalesce(1).write.mode("append").parquet(self._progress_path)
+        if snapshot is not None:
+            self._commit(snapshot, version, [SNAPSHOT])
         return version
