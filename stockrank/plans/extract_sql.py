@@ -155,3 +155,36 @@ FROM kept WHERE rn = 1
 ORDER BY demand_all_time DESC, pn ASC
 LIMIT 100000
 """
+
+# The batch selection at a fixed run clock of 2027-01-01 06:00 UTC.
+SCORING_BATCH_AT_SIX = f"""
+WITH offers AS (
+  SELECT *, row_number() OVER (PARTITION BY pn ORDER BY "timestamp" DESC NULLS LAST, listing_id DESC) AS rn
+  FROM part_listings WHERE pn IS NOT NULL AND {utc_date('"timestamp"')} >= DATE '2027-01-01' - INTERVAL 3 DAY
+), joined AS (
+  SELECT o.pn, o.pn_clean, o."desc", o.category, o.manuf, o.inventory, o.leadtime, o.moq, o.source_type, o.datasheet,
+         CAST(coalesce(d.demand_all_time, 0) AS BIGINT) AS demand_all_time, coalesce(d.demand_index, 0.0) AS demand_index
+  FROM offers o
+  LEFT JOIN (SELECT pn, demand_all_time, {DEMAND_INDEX} AS demand_index FROM part_demand) d ON o.pn = d.pn
+  WHERE o.rn = 1
+), feats AS (
+  SELECT *, {LEADTIME_WEEKS} AS leadtime_weeks FROM joined
+)
+SELECT pn, pn_clean, "desc", category, manuf, inventory, leadtime_weeks, moq, source_type, datasheet, demand_all_time,
+  demand_index,
+  CAST(coalesce(inventory > 0, false) AS BIGINT) AS in_stock,
+  CAST(coalesce(leadtime_weeks = 0, false) AS BIGINT) AS immediate_availability,
+  CAST(coalesce(source_type = 'Authorized', false) AS BIGINT) AS is_authorized,
+  CAST(datasheet IS NOT NULL AS BIGINT) AS has_datasheet,
+  (CAST(coalesce(inventory > 0, false) AS BIGINT) * 0.5e0 + CAST(coalesce(leadtime_weeks = 0, false) AS BIGINT) * 0.3e0)
+    + coalesce(CASE WHEN moq <> 0 THEN CAST(inventory AS DOUBLE) / moq END, 0.0e0) * 0.2e0 AS availability_score,
+  CASE WHEN 1.0e0 + CAST(coalesce(inventory, 0) AS DOUBLE) > 0 THEN ln(1.0e0 + CAST(coalesce(inventory, 0) AS DOUBLE)) END AS log_inventory,
+  CASE WHEN 1.0e0 + coalesce(moq, 1.0e0) > 0 THEN ln(1.0e0 + coalesce(moq, 1.0e0)) END AS log_moq,
+  CASE WHEN 1.0e0 + CAST(coalesce(leadtime_weeks, 0) AS DOUBLE) <> 0 THEN 1.0e0 / (1.0e0 + CAST(coalesce(leadtime_weeks, 0) AS DOUBLE)) END AS inv_leadtime,
+  CASE WHEN 1.0e0 + coalesce(moq, 1.0e0) <> 0 THEN 1.0e0 / (1.0e0 + coalesce(moq, 1.0e0)) END AS inv_moq,
+  TIMESTAMPTZ '2027-01-01 06:00:00+00' AS processed_at
+FROM feats
+WHERE NOT (inventory = 0 AND leadtime_weeks > 12)
+ORDER BY demand_all_time DESC, availability_score DESC, pn ASC
+LIMIT 100000
+"""

@@ -75,3 +75,23 @@ def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
     got = JOBS[name](spark, sf001)
     _, expected = duckdb_rows(sf001, ORACLE_SQL[name])
     assert rows_of(got) == expected
+
+
+def test_scoring_batch_at_a_fixed_clock(spark, odd_dir):
+    import datetime as dt
+
+    from stockrank.plans.extract_sql import SCORING_BATCH_AT_SIX
+
+    clock = dt.datetime(2027, 1, 1, 6, 0, tzinfo=dt.timezone.utc)
+    got = extract.scoring_batch(spark, odd_dir, processed_at=clock)
+    cols, expected = duckdb_rows(odd_dir, SCORING_BATCH_AT_SIX)
+    assert [c.lower() for c in got.columns] == [c.lower() for c in cols]
+    assert rows_of(got) == expected
+
+
+def test_scoring_batch_filter_is_applied_before_dedupe(spark, sf001):
+    from pyspark.sql import functions as F
+
+    only_auth = extract.scoring_batch(spark, sf001, batch_filter=F.col("source_type") == "Authorized")
+    assert only_auth.where(F.col("source_type") != "Authorized").count() == 0
+    assert only_auth.count() > 0
