@@ -173,32 +173,24 @@ def _pick_order_statistics(ranked: DataFrame, keys: Sequence[str], by_quartile:
     """Interpolated quartiles from rows carrying value, _n (ties) and _cum (count through the value).
 
     With ``by_quartile`` each row belongs to the bracket named in ``_q``.
+    The expressions are written as SQL text: one parse each on the JVM side.
     """
-    last = F.col("rows") - 1
-    aggs = [F.max("rows").alias("rows")]
+    aggs = ["max(rows) AS rows"]
+    covers_any = []
     for name, q in QUANTILES:
         # Virtual index q * (n - 1), computed as NumPy does.
-        vidx = F.col("rows").cast("double") * q + (1.0 - q) - 1.0
-        lo = F.least(F.floor(vidx).cast("bigint"), last)
-        hi = F.least(F.floor(vidx).cast("bigint") + 1, last)
-        mine = (F.col("_q") == name) if by_quartile else F.lit(True)
-
-        def covers(rank: Column) -> Column:
-            return mine & (F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum"))
-
-        aggs.append(F.max(F.when(covers(lo), F.col("value"))).alias(f"_{name}_a"))
-        aggs.append(F.max(F.when(covers(hi), F.col("value"))).alias(f"_{name}_b"))
-        aggs.append(F.max(vidx - F.floor(vidx)).alias(f"_{name}_t"))
-    picked = ranked
-    if not by_quartile:
-        any_cover = None
-        for name, q in QUANTILES:
-            vidx = F.col("rows").cast("double") * q + (1.0 - q) - 1.0
-            for rank in (F.least(F.floor(vidx).cast("bigint"), last), F.least(F.floor(vidx).cast("bigint") + 1, last)):
-                c = (F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum"))
-                any_cover = c if any_cover is None else any_cover | c
-        picked = ranked.where(any_cover)
-    order_stats = picked.groupBy(*keys).agg(*aggs)
+        vidx = f"(CAST(rows AS DOUBLE) * {q!r} + {1.0 - q!r} - 1.0)"
+        lo = f"least(CAST(floor({vidx}) AS BIGINT), rows - 1)"
+        hi = f"least(CAST(floor({vidx}) AS BIGINT) + 1, rows - 1)"
+        mine = f"_q = '{name}' AND " if by_quartile else ""
+        cover_lo = f"{mine}(_cum - _n <= {lo}) AND ({lo} < _cum)"
+        cover_hi = f"{mine}(_cum - _n <= {hi}) AND ({hi} < _cum)"
+        covers_any += [f"(({cover_lo}))", f"(({cover_hi}))"]
+        aggs.append(f"max(CASE WHEN {cover_lo} THEN value END) AS _{name}_a")
+        aggs.append(f"max(CASE WHEN {cover_hi} THEN value END) AS _{name}_b")
+        aggs.append(f"max({vidx} - floor({vidx})) AS _{name}_t")
+    picked = ranked.where(F.expr(" OR ".join(covers_any)))
+    order_stats = picked.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
     return order_stats.select(
         *keys,
         "rows",

@@ -94,9 +94,10 @@ def _scale_with_literals(feats: DataFrame, stats_rows, to_scale: Sequence[str])
     cols = {}
     for f in to_scale:
         r = by_feature.get(f)
-        med = r["median"] if r is not None else 0.0
-        scale = r["scale"] if r is not None else 1.0
-        cols[f] = (F.coalesce(F.col(f).cast("double"), F.lit(0.0)) - F.lit(float(med))) / F.lit(float(scale))
+        med = float(r["median"]) if r is not None else 0.0
+        scale = float(r["scale"]) if r is not None else 1.0
+        # Written as SQL text with exact double literals (repr round-trips).
+        cols[f] = F.expr(f"(coalesce(CAST(`{f}` AS DOUBLE), 0.0D) - CAST('{med!r}' AS DOUBLE)) / CAST('{scale!r}' AS DOUBLE)")
     return feats.withColumns(cols)
 
 

@@ -37,6 +37,7 @@ from stockrank.operators.scoring import (
 )
 from stockrank.operators.groups import attach_group_stats
 from stockrank.plans.extract import DEFAULT_AS_OF, incremental_batch_from, scoring_input
+from stockrank.sources.sinks import cut_lineage
 from stockrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -292,10 +293,8 @@ def chunk_numbers(df: DataFrame, order_col: str, chunk_size: int, partitions: in
     read one and the same partitioning even when tasks are recomputed.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, F.col(order_col).asc())
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = cut_lineage(
+        df.repartitionByRange(n, F.col(order_col).asc()).withColumn("_range", F.spark_partition_id()), "chunk_ranges"
     )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -22,12 +22,17 @@ OUTPUT_DIR_CONF = "spark.stockrank.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder: the configured output folder or checkpoint dir."""
+    """The cluster's shared folder.
+
+    In order: the configured output folder, the checkpoint folder, and the
+    session's warehouse folder (where managed tables live).
+    """
     conf = spark.sparkContext.getConf()
     for value in (
         conf.get(OUTPUT_DIR_CONF, None),
         spark.sparkContext.getCheckpointDir(),
         conf.get("spark.checkpoint.dir", None),
+        spark.conf.get("spark.sql.warehouse.dir", None),
     ):
         if value:
             return value.rstrip("/")
@@ -36,6 +41,20 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` reliably: a checkpoint, or a table in the shared folder.
+
+    Either way later stages read the same stored rows, also after executors
+    are lost.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = run_folder(spark, f"lineage/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``."""
     base = output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/stockrank/{job}"

@@ -96,7 +96,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table."""
+    """Batch read of one table, with its declared schema when it has one."""
+    schema = DECLARED_SCHEMAS.get(name)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
     return spark.read.parquet(table_path(data_dir, name))
 
 
