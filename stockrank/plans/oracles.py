@@ -53,4 +53,5 @@ ORACLE_SQL: dict[str, str] = {
     "stream_daily_offer_counts": J.DAILY_OFFER_COUNTS,
     "stream_changed_parts": J.DAILY_CHANGED_PARTS,
     "stream_daily_report": R.DAILY_SCORE_REPORT_ALL_DAYS,
+    "score_drift": R.SCORE_DRIFT,
 }

@@ -256,3 +256,37 @@ def write_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = run_metric_rows(read_table(spark, data_dir, "score_log"))
     rows.withColumn("run_date", utc_date("run_timestamp")).write.mode("append").partitionBy("run_date").parquet(table)
     return spark.read.parquet(table).select(*rows.columns)
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per part, its latest and previous stored score and how much they moved.
+
+    The two most recent runs holding the part (copies of a run count once)
+    are kept with a row-number limit per part, which is applied before the
+    shuffle; a part scored once has no previous run and NULL changes.
+    """
+    scores = read_table(spark, data_dir, "score_log").where(F.col("pn").isNotNull())
+    per_run = scores.dropDuplicates(["pn", "processed_at"])
+    w = Window.partitionBy("pn").orderBy(F.col("processed_at").desc())
+    last_two = per_run.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= 2)
+
+    def at(k: int, c: str) -> Column:
+        return F.max(F.when(F.col("_k") == k, F.col(c)))
+
+    drift = last_two.groupBy("pn").agg(
+        at(1, "processed_at").alias("latest_processed_at"),
+        at(1, "priority_score").alias("latest_score"),
+        at(2, "processed_at").alias("previous_processed_at"),
+        at(2, "priority_score").alias("previous_score"),
+        at(1, "score_percentile").alias("_p1"),
+        at(2, "score_percentile").alias("_p2"),
+    )
+    return drift.select(
+        "pn",
+        "latest_processed_at",
+        "latest_score",
+        "previous_processed_at",
+        "previous_score",
+        (F.col("latest_score") - F.col("previous_score")).alias("score_change"),
+        (F.col("_p1") - F.col("_p2")).alias("percentile_change"),
+    )

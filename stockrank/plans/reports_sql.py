@@ -88,3 +88,17 @@ DAILY_SNAPSHOT_RANKS = f"""WITH last AS (
 SELECT snapshot_date, pn, priority_score,
        CAST(rank() OVER (PARTITION BY snapshot_date ORDER BY priority_score DESC) AS BIGINT) AS score_rank, category
 FROM last"""
+
+SCORE_DRIFT = """WITH runs AS (
+  SELECT pn, processed_at, priority_score, score_percentile,
+         row_number() OVER (PARTITION BY pn ORDER BY processed_at DESC) AS k
+  FROM (SELECT DISTINCT ON (pn, processed_at) * FROM score_log WHERE pn IS NOT NULL)
+)
+SELECT pn,
+  max(CASE WHEN k = 1 THEN processed_at END) AS latest_processed_at,
+  max(CASE WHEN k = 1 THEN priority_score END) AS latest_score,
+  max(CASE WHEN k = 2 THEN processed_at END) AS previous_processed_at,
+  max(CASE WHEN k = 2 THEN priority_score END) AS previous_score,
+  max(CASE WHEN k = 1 THEN priority_score END) - max(CASE WHEN k = 2 THEN priority_score END) AS score_change,
+  max(CASE WHEN k = 1 THEN score_percentile END) - max(CASE WHEN k = 2 THEN score_percentile END) AS percentile_change
+FROM runs WHERE k <= 2 GROUP BY pn"""

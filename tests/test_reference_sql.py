@@ -55,6 +55,7 @@ JOBS = {
     "stream_daily_offer_counts": streams.stream_daily_offer_counts,
     "stream_changed_parts": streams.stream_changed_parts,
     "stream_daily_report": streams.stream_daily_report,
+    "score_drift": reports.score_drift,
 }
 
 
