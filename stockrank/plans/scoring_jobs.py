@@ -136,6 +136,19 @@ def weight_set_names(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted(r["set_name"] for r in rows)
 
 
+def all_weight_sets(spark: SparkSession, data_dir: str) -> list[tuple[str, list[tuple[str, float]]]]:
+    """Every named weight set, read once; sets in name order, features in a stable order."""
+    rows = read_table(spark, data_dir, "weight_sets").select("set_name", "feature", "weight").collect()
+    order = {f: i for i, (f, _) in enumerate(PRESET_WEIGHTS["balanced"])}
+    sets: dict[str, list[tuple[str, float]]] = {}
+    for r in rows:
+        sets.setdefault(r["set_name"], []).append((r["feature"], float(r["weight"])))
+    return [
+        (name, sorted(ws, key=lambda fw: (order.get(fw[0], len(order)), fw[0])))
+        for name, ws in sorted(sets.items())
+    ]
+
+
 def score_strategy(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, set_name: str = "balanced") -> DataFrame:
     """Score with one named weight set replacing the default weights."""
     cfg = ScoringConfig().with_weights(weight_set(spark, data_dir, set_name))
@@ -233,10 +246,10 @@ def score_sets(scaled: DataFrame, sets: Sequence[tuple[str, Sequence[tuple[str,
     unpivoted so one aggregate per step serves every set.
     """
     cfg = ScoringConfig()
-    wide = scaled
-    for i, (_, weights) in enumerate(sets):
-        wide = wide.withColumn(f"_base_{i}", base_score(scaled, weights))
-        wide = wide.withColumn(f"_boost_{i}", boosted_score(wide, cfg, F.col(f"_base_{i}")))
+    wide = scaled.withColumns({f"_base_{i}": base_score(scaled, weights) for i, (_, weights) in enumerate(sets)})
+    wide = wide.withColumns(
+        {f"_boost_{i}": boosted_score(scaled, cfg, F.col(f"_base_{i}")) for i in range(len(sets))}
+    )
     long = wide.select(
         "pn",
         F.inline(
@@ -261,8 +274,7 @@ def score_sets(scaled: DataFrame, sets: Sequence[tuple[str, Sequence[tuple[str,
 
 def compare_strategies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every part under every weight set, from one shared scaling pass."""
-    names = weight_set_names(spark, data_dir)
-    sets = [(n, weight_set(spark, data_dir, n)) for n in names]
+    sets = all_weight_sets(spark, data_dir)
     scaled = engineer_features(scoring_input(spark, data_dir, as_of))
     return score_sets(scaled, sets).select("pn", "set_name", "priority_score", "score_percentile")
 
