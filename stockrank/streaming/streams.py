@@ -38,6 +38,26 @@ from stockrank.sources.tables import (
 OFFER_LATENESS = "13 days"
 
 
+def offer_event_time() -> Column:
+    """Event time of an offer: its quote time, or its arrival time when that is missing."""
+    return F.coalesce(F.col("timestamp"), F.col("ingested_at"))
+
+
+def unique_offers(stream: DataFrame) -> DataFrame:
+    """Drop re-delivered offers with bounded state.
+
+    Copies are identical, so they share the event time; deduplicating on
+    (listing_id, event time) under the lateness watermark lets the state of
+    an offer expire once no copy of it can still arrive.
+    """
+    return (
+        stream.withColumn("_event", offer_event_time())
+        .withWatermark("_event", OFFER_LATENESS)
+        .dropDuplicates(["listing_id", "_event"])
+        .drop("_event")
+    )
+
+
 def _folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else run_folder(spark, job)
 
@@ -123,7 +143,7 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str |
         .option("maxFilesPerTrigger", 64)
         .parquet(landing)
     )
-    unique = landed.dropDuplicates(["listing_id"]).select(*INGEST_COLUMNS)
+    unique = unique_offers(landed).select(*INGEST_COLUMNS)
     write_offers = append_batch(offers_path)
     write_quarantine = append_batch(quarantine_path)
 
@@ -176,7 +196,7 @@ def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: st
         timed.dropDuplicates(["listing_id", "timestamp"])
         .groupBy(day.alias("w"))
         .agg(F.count(F.lit(1)).alias("offers"), F.count_if(F.col("inventory") > 0).alias("in_stock_offers"))
-        .select(F.to_date(F.col("w.start")).alias("offer_date"), "offers", "in_stock_offers")
+        .select(utc_date(F.col("w.start")).alias("offer_date"), "offers", "in_stock_offers")
     )
     parts = (
         timed.where(F.col("pn").isNotNull())
@@ -184,7 +204,7 @@ def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: st
         .dropDuplicates(["w", "pn"])
         .groupBy("w")
         .agg(F.count(F.lit(1)).alias("parts"))
-        .select(F.to_date(F.col("w.start")).alias("offer_date"), "parts")
+        .select(utc_date(F.col("w.start")).alias("offer_date"), "parts")
     )
     drain(offers, upsert_batch(offers_table), f"{folder}/_checkpoint_offers", mode="update")
     drain(parts, upsert_batch(parts_table), f"{folder}/_checkpoint_parts", mode="update")
@@ -199,8 +219,15 @@ def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def stream_changed_parts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per UTC day, the part numbers whose offers or demand changed that day."""
+def stream_changed_parts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = OFFER_LATENESS
+) -> DataFrame:
+    """Per UTC day, the part numbers whose offers or demand changed that day.
+
+    Changes are grouped by one-day event-time windows. With ``lateness`` set,
+    each stream carries a watermark of that delay, so the state of a day is
+    dropped once no change for it can still arrive; ``None`` keeps all state.
+    """
     folder = _folder(spark, "stream_changed_parts", output_dir)
     table = KeyedTable(
         spark,
@@ -211,12 +238,18 @@ def stream_changed_parts(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     offers = stream_table(spark, data_dir, "part_listings", max_files_per_trigger=1).where(
         F.col("pn").isNotNull() & F.col("timestamp").isNotNull()
-    ).select(utc_date("timestamp").alias("change_date"), "pn", F.lit(True).alias("from_listings"), F.lit(False).alias("from_demand"))
+    ).select(F.col("timestamp").alias("event_time"), "pn", F.lit(True).alias("from_listings"), F.lit(False).alias("from_demand"))
     demand = stream_table(spark, data_dir, "part_demand", max_files_per_trigger=1).where(
         F.col("pn").isNotNull()
-    ).select(utc_date("created_at").alias("change_date"), "pn", F.lit(False).alias("from_listings"), F.lit(True).alias("from_demand"))
-    changes = offers.unionByName(demand).groupBy("change_date", "pn").agg(
-        F.max("from_listings").alias("from_listings"), F.max("from_demand").alias("from_demand")
+    ).select(F.col("created_at").alias("event_time"), "pn", F.lit(False).alias("from_listings"), F.lit(True).alias("from_demand"))
+    if lateness:
+        offers = offers.withWatermark("event_time", lateness)
+        demand = demand.withWatermark("event_time", lateness)
+    changes = (
+        offers.unionByName(demand)
+        .groupBy(F.window("event_time", "1 day").alias("w"), "pn")
+        .agg(F.max("from_listings").alias("from_listings"), F.max("from_demand").alias("from_demand"))
+        .select(utc_date(F.col("w.start")).alias("change_date"), "pn", "from_listings", "from_demand")
     )
     drain(changes, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
     return table.read().select("change_date", "pn", "from_listings", "from_demand")
@@ -327,8 +360,8 @@ def stream_score_apply(
     stream = (
         stream_table(spark, data_dir, "part_listings", max_files_per_trigger=1)
         .where(F.col("pn").isNotNull() & (F.col("pn") != "") & (F.col("inventory") >= 0))
-        .dropDuplicates(["listing_id"])
     )
+    stream = unique_offers(stream)
     drain(stream, handle, f"{folder}/_checkpoint")
     return spark.read.parquet(out_path).select("listing_id", "pn", "base_score", "boosted_score", "priority_score")
 
