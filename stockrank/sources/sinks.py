@@ -115,9 +115,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# NUL never occurs in the data; as the NULL marker on read it keeps a quoted
+# empty field ("") an empty string while a blank field stays NULL.
+CSV_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read CSV written by ``write_csv``: header row, declared or inferred types."""
-    r = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+    """Read CSV written by ``write_csv``: header row, declared or inferred types.
+
+    Empty text and NULL stay distinct: ``write_csv`` writes empty text as a
+    quoted empty field and NULL as a blank one.
+    """
+    r = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", CSV_NULL_MARKER)
+    )
     if schema is not None:
         return r.schema(schema).csv(path)
     return r.option("inferSchema", True).csv(path)

@@ -94,6 +94,8 @@ def test_load_score_save_replaces_table(spark, sf0001, out_dir):
 def test_export_and_offline_strategy_scores(spark, sf001, out_dir):
     exported = extract.export_sample(spark, sf001, seed=9, first_draw=2000, final_draw=300, output_dir=f"{out_dir}/csv")
     assert exported.count() == 300 and exported.select("pn").distinct().count() == 300
+    written = extract.export_sample_rows(spark, sf001, seed=9, first_draw=2000, final_draw=300)
+    assert rows_of(exported) == rows_of(written)
     raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out_dir}/csv")
     assert raw.count() == 300
     scores = jobs.score_csv_strategies(spark, f"{out_dir}/csv", f"{out_dir}/scores")
