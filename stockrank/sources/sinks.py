@@ -103,7 +103,10 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; fields holding commas, quotes or line breaks are quoted."""
+    """CSV with a header; fields holding commas, quotes or line breaks are quoted.
+
+    White space is kept as typed (part numbers may carry spaces).
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -111,6 +114,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("escapeQuotes", True)
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -132,6 +137,8 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", CSV_NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
         return r.schema(schema).csv(path)

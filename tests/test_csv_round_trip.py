@@ -13,6 +13,7 @@ def test_csv_round_trip_keeps_commas_quotes_and_line_breaks(spark, out_dir):
         ("PN-2", "CAP 100nF\nX7R ±10% 50V", None, 1.0),
         ("PN-3", "", 0, None),
         ("PN-4", None, 5, 2500.0),
+        ("  PN-5 ", " padded ", 7, 1.0),
     ]
     df = spark.createDataFrame(rows, "pn string, desc string, inventory bigint, moq double")
     path = os.path.join(out_dir, "csv")
