@@ -108,7 +108,7 @@ def daily_scoring_run(
         raise ValidationError(f"critical validation issues: {list(check['issue_types'])}")
 
     scored = score_population(population)
-    stamped = stamp_run(scored, started, PIPELINE_VERSION, batch_id or f"daily-{as_date(as_of).isoformat()}")
+    stamped = stamp_run(scored, started, PIPELINE_VERSION, batch_id)
     stamped.withColumn("processed_date", utc_date("processed_at")).write.mode("append").partitionBy(
         "processed_date"
     ).parquet(f"{folder}/part_scores")
