@@ -44,6 +44,7 @@ from stockrank.plans.scoring_jobs import (
 )
 from stockrank.sources.keyed import KeyedTable
 from stockrank.sources.sinks import (
+    append_partitioned,
     overwrite_partitions,
     read_csv,
     run_clock,
@@ -109,9 +110,9 @@ def daily_scoring_run(
 
     scored = score_population(population)
     stamped = stamp_run(scored, started, PIPELINE_VERSION, batch_id)
-    stamped.withColumn("processed_date", utc_date("processed_at")).write.mode("append").partitionBy(
-        "processed_date"
-    ).parquet(f"{folder}/part_scores")
+    append_partitioned(
+        stamped.withColumn("processed_date", utc_date("processed_at")), f"{folder}/part_scores", ["processed_date"]
+    )
     written = spark.read.parquet(f"{folder}/part_scores").where(F.col("processed_at") == F.lit(started))
 
     overwrite_partitions(snapshot_rows(written), f"{folder}/part_scores_history", ["snapshot_date"])
@@ -125,7 +126,7 @@ def daily_scoring_run(
             "run_date": utc_date("run_timestamp"),
         }
     )
-    metrics.write.mode("append").partitionBy("run_date").parquet(f"{folder}/scoring_metrics")
+    append_partitioned(metrics, f"{folder}/scoring_metrics", ["run_date"])
     return written.select(
         "pn", "pn_clean", "category", "source_type", "base_score", "priority_score", "score_percentile",
         "processed_at", "batch_id", "pipeline_version",

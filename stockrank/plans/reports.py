@@ -254,7 +254,9 @@ def write_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None
     """Append one metrics row per stored run to the metrics table, partitioned by run date."""
     table = f"{_output(spark, 'run_metrics', output_dir)}/scoring_metrics"
     rows = run_metric_rows(read_table(spark, data_dir, "score_log"))
-    rows.withColumn("run_date", utc_date("run_timestamp")).write.mode("append").partitionBy("run_date").parquet(table)
+    from stockrank.sources.sinks import append_partitioned
+
+    append_partitioned(rows.withColumn("run_date", utc_date("run_timestamp")), table, ["run_date"])
     return spark.read.parquet(table).select(*rows.columns)
 
 

@@ -80,21 +80,34 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w.parquet(path)
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    # Adaptive execution gathers each partition value into few write tasks,
+    # coalescing small ones and splitting a large one, so a day is not spread
+    # as one small file per task and a busy day is still written in parallel.
+    return df.hint("rebalance", *partition_by)
+
+
+def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Append rows to a table partitioned by ``partition_by``."""
+    _rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; keep every other one."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    _rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by
+    ).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: Sequence[str]) -> None:
     """Day-partitioned layout with rows sorted by ``cluster_cols`` inside each file.
 
-    Rows of a day are gathered into the same write tasks (by day and the
-    leading cluster column, so one large day still spreads over many tasks),
-    then sorted, which lets Parquet min/max statistics skip files for the
-    common filters.
+    Rows of a day are gathered into few write tasks (adaptive rebalancing
+    splits a large day over several), then sorted, which lets Parquet
+    min/max statistics skip files for the common filters.
     """
     (
-        df.repartition(partition_col, cluster_cols[0])
+        _rebalanced(df, [partition_col])
         .sortWithinPartitions(partition_col, *cluster_cols)
         .write.mode("append")
         .partitionBy(partition_col)
