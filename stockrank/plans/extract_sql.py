@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the extraction jobs, as tests of them.
+"""Expected-result SQL (DuckDB dialect) for the extraction jobs, as tests of them.
 
 Each constant states a job's result over the tables registered as views
 under their own names, with the jobs' default parameters (as_of 2027-01-01).

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the write jobs, stated as the rows they store."""
+"""Expected-result SQL (DuckDB dialect) for the write jobs, stated as the rows they store."""
 from stockrank.plans.extract_sql import LEADTIME_WEEKS, utc_date
 
 UNIQUE_DELIVERIES = """SELECT DISTINCT ON (listing_id) listing_id, pn, pn_clean, inventory, leadtime, moq, source_type,

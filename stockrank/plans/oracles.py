@@ -1,4 +1,4 @@
-"""Reference SQL by query name, for comparing the jobs with DuckDB."""
+"""Expected-result SQL by query name, for comparing the jobs with DuckDB."""
 from stockrank.plans import extract_sql as E
 from stockrank.plans import jobs_sql as J
 from stockrank.plans import quality_sql as Q

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for validation of the offer table."""
+"""Expected-result SQL (DuckDB dialect) for validation of the offer table."""
 
 VALIDATION_RESULT = """SELECT count(*) > 0 AS is_valid, count(*) AS total_rows,
   CASE WHEN count(*) > 0 THEN count(*) ELSE 0 END AS valid_rows,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports over stored scores and runs."""
+"""Expected-result SQL (DuckDB dialect) for the reports over stored scores and runs."""
 from stockrank.plans.extract_sql import utc_date
 
 PROCESSED_DAY = utc_date("processed_at")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scoring jobs, as tests of them.
+"""Expected-result SQL (DuckDB dialect) for the scoring jobs, as tests of them.
 
 The statements are spelled out from the scoring rules: features, exact
 quartiles by row number with NumPy's linear interpolation, weights in

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 import pytest
 
 from stockrank.plans import extract, jobs, quality, reports, scoring_jobs
@@ -59,12 +59,12 @@ JOBS = {
 }
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_sql_statement_has_a_job():
     assert set(ORACLE_SQL) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_tables(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir)
     cols, expected = duckdb_rows(odd_dir, ORACLE_SQL[name])
     assert [c.lower() for c in got.columns] == [c.lower() for c in cols]
@@ -72,7 +72,7 @@ def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["score_parts", "compare_strategies", "score_by_category", "feed_ingest"])
-def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
+def test_job_matches_expected_sql_at_sf001(spark, sf001, name):
     got = JOBS[name](spark, sf001)
     _, expected = duckdb_rows(sf001, ORACLE_SQL[name])
     assert rows_of(got) == expected

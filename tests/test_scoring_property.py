@@ -10,7 +10,7 @@ EPS10 = 10 * np.finfo(float).eps
 WEIGHTS = [("demand_score", 0.35), ("availability_score", 0.35), ("inv_leadtime_weeks", 0.15), ("inv_moq", 0.10), ("is_authorized", 0.05)]
 
 
-def reference_scores(pdf: pd.DataFrame) -> pd.DataFrame:
+def direct_scores(pdf: pd.DataFrame) -> pd.DataFrame:
     df = pdf.copy()
     inv = df["inventory"].astype(float)
     moq = df["moq"].astype(float)
@@ -69,7 +69,7 @@ def test_random_frames_match_direct_evaluation(spark, rows):
     schema = "pn string, inventory bigint, leadtime_weeks bigint, moq double, demand_all_time bigint, source_type string"
     got = {r["pn"]: (r["priority_score"], r["score_percentile"]) for r in score_population(spark.createDataFrame(data, schema)).collect()}
     pdf = pd.DataFrame(data, columns=["pn", "inventory", "leadtime_weeks", "moq", "demand_all_time", "source_type"])
-    ref = reference_scores(pdf)
+    ref = direct_scores(pdf)
     same = True
     for _, r in ref.iterrows():
         s, _ = got[r["pn"]]
