@@ -2,8 +2,9 @@
 
 ``score_population`` is the whole scoring run: derive features, scale them
 over the population (or over each group), weight, zero unavailable parts,
-boost, rescale to 0..100 and rank. Global statistics reach the rows as
-scalar subqueries; per-group statistics are joined on the group keys.
+boost, rescale to 0..100 and rank. Global statistics (one row per feature,
+and the score range) are fitted as small aggregates and applied as
+literals; per-group statistics are joined on the group keys.
 """
 from __future__ import annotations
 
@@ -40,12 +41,13 @@ def _getter(df: DataFrame):
 def base_score(df: DataFrame, weights: Sequence[tuple[str, float]]) -> Column:
     """Sum of weight x column in weight order, NULL as 0; absent columns add nothing."""
     total: Column = F.lit(0.0)
+    present = set(df.columns)
     for feature, weight in weights:
-        if feature not in df.columns:
+        if feature not in present:
             warnings.warn(f"feature {feature!r} not found; its weight adds nothing", stacklevel=2)
             continue
         total = total + F.coalesce(F.col(feature).cast("double"), F.lit(0.0)) * F.lit(float(weight))
-    if "inventory" in df.columns and "leadtime_weeks" in df.columns:
+    if "inventory" in present and "leadtime_weeks" in present:
         unavailable = (F.col("inventory") == 0) & (F.col("leadtime_weeks") > 12)
         total = F.when(unavailable, F.lit(0.0)).otherwise(total)
     return total

@@ -1,13 +1,15 @@
 """Selecting offers and demand for scoring.
 
 Every job takes the Spark session and the folder holding the tables, plus
-its own parameters, and returns a lazy DataFrame. Date look-backs are
+its own parameters, and returns a DataFrame (exact samples first count
+their input to pick a draw threshold). Date look-backs are
 calendar days in UTC measured from ``as_of`` with no upper bound, written as
 timestamp bounds so the Parquet scan can skip row groups.
 """
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
