@@ -96,3 +96,16 @@ def test_scoring_batch_filter_is_applied_before_dedupe(spark, sf001):
     only_auth = extract.scoring_batch(spark, sf001, batch_filter=F.col("source_type") == "Authorized")
     assert only_auth.where(F.col("source_type") != "Authorized").count() == 0
     assert only_auth.count() > 0
+
+
+def test_small_chunks_match_sql(spark, sf001):
+    from stockrank.plans.extract_sql import SCORING_POPULATION
+    from stockrank.plans.scoring_sql import scoring_statement
+
+    population = f"""SELECT *, CAST(floor((row_number() OVER (ORDER BY pn) - 1) / 97) AS BIGINT) AS chunk
+FROM ({SCORING_POPULATION})"""
+    sql = scoring_statement("pn, chunk, priority_score, score_percentile", group="chunk", population=population)
+    got = scoring_jobs.score_in_chunks(spark, sf001, chunk_size=97)
+    _, expected = duckdb_rows(sf001, sql)
+    assert got.select("chunk").distinct().count() > 5
+    assert rows_of(got) == expected
