@@ -114,39 +114,33 @@ def score_parts_approx(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return scored.select("pn", "base_score", "boosted_score", "priority_score", "score_percentile")
 
 
-def weight_set(spark: SparkSession, data_dir: str, set_name: str) -> list[tuple[str, float]]:
-    """The (feature, weight) rows of one named set, in a stable order.
-
-    A weight set is a short configuration list (one row per feature), read
-    to the driver to become literals in the score expression.
-    """
-    rows = (
+def _weight_rows(spark: SparkSession, data_dir: str):
+    # Weight sets are short configuration lists; their stored row order is the
+    # order in which the terms are added, kept stable by a positional id.
+    return (
         read_table(spark, data_dir, "weight_sets")
-        .where(F.col("set_name") == set_name)
-        .select("feature", "weight")
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .select("set_name", "feature", "weight", "_pos")
         .collect()
     )
-    order = {f: i for i, (f, _) in enumerate(PRESET_WEIGHTS["balanced"])}
-    rows = sorted(rows, key=lambda r: (order.get(r["feature"], len(order)), r["feature"]))
+
+
+def weight_set(spark: SparkSession, data_dir: str, set_name: str) -> list[tuple[str, float]]:
+    """The (feature, weight) rows of one named set, in stored order."""
+    rows = sorted((r for r in _weight_rows(spark, data_dir) if r["set_name"] == set_name), key=lambda r: r["_pos"])
     return [(r["feature"], float(r["weight"])) for r in rows]
 
 
 def weight_set_names(spark: SparkSession, data_dir: str) -> list[str]:
-    rows = read_table(spark, data_dir, "weight_sets").select("set_name").distinct().collect()
-    return sorted(r["set_name"] for r in rows)
+    return sorted({r["set_name"] for r in _weight_rows(spark, data_dir)})
 
 
 def all_weight_sets(spark: SparkSession, data_dir: str) -> list[tuple[str, list[tuple[str, float]]]]:
-    """Every named weight set, read once; sets in name order, features in a stable order."""
-    rows = read_table(spark, data_dir, "weight_sets").select("set_name", "feature", "weight").collect()
-    order = {f: i for i, (f, _) in enumerate(PRESET_WEIGHTS["balanced"])}
-    sets: dict[str, list[tuple[str, float]]] = {}
-    for r in rows:
-        sets.setdefault(r["set_name"], []).append((r["feature"], float(r["weight"])))
-    return [
-        (name, sorted(ws, key=lambda fw: (order.get(fw[0], len(order)), fw[0])))
-        for name, ws in sorted(sets.items())
-    ]
+    """Every named weight set, read once; sets in name order, features in stored order."""
+    sets: dict[str, list[tuple[int, str, float]]] = {}
+    for r in _weight_rows(spark, data_dir):
+        sets.setdefault(r["set_name"], []).append((r["_pos"], r["feature"], float(r["weight"])))
+    return [(name, [(f, w) for _, f, w in sorted(ws)]) for name, ws in sorted(sets.items())]
 
 
 def score_strategy(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, set_name: str = "balanced") -> DataFrame:

@@ -212,6 +212,16 @@ TOP_HUNDRED_PARTS = scoring_statement(
     order="ORDER BY priority_score DESC, pn ASC LIMIT 100",
 )
 
+# The price-aware weight set in its stored order.
+PRICE_AWARE_WEIGHTS = (
+    ("demand_score", 0.3),
+    ("availability_score", 0.3),
+    ("inv_leadtime_weeks", 0.15),
+    ("inv_first_price", 0.1),
+    ("inv_moq", 0.1),
+    ("is_authorized", 0.05),
+)
+
 RAW_DEMAND_SCORES = scoring_statement(
     "pn, CAST(demand_all_time AS BIGINT) AS demand_all_time, demand_index, base_score, boosted_score, priority_score, score_percentile",
     keep_raw_demand=True,
@@ -241,14 +251,7 @@ DATASHEET_BONUS_SCORES = scoring_statement(
 
 PRICE_AWARE_SCORES = scoring_statement(
     "pn, first_price, log_first_price, inv_first_price, base_score, priority_score, score_percentile",
-    weights=(
-        ("demand_score", 0.3),
-        ("availability_score", 0.3),
-        ("inv_leadtime_weeks", 0.15),
-        ("inv_moq", 0.1),
-        ("is_authorized", 0.05),
-        ("inv_first_price", 0.1),
-    ),
+    weights=PRICE_AWARE_WEIGHTS,
     price=True,
 )
 
@@ -287,7 +290,7 @@ def _sets_statement() -> str:
         ("demand_focused", PRESET_WEIGHTS["demand_focused"]),
         (
             "price_aware",
-            (("demand_score", 0.3), ("availability_score", 0.3), ("inv_leadtime_weeks", 0.15), ("inv_moq", 0.1), ("is_authorized", 0.05), ("inv_first_price", 0.1)),
+            PRICE_AWARE_WEIGHTS,
         ),
     ):
         parts.append(
