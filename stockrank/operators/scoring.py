@@ -182,7 +182,9 @@ def score_population(
     boosted score and the percentile ranks that unrounded value.
 
     The population is persisted for the passes of the run: quartiles, score
-    range, score counts and the final projection all read it once each.
+    range, score counts and the final projection all read it once each. The
+    caller owns that cache: jobs that write their result release it with
+    ``unpersist()`` once written.
     """
     group_cols = list(group_cols)
     df = reuse(df)

@@ -106,6 +106,7 @@ def daily_scoring_run(
         "report_date"
     ).parquet(f"{folder}/data_quality_reports")
     if not check["is_valid"]:
+        population.unpersist()
         raise ValidationError(f"critical validation issues: {list(check['issue_types'])}")
 
     scored = score_population(population)
@@ -127,6 +128,7 @@ def daily_scoring_run(
         }
     )
     append_partitioned(metrics, f"{folder}/scoring_metrics", ["run_date"])
+    population.unpersist()
     return written.select(
         "pn", "pn_clean", "category", "source_type", "base_score", "priority_score", "score_percentile",
         "processed_at", "batch_id", "pipeline_version",
@@ -293,9 +295,11 @@ def gated_score_write(
     empty = spark.createDataFrame([], "pn string, priority_score double, score_percentile double")
     if quality < min_quality:
         log.warning("quality score %.1f below %.1f: scores not written", quality, min_quality)
+        population.unpersist()
         return empty
     scored = score_population(population).select("pn", "priority_score", "score_percentile")
     scored.write.mode("overwrite").parquet(f"{folder}/part_scores")
+    population.unpersist()
     return spark.read.parquet(f"{folder}/part_scores")
 
 
@@ -430,6 +434,7 @@ def score_csv_strategies(spark: SparkSession, csv_path: str, output_path: str) -
         F.col("balanced_score").desc(), F.col("pn")
     )
     write_csv(out, output_path)
+    typed.unpersist()
     result = read_csv(spark, output_path, schema=out.schema)
     long = result.select(
         F.inline(
