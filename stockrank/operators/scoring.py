@@ -141,7 +141,7 @@ def score_range(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
 def normalized(score: Column, lo: Column, hi: Column, cap_equal: bool = True) -> Column:
     """max(0, (x - lo) / (hi - lo) x 100) rounded half to even at 2 decimals; 50 when hi = lo."""
-    scaled = F.greatest((score - lo) / (hi - lo) * 100.0, F.lit(0.0))
+    scaled = F.greatest(F.try_divide(score - lo, hi - lo) * 100.0, F.lit(0.0))
     rounded = F.rint(scaled * 100.0) / 100.0
     if cap_equal:
         return F.when(hi == lo, F.lit(50.0)).otherwise(rounded)

@@ -107,7 +107,7 @@ def quality_report_frame(
         *[
             F.struct(
                 F.lit(c).alias("field_name"),
-                (F.col(f"_nn{i}") * 100.0 / total).alias("coverage_pct"),
+                F.try_divide(F.col(f"_nn{i}") * 100.0, total).alias("coverage_pct"),
                 (total - F.col(f"_nn{i}")).cast("bigint").alias("null_count"),
                 F.col(f"_nd{i}").cast("bigint").alias("unique_values"),
             )
@@ -175,6 +175,6 @@ def approx_field_coverage(spark: SparkSession, data_dir: str, rsd: float = 0.01)
         "field_name",
         F.col("total_rows").cast("bigint").alias("total_rows"),
         (F.col("total_rows") - F.col("_nn")).cast("bigint").alias("null_count"),
-        (F.col("_nn") * 100.0 / F.col("total_rows")).alias("coverage_pct"),
+        F.try_divide(F.col("_nn") * 100.0, F.col("total_rows")).alias("coverage_pct"),
         F.col("unique_values").cast("bigint").alias("unique_values"),
     )

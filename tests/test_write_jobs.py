@@ -164,3 +164,14 @@ def test_history_metrics_and_report_writers(spark, sf0001, out_dir):
     q = quality.write_quality_report(spark, sf0001, batch_id="b", output_dir=out_dir)
     q2 = quality.write_quality_report(spark, sf0001, batch_id="b", output_dir=out_dir)
     assert q.count() == 1 and q2.count() == 2
+
+
+def test_daily_run_stops_on_critical_issue(spark, sf0001, out_dir):
+    import pytest
+
+    # No offers fall in the 30 days before this date, so the population is empty.
+    with pytest.raises(jobs.ValidationError):
+        jobs.daily_scoring_run(spark, sf0001, as_of="2030-01-01", output_dir=out_dir)
+    report = spark.read.parquet(f"{out_dir}/data_quality_reports").first()
+    assert report["total_rows"] == 0 and report["quality_score"] == 75.0
+    assert not os.path.exists(f"{out_dir}/part_scores")
