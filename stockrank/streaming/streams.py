@@ -91,6 +91,14 @@ def append_batch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def current_rows(table: KeyedTable, stream: DataFrame) -> DataFrame:
+    """The keyed table's rows, or no rows (with the stream's schema) before the first batch."""
+    rows = table.read()
+    if rows is None:
+        return table.spark.createDataFrame([], stream.schema)
+    return rows
+
+
 def upsert_batch(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     """Micro-batch writer merging updated keys into a keyed table once per batch id."""
 
@@ -178,8 +186,7 @@ def stream_latest_listing(spark: SparkSession, data_dir: str, output_dir: str |
         F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in CURRENT_OFFER_COLUMNS[1:]])).alias("_b")
     ).select("pn", *[F.col(f"_b.{c}").alias(c) for c in CURRENT_OFFER_COLUMNS[1:]])
     drain(best, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    current = table.read()
-    return current.select(*CURRENT_OFFER_COLUMNS)
+    return current_rows(table, best).select(*CURRENT_OFFER_COLUMNS)
 
 
 def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -208,8 +215,8 @@ def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: st
     )
     drain(offers, upsert_batch(offers_table), f"{folder}/_checkpoint_offers", mode="update")
     drain(parts, upsert_batch(parts_table), f"{folder}/_checkpoint_parts", mode="update")
-    o = offers_table.read()
-    p = parts_table.read()
+    o = current_rows(offers_table, offers)
+    p = current_rows(parts_table, parts)
     joined = o.join(p, "offer_date", "left")
     return joined.select(
         "offer_date",
@@ -252,7 +259,7 @@ def stream_changed_parts(
         .select(utc_date(F.col("w.start")).alias("change_date"), "pn", "from_listings", "from_demand")
     )
     drain(changes, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    return table.read().select("change_date", "pn", "from_listings", "from_demand")
+    return current_rows(table, changes).select("change_date", "pn", "from_listings", "from_demand")
 
 
 DEMAND_COLUMNS = ["pn", "demand_all_time", "demand_totals", "created_at"]
@@ -268,7 +275,7 @@ def stream_demand_versions(spark: SparkSession, data_dir: str, output_dir: str |
         F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in DEMAND_COLUMNS[1:]])).alias("_b")
     ).select("pn", *[F.col(f"_b.{c}").alias(c) for c in DEMAND_COLUMNS[1:]])
     drain(best, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    return table.read().select(*DEMAND_COLUMNS)
+    return current_rows(table, best).select(*DEMAND_COLUMNS)
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -302,7 +309,7 @@ def stream_daily_report(spark: SparkSession, data_dir: str, output_dir: str | No
         ).alias("_state"),
     )
     drain(daily, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    s = table.read().select("score_date", "_state.*")
+    s = current_rows(table, daily).select("score_date", "_state.*")
     t = F.col("total_parts")
 
     def pct(c: str) -> Column:

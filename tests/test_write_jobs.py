@@ -175,3 +175,13 @@ def test_daily_run_stops_on_critical_issue(spark, sf0001, out_dir):
     report = spark.read.parquet(f"{out_dir}/data_quality_reports").first()
     assert report["total_rows"] == 0 and report["quality_score"] == 75.0
     assert not os.path.exists(f"{out_dir}/part_scores")
+
+
+def test_streams_over_an_empty_table(spark, sf0001, out_dir):
+    data = f"{out_dir}/data"
+    spark.read.parquet(f"{sf0001}/part_listings.parquet").limit(0).write.parquet(f"{data}/part_listings.parquet")
+    spark.read.parquet(f"{sf0001}/part_demand.parquet").limit(0).write.parquet(f"{data}/part_demand.parquet")
+    assert streams.stream_latest_listing(spark, data, output_dir=f"{out_dir}/a").count() == 0
+    assert streams.stream_daily_offer_counts(spark, data, output_dir=f"{out_dir}/b").count() == 0
+    assert streams.stream_changed_parts(spark, data, output_dir=f"{out_dir}/c").count() == 0
+    assert streams.stream_demand_versions(spark, data, output_dir=f"{out_dir}/d").count() == 0
