@@ -45,6 +45,7 @@ from stockrank.plans.scoring_jobs import (
 from stockrank.sources.keyed import KeyedTable
 from stockrank.sources.sinks import (
     append_partitioned,
+    read_back,
     overwrite_partitions,
     read_csv,
     run_clock,
@@ -308,7 +309,7 @@ def partition_score_tables(spark: SparkSession, data_dir: str, output_dir: str |
     folder = _folder(spark, "partition_score_tables", output_dir)
     scores = read_table(spark, data_dir, "score_log").withColumn("processed_date", utc_date("processed_at"))
     write_clustered(scores, f"{folder}/part_scores", "processed_date", ["category", "source_type", "is_authorized"])
-    back = spark.read.parquet(f"{folder}/part_scores")
+    back = read_back(spark, f"{folder}/part_scores", scores.schema)
     return back.select("processed_date", "pn", "category", "source_type", "is_authorized", "priority_score", "processed_at")
 
 

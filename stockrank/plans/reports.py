@@ -245,19 +245,24 @@ def write_score_history(spark: SparkSession, data_dir: str, output_dir: str | No
     from stockrank.sources.sinks import overwrite_partitions
 
     table = f"{_output(spark, 'score_history', output_dir)}/part_scores_history"
+    from stockrank.sources.sinks import read_back
+
     rows = snapshot_rows(read_table(spark, data_dir, "score_log"), dt.datetime.now(dt.timezone.utc))
     overwrite_partitions(rows, table, ["snapshot_date"])
-    return spark.read.parquet(table).select("snapshot_date", "pn", "priority_score", "score_rank", "category", "created_at")
+    return read_back(spark, table, rows.schema).select(
+        "snapshot_date", "pn", "priority_score", "score_rank", "category", "created_at"
+    )
 
 
 def write_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append one metrics row per stored run to the metrics table, partitioned by run date."""
     table = f"{_output(spark, 'run_metrics', output_dir)}/scoring_metrics"
     rows = run_metric_rows(read_table(spark, data_dir, "score_log"))
-    from stockrank.sources.sinks import append_partitioned
+    from stockrank.sources.sinks import append_partitioned, read_back
 
-    append_partitioned(rows.withColumn("run_date", utc_date("run_timestamp")), table, ["run_date"])
-    return spark.read.parquet(table).select(*rows.columns)
+    stored = rows.withColumn("run_date", utc_date("run_timestamp"))
+    append_partitioned(stored, table, ["run_date"])
+    return read_back(spark, table, stored.schema).select(*rows.columns)
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

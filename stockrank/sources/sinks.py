@@ -72,6 +72,17 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table just written, with the schema it was written with.
+
+    An empty write leaves no data files to infer a schema from; reading with
+    the known schema then gives an empty table instead of an error.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write Parquet; the folder is created if missing."""
     w = df.write.mode(mode)

@@ -23,7 +23,8 @@ from stockrank.functions.columns import leadtime_weeks, utc_date
 from stockrank.plans.extract import DEFAULT_AS_OF, current_demand, scoring_input
 from stockrank.plans.scoring_jobs import apply_scoring_state, fit_scoring_state
 from stockrank.sources.keyed import KeyedTable
-from stockrank.sources.sinks import run_folder, try_read_parquet
+from stockrank.operators.scoring import collect_stats
+from stockrank.sources.sinks import read_back, run_folder, try_read_parquet
 from stockrank.sources.tables import (
     PART_LISTINGS_SCHEMA,
     is_directory,
@@ -33,6 +34,11 @@ from stockrank.sources.tables import (
     stream_table,
 )
 
+# Saved scoring state: fitted quartiles per feature and the boosted score range.
+STATS_SCHEMA = "feature string, q1 double, median double, q3 double, scale double, rows bigint"
+RANGE_SCHEMA = "_score_min double, _score_max double"
+SCORED_OFFER_SCHEMA = "listing_id bigint, pn string, base_score double, boosted_score double, priority_score double, _batch bigint"
+
 # Offers arrive at most 12 days after their quote time; the watermark waits a
 # day longer before dropping deduplication state.
 OFFER_LATENESS = "13 days"
@@ -338,14 +344,14 @@ def stream_score_apply(
     """Score each arriving offer on a full run's saved scale."""
     folder = _folder(spark, "stream_score_apply", output_dir)
     stats_path, range_path, out_path = f"{folder}/scaling_stats", f"{folder}/score_range", f"{folder}/scores"
-    if try_read_parquet(spark, stats_path) is None or try_read_parquet(spark, range_path) is None:
-        stats, ranges = fit_scoring_state(scoring_input(spark, data_dir, as_of))
+    stats, ranges = fit_scoring_state(scoring_input(spark, data_dir, as_of)) if not (
+        is_directory(spark, stats_path) and is_directory(spark, range_path)
+    ) else (None, None)
+    if stats is not None:
         stats.write.mode("overwrite").parquet(stats_path)
         ranges.write.mode("overwrite").parquet(range_path)
-    stats = spark.read.parquet(stats_path).collect()
-    ranges = spark.read.parquet(range_path).collect()
-    stats_df = spark.createDataFrame(stats, spark.read.parquet(stats_path).schema)
-    range_df = spark.createDataFrame(ranges, spark.read.parquet(range_path).schema)
+    stats_df = collect_stats(read_back(spark, stats_path, STATS_SCHEMA))
+    range_df = collect_stats(read_back(spark, range_path, RANGE_SCHEMA))
     demand = current_demand(read_table(spark, data_dir, "part_demand"))
     write = append_batch(out_path)
 
@@ -370,5 +376,7 @@ def stream_score_apply(
     )
     stream = unique_offers(stream)
     drain(stream, handle, f"{folder}/_checkpoint")
-    return spark.read.parquet(out_path).select("listing_id", "pn", "base_score", "boosted_score", "priority_score")
+    return read_back(spark, out_path, SCORED_OFFER_SCHEMA).select(
+        "listing_id", "pn", "base_score", "boosted_score", "priority_score"
+    )
 
