@@ -35,18 +35,23 @@ class TextEncoder:
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.spaced[i] = token.startswith("Ġ")
-        self._forget()
 
-    def _forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def _keep(self, words: list[str]) -> None:
+        """Forget all words but these, which came up again."""
+        slots = [self.slots[w] for w in words]
+        ids = [self.ids[self.ends[s] : self.ends[s + 1]] for s in slots]
+        self.slots = dict(zip(words, range(len(words)), strict=True))
+        self.ends = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids[:0], *ids])
+
     def _slots(self, words: list[str]) -> np.ndarray:
         """Where the ids of " word" stand, for each of ``words``."""
         new = [w for w in words if w and w not in self.slots]
         if len(self.slots) + len(new) > KNOWN_WORDS:
-            self._forget()
-            new = [w for w in words if w]
+            self._keep([w for w in words if w in self.slots])
         found = [self.ids]
         for i in range(0, len(new), 2000):
             text = " " + " ".join(new[i : i + 2000])
