@@ -157,7 +157,7 @@ def test_vector_links_equal_brute_force(spark):
     x[1400:1500] = x[1]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     rows += [(5000, None), (5001, [0.0] * 32), (5002, [float("nan")] * 32), (5003, [None] * 32), (5004, [1.0, 2.0]), (5005, [])]
-    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id")
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     true = (unit @ unit.T >= 0.9).sum(1) - 1
     assert (found.n_links[:3000] <= true).all() and found.n_links[:3000].sum() >= 0.98 * true.sum()
