@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockrank.sources.sinks import cut_lineage
+
 # Number of value buckets used when the number of distinct values is not bounded.
 RANK_BUCKETS = 512
-# Up to this many distinct values, one task sums the counts of a group.
-SINGLE_TASK_VALUES = 2_000_000
 
 
 def _running_counts_bounded(counts: DataFrame, group_cols: Sequence[str], value_col: str, ascending: bool) -> DataFrame:
@@ -70,10 +70,7 @@ def value_positions(
     counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_ties"))
     if bounded or group_cols:
         return _running_counts_bounded(counts, group_cols, value_col, ascending)
-    counts = counts.persist()
-    if counts.count() <= SINGLE_TASK_VALUES:
-        return _running_counts_bounded(counts, group_cols, value_col, ascending)
-    return _running_counts_bucketed(counts, value_col, ascending)
+    return _running_counts_bucketed(cut_lineage(counts, "value_counts"), value_col, ascending)
 
 
 def _join_positions(df: DataFrame, pos: DataFrame, group_cols: Sequence[str], value_col: str, small: bool) -> DataFrame:

@@ -21,9 +21,6 @@ QUANTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 BRACKET_ACCURACY = 10_000
 # Groups up to this many rows are searched without brackets.
 SMALL_GROUP = 2 * BRACKET_ACCURACY
-# When no group exceeds this many rows, each (group, feature) sums all its
-# distinct values in one task, which is faster than sketching.
-DIRECT_ROWS = 1_000_000
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -109,10 +106,6 @@ def fit_robust_stats(
     ten thousand rows, are counted per distinct value and summed in order to
     locate the exact ranks. Groups of up to 20,000 rows skip the sketch and
     use all their values.
-
-    When no group has more than ``DIRECT_ROWS`` rows (checked with a count
-    first), the sketch is skipped altogether: each (group, feature) then
-    sums its own distinct values in one task, a bounded amount of work.
     """
     group_cols = list(group_cols)
     long = _long_values(df, features, group_cols)
@@ -127,13 +120,6 @@ def fit_robust_stats(
             group_cols,
         )
 
-    if group_cols:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    else:
-        largest = df.count()
-    if largest <= DIRECT_ROWS:
-        return _finish(_pick_order_statistics(_direct_running_counts(long, keys), keys, by_quartile=False), group_cols)
-
     brackets = _brackets(long, keys)
     # One bracket row per (group, feature); without groups that is one row per feature.
     marked = join_on_keys(long, F.broadcast(brackets) if not group_cols else brackets, keys)
@@ -159,20 +145,13 @@ def fit_robust_stats(
     ranked = join_on_keys(candidates.withColumn("_run", F.sum("_n").over(by_value)), offsets, keys)
     below_q = F.coalesce(*[F.when(F.col("_q") == n, F.col(f"_below_{n}")) for n, _ in QUANTILES])
     ranked = ranked.withColumn("_cum", F.col("_run") + below_q)
-    return _finish(_pick_order_statistics(ranked, keys, by_quartile=True), group_cols)
-
-
-def _direct_running_counts(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count per distinct value and a running count through it, per (group, feature)."""
-    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    by_value = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumns({"_cum": F.sum("_n").over(by_value), "rows": F.sum("_n").over(Window.partitionBy(*keys))})
+    return _finish(_pick_order_statistics(ranked, keys), group_cols)
 
 
-def _pick_order_statistics(ranked: DataFrame, keys: Sequence[str], by_quartile: bool) -> DataFrame:
+def _pick_order_statistics(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Interpolated quartiles from rows carrying value, _n (ties) and _cum (count through the value).
 
-    With ``by_quartile`` each row belongs to the bracket named in ``_q``.
+    Each row belongs to the bracket named in ``_q``.
     The expressions are written as SQL text: one parse each on the JVM side.
     """
     aggs = ["max(rows) AS rows"]
@@ -182,7 +161,7 @@ def _pick_order_statistics(ranked: DataFrame, keys: Sequence[str], by_quartile:
         vidx = f"(CAST(rows AS DOUBLE) * {q!r} + {1.0 - q!r} - 1.0)"
         lo = f"least(CAST(floor({vidx}) AS BIGINT), rows - 1)"
         hi = f"least(CAST(floor({vidx}) AS BIGINT) + 1, rows - 1)"
-        mine = f"_q = '{name}' AND " if by_quartile else ""
+        mine = f"_q = '{name}' AND "
         cover_lo = f"{mine}(_cum - _n <= {lo}) AND ({lo} < _cum)"
         cover_hi = f"{mine}(_cum - _n <= {hi}) AND ({hi} < _cum)"
         covers_any += [f"(({cover_lo}))", f"(({cover_hi}))"]

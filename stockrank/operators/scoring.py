@@ -11,7 +11,6 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from stockrank.operators.scaling import (
     scaled_columns,
     wide_scaling_stats,
 )
+from stockrank.sources.sinks import cut_lineage
 
 RAW_DEMAND_COLUMNS = ("demand_all_time", "demand_index")
 
@@ -70,14 +70,9 @@ def prepare_features(df: DataFrame, config: ScoringConfig) -> tuple[DataFrame, l
     return feats, scaled_columns(feats, exclude=exclude)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for the several passes of a scoring run (memory, then disk).
-
-    Persisted blocks lost with an executor are recomputed from lineage.
-    """
-    if not df.storageLevel.useMemory and not df.storageLevel.useDisk:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` as a stored table, for the several passes of a scoring run."""
+    return cut_lineage(df, "population")
 
 
 def collect_stats(stats: DataFrame) -> DataFrame:
@@ -110,10 +105,14 @@ def engineer_features(
 
     ``stats`` is a fitted statistics frame (as from ``fit_robust_stats``) to
     reuse instead of fitting on ``df``, so that a part scored later lands on
-    the same scale as the run the statistics came from.
+    the same scale as the run the statistics came from. Without it ``df`` is
+    written once, since fitting reads it several times.
     """
-    group_cols = list(group_cols)
-    feats, to_scale = prepare_features(reuse(df), config)
+    return _engineer(df if stats is not None else written_once(df), config, list(group_cols), stats)
+
+
+def _engineer(df: DataFrame, config: ScoringConfig, group_cols: list[str], stats: DataFrame | None = None) -> DataFrame:
+    feats, to_scale = prepare_features(df, config)
     if not group_cols:
         if stats is None:
             stats = fit_robust_stats(feats, to_scale, (), config.approx_accuracy)
@@ -173,7 +172,7 @@ def normalize_scores(df: DataFrame, group_cols: Sequence[str] = (), ranges: Data
 
 
 def score_population(
-    df: DataFrame, config: ScoringConfig = ScoringConfig(), group_cols: Sequence[str] = ()
+    df: DataFrame, config: ScoringConfig = ScoringConfig(), group_cols: Sequence[str] = (), stored: bool = False
 ) -> DataFrame:
     """Score every row against its population (or its group).
 
@@ -181,14 +180,13 @@ def score_population(
     score_percentile. With ``config.normalize`` False, priority_score is the
     boosted score and the percentile ranks that unrounded value.
 
-    The population is persisted for the passes of the run: quartiles, score
-    range, score counts and the final projection all read it once each. The
-    caller owns that cache: jobs that write their result release it with
-    ``unpersist()`` once written.
+    The population is written once for the passes of the run: quartiles, score
+    range, score counts and the final projection all read it. ``stored`` says
+    that ``df`` is such a table already.
     """
     group_cols = list(group_cols)
-    df = reuse(df)
-    scored = add_base_and_boosted(engineer_features(df, config, group_cols), config)
+    df = df if stored else written_once(df)
+    scored = add_base_and_boosted(_engineer(df, config, group_cols), config)
     if config.normalize:
         scored = normalize_scores(scored, group_cols)
     else:

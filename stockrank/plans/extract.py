@@ -62,6 +62,11 @@ def current_demand(demand: DataFrame, created_before: dt.datetime | None = None)
     )
 
 
+def offers_in_population(listings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Valid offers of the last 30 days."""
+    return listings.where(_valid_pn() & (F.col("inventory") >= 0) & _since("timestamp", as_of, 30))
+
+
 def population_from(
     listings: DataFrame,
     demand: DataFrame,
@@ -70,7 +75,7 @@ def population_from(
     created_before: dt.datetime | None = None,
 ) -> DataFrame:
     """The scoring population: newest valid offer of the last 30 days per pn, with demand."""
-    offers = listings.where(_valid_pn() & (F.col("inventory") >= 0) & _since("timestamp", as_of, 30))
+    offers = offers_in_population(listings, as_of)
     if offers_before is not None:
         offers = offers.where(F.col("timestamp") < F.lit(offers_before))
     latest = latest_offer_per_part(offers, columns=[*LISTING_COLUMNS[1:], "pricing"])
@@ -97,13 +102,18 @@ def scoring_input(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return population_from(read_table(spark, data_dir, "part_listings"), read_table(spark, data_dir, "part_demand"), as_of)
 
 
+def _place() -> list[Column]:
+    """Where a row is stored; tells copies of a delivery apart, so that each is drawn by itself."""
+    return [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
 def load_sample(spark: SparkSession, data_dir: str, limit: int = 10000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Random sample of valid offers with every matching non-negative demand row attached."""
     listings = read_table(spark, data_dir, "part_listings")
     offers = listings.where(_valid_pn(allow_empty=True) & (F.col("inventory") >= 0)).select(
-        "listing_id", *LISTING_COLUMNS
+        "listing_id", *LISTING_COLUMNS, *_place()
     )
-    sample = exact_sample(offers, limit, seed, ["listing_id"])
+    sample = exact_sample(offers, limit, seed, ["listing_id", "_file", "_row"])
     demand = (
         read_table(spark, data_dir, "part_demand")
         .where(F.col("demand_all_time") >= 0)
@@ -244,14 +254,15 @@ def incremental_batch_from(listings: DataFrame, demand: DataFrame, as_of=DEFAULT
     keys = changed_keys_from(listings, demand, as_of, 1).select("pn")
     offers = listings.where(F.col("pn").isNotNull() & _since("timestamp", as_of, 7)).join(keys, "pn", "left_semi")
     dem = demand.select("pn", "demand_all_time", demand_index_from_json().alias("demand_index"), "demand_totals")
-    joined = offers.select("listing_id", "timestamp", *LISTING_COLUMNS).join(dem, "pn", "left")
-    kept = keep_best(
-        joined,
+    # One offer and one demand row per part before they meet.
+    newest = keep_best(offers, ["pn"], [F.col("timestamp"), F.col("listing_id")], LISTING_COLUMNS[1:])
+    most = keep_best(
+        dem.where(F.col("pn").isNotNull()),
         ["pn"],
-        [F.col("timestamp"), F.col("demand_all_time"), F.col("listing_id"), F.col("demand_index"), F.col("demand_totals")],
-        [*LISTING_COLUMNS[1:], "demand_all_time", "demand_index"],
+        [F.col("demand_all_time"), F.col("demand_index"), F.col("demand_totals")],
+        ["demand_all_time", "demand_index"],
     )
-    out = kept.select(
+    out = newest.join(most, "pn", "left").select(
         "pn",
         "pn_clean",
         "desc",
@@ -409,8 +420,8 @@ def demand_index_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, rows) offer rows, uniformly at random, fixed by the seed."""
-    rows = read_table(spark, data_dir, "part_listings").select("listing_id", "pn", "inventory", "moq", "timestamp")
-    return exact_sample(rows, n, seed, ["listing_id"])
+    rows = read_table(spark, data_dir, "part_listings").select("listing_id", "pn", "inventory", "moq", "timestamp", *_place())
+    return exact_sample(rows, n, seed, ["listing_id", "_file", "_row"]).drop("_file", "_row")
 
 
 def sample_methods(

@@ -24,7 +24,7 @@ from stockrank.functions.columns import (
     utc_day_start,
 )
 from stockrank.operators.dedupe import keep_best, one_row_per_id
-from stockrank.operators.scoring import reuse, score_population
+from stockrank.operators.scoring import score_population, written_once
 from stockrank.plans.extract import (
     DEFAULT_AS_OF,
     DEFAULT_SEED,
@@ -45,6 +45,7 @@ from stockrank.plans.scoring_jobs import (
 from stockrank.sources.keyed import KeyedTable
 from stockrank.sources.sinks import (
     append_partitioned,
+    cut_lineage,
     read_back,
     overwrite_partitions,
     read_csv,
@@ -100,24 +101,25 @@ def daily_scoring_run(
     """Validate, score the recent population, and write scores, history, metrics and quality report."""
     folder = _folder(spark, "daily_scoring_run", output_dir)
     started = run_clock()
-    population = reuse(scoring_input(spark, data_dir, as_of))
+    population = written_once(scoring_input(spark, data_dir, as_of))
     check = validate_frame(population).first()
     report = quality_report_frame(population, batch_id, started)
     report.withColumn("report_date", utc_date("report_timestamp")).write.mode("append").partitionBy(
         "report_date"
     ).parquet(f"{folder}/data_quality_reports")
     if not check["is_valid"]:
-        population.unpersist()
-        raise ValidationError(f"critical validation issues: {list(check['issue_types'])}")
+            raise ValidationError(f"critical validation issues: {list(check['issue_types'])}")
 
-    scored = score_population(population)
+    scored = score_population(population, stored=True)
     stamped = stamp_run(scored, started, PIPELINE_VERSION, batch_id)
     append_partitioned(
         stamped.withColumn("processed_date", utc_date("processed_at")), f"{folder}/part_scores", ["processed_date"]
     )
     written = spark.read.parquet(f"{folder}/part_scores").where(F.col("processed_at") == F.lit(started))
 
-    overwrite_partitions(snapshot_rows(written), f"{folder}/part_scores_history", ["snapshot_date"])
+    # The day's snapshot covers all its runs, so that a smaller second run removes no part.
+    today = spark.read.parquet(f"{folder}/part_scores").where(F.col("processed_date") == F.lit(started.date()))
+    overwrite_partitions(snapshot_rows(today), f"{folder}/part_scores_history", ["snapshot_date"])
     finished = run_clock()
     metrics = run_metric_rows(written).withColumns(
         {
@@ -129,7 +131,6 @@ def daily_scoring_run(
         }
     )
     append_partitioned(metrics, f"{folder}/scoring_metrics", ["run_date"])
-    population.unpersist()
     return written.select(
         "pn", "pn_clean", "category", "source_type", "base_score", "priority_score", "score_percentile",
         "processed_at", "batch_id", "pipeline_version",
@@ -140,9 +141,9 @@ def _daily_offers(listings: DataFrame, start: dt.date, end: dt.date) -> DataFram
     """Newest valid offer per (score_date, pn) for every day in [start, end].
 
     Each day's population is the newest offer of the 30 days up to that day.
-    Offers are first reduced to the best per (pn, offer day), which is
-    combined map-side, and only those rows are spread over the 30 days they
-    count for.
+    Offers are first reduced to the best per (pn, offer day). Each of those
+    counts until the part's next offer day, for 30 days at most, and is spread
+    over exactly these days.
     """
     lo = utc_day_start(start, 29)
     hi = utc_day_start(end, -1)
@@ -155,16 +156,12 @@ def _daily_offers(listings: DataFrame, start: dt.date, end: dt.date) -> DataFram
     ).withColumn("_day", utc_date("timestamp"))
     payload = [*LISTING_COLUMNS[1:], "pricing", "timestamp", "listing_id"]
     per_day = keep_best(offers, ["pn", "_day"], [F.col("timestamp"), F.col("listing_id")], payload)
-    spread = per_day.withColumn(
-        "score_date",
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("_day"), F.lit(start)),
-                F.least(F.date_add(F.col("_day"), 29), F.lit(end)),
-            )
-        ),
-    )
-    return keep_best(spread, ["score_date", "pn"], [F.col("timestamp"), F.col("listing_id")], payload)
+    # At most one row per part and day, so this window is small per key.
+    following = F.lead("_day").over(Window.partitionBy("pn").orderBy("_day"))
+    last = F.least(F.date_add("_day", 29), F.coalesce(F.date_sub(following, 1), F.lit(end)), F.lit(end))
+    first = F.greatest(F.col("_day"), F.lit(start))
+    ranged = per_day.withColumn("_last", last)
+    return ranged.where(first <= F.col("_last")).withColumn("score_date", F.explode(F.sequence(first, F.col("_last")))).drop("_day", "_last")
 
 
 def _daily_demand(demand: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -224,13 +221,13 @@ def score_daily_backfill(
     start="2026-10-01",
     end="2026-12-31",
     output_dir: str | None = None,
+    days_per_commit: int = 31,
 ) -> DataFrame:
     """Score each day as its own population, one partition per day, resumable.
 
-    Days already recorded in the manifest are skipped; the others are scored
-    in one job (grouped by day) and written in one commit with dynamic
-    partition overwrite, then recorded. A stop before the record leaves those
-    days to be redone; their partitions are overwritten whole.
+    Days already recorded in the manifest are skipped; the others are scored,
+    written and recorded in groups of ``days_per_commit`` days. After a stop
+    only the group at work is redone; its partitions are overwritten whole.
     """
     folder = output_dir.rstrip("/") if output_dir else f"{run_folder(spark, 'score_daily_backfill')}"
     table, manifest = f"{folder}/daily_scores", f"{folder}/_manifest"
@@ -239,14 +236,14 @@ def score_daily_backfill(
     done = {r["score_date"] for r in done_df.collect()} if done_df is not None else set()
     days = [start_d + dt.timedelta(days=i) for i in range((end_d - start_d).days + 1)]
     todo = [d for d in days if d not in done]
-    if todo:
+    for i in range(0, len(todo), days_per_commit):
+        group = todo[i : i + days_per_commit]
         pop = backfill_population(
-            read_table(spark, data_dir, "part_listings"), read_table(spark, data_dir, "part_demand"), min(todo), max(todo)
-        ).where(F.col("score_date").isin(todo))
+            read_table(spark, data_dir, "part_listings"), read_table(spark, data_dir, "part_demand"), min(group), max(group)
+        ).where(F.col("score_date").isin(group))
         scored = score_population(pop, ScoringConfig(), ["score_date"])
-        out = scored.select("score_date", "pn", "priority_score", "score_percentile")
-        overwrite_partitions(out, table, ["score_date"])
-        written_days = spark.createDataFrame([(d,) for d in todo], "score_date date")
+        overwrite_partitions(scored.select("score_date", "pn", "priority_score", "score_percentile"), table, ["score_date"])
+        written_days = spark.createDataFrame([(d,) for d in group], "score_date date")
         written_days.coalesce(1).write.mode("append").parquet(manifest)
     result = try_read_parquet(spark, table)
     if result is None:
@@ -267,7 +264,7 @@ def incremental_rescore(
     saved_stats = spark.read.parquet(f"{folder}/scaling_stats")
     saved_range = spark.read.parquet(f"{folder}/score_range")
     changed = incremental_batch_from(
-        read_table(spark, data_dir, "part_listings"), read_table(spark, data_dir, "part_demand"), as_of, limit=100000
+        read_table(spark, data_dir, "part_listings"), read_table(spark, data_dir, "part_demand"), as_of, limit=None
     )
     stamp = run_clock()
     rows = apply_scoring_state(changed, saved_stats, saved_range).select(
@@ -288,19 +285,23 @@ def gated_score_write(
     written and the report records why.
     """
     folder = _folder(spark, "gated_score_write", output_dir)
-    population = reuse(scoring_input(spark, data_dir, as_of))
+    population = written_once(scoring_input(spark, data_dir, as_of))
     report = quality_report_frame(population, None)
+    passed = F.col("quality_score") >= min_quality
+    reason = F.concat(F.lit("quality score "), F.col("quality_score").cast("string"), F.lit(f" is below {min_quality}"))
+    report = cut_lineage(
+        report.withColumns(
+            {"min_quality": F.lit(float(min_quality)), "scores_written": passed, "reason": F.when(~passed, reason)}
+        ),
+        "gate",
+    )
     report.write.mode("append").parquet(f"{folder}/data_quality_reports")
-    stored = spark.read.parquet(f"{folder}/data_quality_reports")
-    quality = stored.orderBy(F.col("report_timestamp").desc()).first()["quality_score"]
-    empty = spark.createDataFrame([], "pn string, priority_score double, score_percentile double")
-    if quality < min_quality:
-        log.warning("quality score %.1f below %.1f: scores not written", quality, min_quality)
-        population.unpersist()
-        return empty
-    scored = score_population(population).select("pn", "priority_score", "score_percentile")
+    decision = report.first()
+    if not decision["scores_written"]:
+        log.warning("%s: scores not written", decision["reason"])
+        return spark.createDataFrame([], "pn string, priority_score double, score_percentile double")
+    scored = score_population(population, stored=True).select("pn", "priority_score", "score_percentile")
     scored.write.mode("overwrite").parquet(f"{folder}/part_scores")
-    population.unpersist()
     return spark.read.parquet(f"{folder}/part_scores")
 
 
@@ -346,6 +347,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         "source_type",
         "datasheet",
         "timestamp",
+        "desc",
+        "category",
+        "manuf",
         F.col("inventory").alias("raw_inventory"),
         F.col("moq").alias("raw_moq"),
         reason.alias("reason"),
@@ -356,10 +360,9 @@ def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Raw feed lines into typed offers; unparseable lines go to quarantine with a reason."""
     folder = _folder(spark, "feed_ingest", output_dir)
     feed = spark.read.schema(LISTING_FEED_SCHEMA).parquet(table_path(data_dir, "listing_feed"))
-    parsed = parse_feed(feed).persist()
+    parsed = cut_lineage(parse_feed(feed), "parsed_feed")
     parsed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
     parsed.where(F.col("reason").isNull()).select(*FEED_OUTPUT).write.mode("overwrite").parquet(f"{folder}/offers")
-    parsed.unpersist()
     return spark.read.parquet(f"{folder}/offers")
 
 
@@ -367,26 +370,27 @@ MERGE_COLUMNS = ["pn", "listing_id", "inventory", "leadtime", "moq", "source_typ
 
 
 def merge_latest_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches_per_merge: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches_per_merge: int = 31
 ) -> DataFrame:
     """Current offer per pn, merged from daily arrival batches; resumes after a stop.
 
-    Batches are the UTC days of ingested_at. Batches not yet recorded as
-    merged are merged (``batches_per_merge`` at a time, all by default); an
-    older offer never replaces a newer one, so the order of batches does not
-    matter.
+    Batches are the UTC days of ingested_at, merged in order,
+    ``batches_per_merge`` at a time. The newest recorded day is merged again,
+    since more of its offers may have arrived; an older offer never replaces a
+    newer one, so that changes nothing else.
     """
     folder = _folder(spark, "merge_latest_listings", output_dir)
     table = KeyedTable(spark, folder, ["pn"], [F.col("timestamp"), F.col("listing_id")], MERGE_COLUMNS)
-    rows = read_table(spark, data_dir, "part_listings").where(F.col("pn").isNotNull()).withColumn(
-        "_batch", F.date_format(utc_date("ingested_at"), "yyyy-MM-dd")
-    )
-    all_batches = sorted(r["_batch"] for r in rows.select("_batch").distinct().collect())
-    pending = [b for b in all_batches if b not in table.merged_batches()]
-    step = batches_per_merge or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        group = pending[i : i + step]
-        table.merge(rows.where(F.col("_batch").isin(group)), group)
+    rows = read_table(spark, data_dir, "part_listings").where(F.col("pn").isNotNull())
+    newest = table.newest_batch()
+    if newest is not None:
+        rows = rows.where(F.col("ingested_at") >= F.lit(utc_day_start(dt.date.fromisoformat(newest), 0)))
+    days = sorted(r[0] for r in rows.select(utc_date("ingested_at")).distinct().collect())
+    for i in range(0, len(days), batches_per_merge):
+        group = days[i : i + batches_per_merge]
+        arrived = F.col("ingested_at")
+        span = (arrived >= F.lit(utc_day_start(group[0], 0))) & (arrived < F.lit(utc_day_start(group[-1], -1)))
+        table.merge(rows.where(span), [d.isoformat() for d in group])
     current = table.read()
     if current is None:
         return spark.createDataFrame([], rows.select(*MERGE_COLUMNS).schema)
@@ -397,13 +401,12 @@ DEMAND_COLUMNS = ["pn", "demand_all_time", "demand_totals", "created_at"]
 
 
 def demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "part_demand") -> DataFrame:
-    """Keyed current-demand table: newest version per pn, merged idempotently."""
+    """Keyed current-demand table: newest version per pn. Every run merges all rows, which changes nothing for those merged before."""
     folder = _folder(spark, "demand_upsert", output_dir)
     order = [F.col("created_at"), F.col("demand_all_time"), F.col("demand_totals")]
     table = KeyedTable(spark, folder, ["pn"], order, DEMAND_COLUMNS)
     rows = read_table(spark, data_dir, "part_demand").where(F.col("pn").isNotNull())
-    if batch not in table.merged_batches():
-        table.merge(rows, [batch])
+    table.merge(rows, [batch])
     return table.read().select(*DEMAND_COLUMNS)
 
 
@@ -429,13 +432,12 @@ def score_csv_strategies(spark: SparkSession, csv_path: str, output_path: str) -
             "demand_all_time": F.col("demand_all_time").cast("bigint"),
         }
     )
-    typed = reuse(typed)
+    typed = written_once(typed)
     scores = imputed_strategy_scores(typed)
     out = typed.select(*CSV_SCORE_COLUMNS).join(scores, "pn", "left").orderBy(
         F.col("balanced_score").desc(), F.col("pn")
     )
     write_csv(out, output_path)
-    typed.unpersist()
     result = read_csv(spark, output_path, schema=out.schema)
     long = result.select(
         F.inline(

@@ -1,6 +1,7 @@
 """Expected-result SQL by query name, for comparing the jobs with DuckDB."""
 from stockrank.plans import extract_sql as E
 from stockrank.plans import jobs_sql as J
+from stockrank.plans import market_sql as M
 from stockrank.plans import quality_sql as Q
 from stockrank.plans import reports_sql as R
 from stockrank.plans import scoring_sql as S
@@ -54,4 +55,8 @@ ORACLE_SQL: dict[str, str] = {
     "stream_changed_parts": J.DAILY_CHANGED_PARTS,
     "stream_daily_report": R.DAILY_SCORE_REPORT_ALL_DAYS,
     "score_drift": R.SCORE_DRIFT,
+    "supplier_authorization_mix": M.DAILY_AUTHORIZED_SHARE,
+    "unmatched_demand_recovery": M.DEMAND_UNDER_ANOTHER_SPELLING,
+    "strategy_score_table": M.PRESET_SCORES_SIDE_BY_SIDE,
+    "feed_current_offers": M.CURRENT_OFFERS_WITH_FEED,
 }

@@ -33,7 +33,7 @@ def _issues(df: DataFrame, total: Column) -> Column:
     empty = F.struct(
         F.lit("empty_dataframe").alias("type"),
         F.lit("critical").alias("severity"),
-        F.lit("Dataframe is empty").alias("message"),
+        F.lit("the batch has no rows, so there is nothing to score").alias("message"),
         F.lit(0).cast("bigint").alias("affected_rows"),
         F.lit(None).cast("string").alias("field"),
     )
@@ -43,7 +43,7 @@ def _issues(df: DataFrame, total: Column) -> Column:
             F.struct(
                 F.lit("missing_columns").alias("type"),
                 F.lit("critical").alias("severity"),
-                F.lit(f"Missing required columns: ['{c}']").alias("message"),
+                F.concat(F.lit(f"no column {c!r} to tell parts by, in any of the batch's "), total.cast("string"), F.lit(" rows")).alias("message"),
                 total.cast("bigint").alias("affected_rows"),
                 F.lit(c).alias("field"),
             )
@@ -98,7 +98,9 @@ def quality_report_frame(
         if approx_distinct_rsd:
             aggs.append(F.approx_count_distinct(F.col(c), approx_distinct_rsd).alias(f"_nd{i}"))
         else:
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_nd{i}"))
+            # Texts are counted by 128-bit hashes, so that long ones are not shuffled.
+            value = F.unhex(F.md5(F.col(c))) if isinstance(df.schema[c].dataType, T.StringType) else F.col(c)
+            aggs.append(F.count_distinct(value).alias(f"_nd{i}"))
     counted = df.agg(*aggs)
     total = F.col("_total")
     issues = _issues(df, total)
@@ -135,17 +137,17 @@ def quality_report(spark: SparkSession, data_dir: str, batch_id: str | None = No
 def write_quality_report(
     spark: SparkSession, data_dir: str, batch_id: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the offer table's quality report to the reports table, partitioned by report date."""
+    """Append the offer table's quality report to the reports table, partitioned by report date, and return it."""
     from stockrank.functions.columns import utc_date
-    from stockrank.sources.sinks import run_folder
+    from stockrank.sources.sinks import cut_lineage, run_folder
 
     folder = output_dir.rstrip("/") if output_dir else run_folder(spark, "quality_report")
     table = f"{folder}/data_quality_reports"
-    report = quality_report_frame(read_table(spark, data_dir, "part_listings"), batch_id)
+    report = cut_lineage(quality_report_frame(read_table(spark, data_dir, "part_listings"), batch_id), "quality_report")
     report.withColumn("report_date", utc_date("report_timestamp")).write.mode("append").partitionBy(
         "report_date"
     ).parquet(table)
-    return spark.read.parquet(table).select(*report.columns)
+    return report
 
 
 def approx_field_coverage(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockrank.functions.columns import as_instant, utc_date
+from stockrank.functions.columns import as_instant, utc_date, utc_day_start
 from stockrank.operators.dedupe import keep_best
 from stockrank.operators.ranking import competition_rank_desc
 from stockrank.sources.tables import read_table
@@ -81,8 +81,10 @@ def score_analysis(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) -> DataF
 
 def latest_scores_from(scores: DataFrame) -> DataFrame:
     """Every row of the most recent UTC processing date, all runs of that day."""
-    last_day = scores.select(F.max(utc_date("processed_at"))).scalar()
-    return scores.where(utc_date("processed_at") == last_day)
+    last_day = scores.agg(F.max("processed_at").alias("last")).select(utc_date("last")).first()[0]
+    if last_day is None:
+        return scores.limit(0)
+    return scores.where(F.col("processed_at") >= F.lit(utc_day_start(last_day, 0)))
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +228,8 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_retention(spark: SparkSession, data_dir: str, daily: int = 30, monthly: int = 12) -> DataFrame:
     """Which daily score snapshots to keep (daily and monthly retention)."""
-    history = snapshot_rows(read_table(spark, data_dir, "score_log"))
+    scores = read_table(spark, data_dir, "score_log")
+    history = scores.select(utc_date("processed_at").alias("snapshot_date"), "pn").distinct()
     return retention_plan(history, daily, monthly)
 
 
@@ -255,13 +258,14 @@ def write_score_history(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def write_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append one metrics row per stored run to the metrics table, partitioned by run date."""
+    """Keep one metrics row per stored run in the metrics table; runs already there are left as they are."""
     table = f"{_output(spark, 'run_metrics', output_dir)}/scoring_metrics"
     rows = run_metric_rows(read_table(spark, data_dir, "score_log"))
     from stockrank.sources.sinks import append_partitioned, read_back
 
     stored = rows.withColumn("run_date", utc_date("run_timestamp"))
-    append_partitioned(stored, table, ["run_date"])
+    known = read_back(spark, table, stored.schema).select("run_timestamp")
+    append_partitioned(stored.join(known, "run_timestamp", "left_anti").select(*stored.columns), table, ["run_date"])
     return read_back(spark, table, stored.schema).select(*rows.columns)
 
 

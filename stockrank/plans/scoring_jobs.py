@@ -27,7 +27,7 @@ from stockrank.operators.scoring import (
     add_base_and_boosted,
     base_score,
     collect_stats,
-    reuse,
+    written_once,
     boosted_score,
     engineer_features,
     normalized,
@@ -273,6 +273,16 @@ def compare_strategies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return score_sets(scaled, sets).select("pn", "set_name", "priority_score", "score_percentile")
 
 
+def strategy_score_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each part's score under the three preset strategies and their mean, best mean first."""
+    names = ("balanced", "demand_focused", "availability_focused")
+    scores = compare_strategies(spark, data_dir, as_of).where(F.col("set_name").isin(*names))
+    rounded = F.rint(F.col("priority_score") * 10) / 10
+    wide = scores.groupBy("pn").agg(*[F.max(F.when(F.col("set_name") == n, rounded)).alias(n) for n in names])
+    mean = (F.col(names[0]) + F.col(names[1]) + F.col(names[2])) / 3
+    return wide.withColumn("avg_score", mean).orderBy(F.col("avg_score").desc())
+
+
 def summarize_strategies(scores: DataFrame, score_col: str = "priority_score", set_col: str = "set_name") -> DataFrame:
     """Parts, mean, min, max and count above 80 per strategy."""
     return scores.groupBy(set_col).agg(
@@ -328,7 +338,7 @@ def score_in_chunks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, chu
 
 def fit_scoring_state(population: DataFrame, config: ScoringConfig = ScoringConfig()) -> tuple[DataFrame, DataFrame]:
     """Statistics of a full run: (robust stats per feature, boosted score range)."""
-    population = reuse(population)
+    population = written_once(population)
     feats, cols = prepare_features(population, config)
     stats = collect_stats(fit_robust_stats(feats, cols, approx_accuracy=config.approx_accuracy))
     scored = add_base_and_boosted(engineer_features(population, config, stats=stats), config)
@@ -356,7 +366,7 @@ def apply_saved_scaling(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     listings = read_table(spark, data_dir, "part_listings")
     demand = read_table(spark, data_dir, "part_demand")
     stats, ranges = fit_scoring_state(scoring_input(spark, data_dir, as_of))
-    changed = incremental_batch_from(listings, demand, as_of, limit=100000)
+    changed = incremental_batch_from(listings, demand, as_of, limit=None)
     return apply_scoring_state(changed, stats, ranges).select("pn", "base_score", "boosted_score", "priority_score")
 
 

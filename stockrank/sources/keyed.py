@@ -65,11 +65,14 @@ class KeyedTable:
     def current_version(self) -> int:
         return self._versions()[0]
 
-    def merged_batches(self) -> set[str]:
+    def is_merged(self, batch: str) -> bool:
         prog = self._progress()
-        if prog is None:
-            return set()
-        return {r["batch"] for r in prog.where(F.col("batch") != SNAPSHOT).select("batch").distinct().collect()}
+        return prog is not None and not prog.where(F.col("batch") == batch).isEmpty()
+
+    def newest_batch(self) -> str | None:
+        """The greatest name among the merged batches."""
+        prog = self._progress()
+        return None if prog is None else prog.where(F.col("batch") != SNAPSHOT).agg(F.max("batch")).first()[0]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return keep_best(rows.select(*self.keys, *self.columns), self.keys, self.order, self.columns)

@@ -42,17 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` reliably: a checkpoint, or a table in the shared folder.
+    """Write ``df`` once as a table in the shared folder and read it back.
 
-    Either way later stages read the same stored rows, also after executors
-    are lost.
+    Later stages read the same stored rows, also after executors are lost, and
+    nothing stays cached in the session.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = run_folder(spark, f"lineage/{name}")
+    path = run_folder(df.sparkSession, f"lineage/{name}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return read_back(df.sparkSession, path, df.schema)
 
 
 def run_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
@@ -115,12 +112,14 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
 
     Rows of a day are gathered into few write tasks (adaptive rebalancing
     splits a large day over several), then sorted, which lets Parquet
-    min/max statistics skip files for the common filters.
+    min/max statistics skip files for the common filters. Days that are written
+    again are replaced.
     """
     (
         _rebalanced(df, [partition_col])
         .sortWithinPartitions(partition_col, *cluster_cols)
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )

@@ -24,7 +24,7 @@ from stockrank.plans.extract import DEFAULT_AS_OF, current_demand, scoring_input
 from stockrank.plans.scoring_jobs import apply_scoring_state, fit_scoring_state
 from stockrank.sources.keyed import KeyedTable
 from stockrank.operators.scoring import collect_stats
-from stockrank.sources.sinks import read_back, run_folder, try_read_parquet
+from stockrank.sources.sinks import cut_lineage, read_back, run_folder, try_read_parquet
 from stockrank.sources.tables import (
     PART_LISTINGS_SCHEMA,
     is_directory,
@@ -39,29 +39,17 @@ STATS_SCHEMA = "feature string, q1 double, median double, q3 double, scale doubl
 RANGE_SCHEMA = "_score_min double, _score_max double"
 SCORED_OFFER_SCHEMA = "listing_id bigint, pn string, base_score double, boosted_score double, priority_score double, _batch bigint"
 
-# Offers arrive at most 12 days after their quote time; the watermark waits a
-# day longer before dropping deduplication state.
-OFFER_LATENESS = "13 days"
-
-
-def offer_event_time() -> Column:
-    """Event time of an offer: its quote time, or its arrival time when that is missing."""
-    return F.coalesce(F.col("timestamp"), F.col("ingested_at"))
+# Files per micro-batch: a backlog is worked off in few, large batches.
+FILES_PER_BATCH = 1000
 
 
 def unique_offers(stream: DataFrame) -> DataFrame:
-    """Drop re-delivered offers with bounded state.
+    """Drop re-delivered offers, however late a copy arrives.
 
-    Copies are identical, so they share the event time; deduplicating on
-    (listing_id, event time) under the lateness watermark lets the state of
-    an offer expire once no copy of it can still arrive.
+    The state holds every delivery id seen, so a long-running stream should use
+    the RocksDB state store, which keeps it on disk.
     """
-    return (
-        stream.withColumn("_event", offer_event_time())
-        .withWatermark("_event", OFFER_LATENESS)
-        .dropDuplicates(["listing_id", "_event"])
-        .drop("_event")
-    )
+    return stream.dropDuplicates(["listing_id"])
 
 
 def _folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -110,7 +98,7 @@ def upsert_batch(table: KeyedTable) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag in table.merged_batches():
+        if table.is_merged(tag):
             return
         table.merge(batch, [tag])
 
@@ -141,9 +129,7 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str |
         bad = [(p, why) for p, why in checked if why]
         good = [p for p, why in checked if not why]
         if bad:
-            spark.createDataFrame([(p, why, batch_id) for p, why in bad], "path string, reason string, batch bigint").write.mode(
-                "append"
-            ).parquet(rejected)
+            append_batch(rejected)(spark.createDataFrame(bad, "path string, reason string"), batch_id)
         if good:
             spark.read.schema(PART_LISTINGS_SCHEMA).parquet(*good).write.mode("overwrite").parquet(
                 f"{landing}/batch={batch_id}"
@@ -154,7 +140,7 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     landed = (
         spark.readStream.schema(PART_LISTINGS_SCHEMA)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", 64)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(landing)
     )
     unique = unique_offers(landed).select(*INGEST_COLUMNS)
@@ -187,12 +173,9 @@ def stream_latest_listing(spark: SparkSession, data_dir: str, output_dir: str |
     folder = _folder(spark, "stream_latest_listing", output_dir)
     order = [F.col("timestamp"), F.col("listing_id")]
     table = KeyedTable(spark, f"{folder}/current", ["pn"], order, CURRENT_OFFER_COLUMNS)
-    stream = stream_table(spark, data_dir, "part_listings", max_files_per_trigger=1).where(F.col("pn").isNotNull())
-    best = stream.groupBy("pn").agg(
-        F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in CURRENT_OFFER_COLUMNS[1:]])).alias("_b")
-    ).select("pn", *[F.col(f"_b.{c}").alias(c) for c in CURRENT_OFFER_COLUMNS[1:]])
-    drain(best, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    return current_rows(table, best).select(*CURRENT_OFFER_COLUMNS)
+    stream = stream_table(spark, data_dir, "part_listings", max_files_per_trigger=FILES_PER_BATCH).where(F.col("pn").isNotNull())
+    drain(stream.select(*CURRENT_OFFER_COLUMNS), upsert_batch(table), f"{folder}/_checkpoint")
+    return current_rows(table, stream).select(*CURRENT_OFFER_COLUMNS)
 
 
 def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -202,17 +185,16 @@ def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: st
         spark, f"{folder}/offer_counts", ["offer_date"], [F.col("offers"), F.col("in_stock_offers")], ["offer_date", "offers", "in_stock_offers"]
     )
     parts_table = KeyedTable(spark, f"{folder}/part_counts", ["offer_date"], [F.col("parts")], ["offer_date", "parts"])
-    src = stream_table(spark, data_dir, "part_listings", max_files_per_trigger=1).where(F.col("timestamp").isNotNull())
-    timed = src.withWatermark("timestamp", OFFER_LATENESS)
+    src = stream_table(spark, data_dir, "part_listings", max_files_per_trigger=FILES_PER_BATCH).where(F.col("timestamp").isNotNull())
     day = F.window("timestamp", "1 day")
     offers = (
-        timed.dropDuplicates(["listing_id", "timestamp"])
+        unique_offers(src)
         .groupBy(day.alias("w"))
         .agg(F.count(F.lit(1)).alias("offers"), F.count_if(F.col("inventory") > 0).alias("in_stock_offers"))
         .select(utc_date(F.col("w.start")).alias("offer_date"), "offers", "in_stock_offers")
     )
     parts = (
-        timed.where(F.col("pn").isNotNull())
+        src.where(F.col("pn").isNotNull())
         .withColumn("w", day)
         .dropDuplicates(["w", "pn"])
         .groupBy("w")
@@ -232,40 +214,28 @@ def stream_daily_offer_counts(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def stream_changed_parts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str | None = OFFER_LATENESS
-) -> DataFrame:
+def stream_changed_parts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per UTC day, the part numbers whose offers or demand changed that day.
 
-    Changes are grouped by one-day event-time windows. With ``lateness`` set,
-    each stream carries a watermark of that delay, so the state of a day is
-    dropped once no change for it can still arrive; ``None`` keeps all state.
+    The streams keep no state: each micro-batch is merged into a table keyed by
+    day, part and source of the change, so a change counts for its own day
+    however late it arrives.
     """
     folder = _folder(spark, "stream_changed_parts", output_dir)
-    table = KeyedTable(
-        spark,
-        f"{folder}/changes",
-        ["change_date", "pn"],
-        [F.col("from_listings"), F.col("from_demand")],
-        ["change_date", "pn", "from_listings", "from_demand"],
-    )
-    offers = stream_table(spark, data_dir, "part_listings", max_files_per_trigger=1).where(
-        F.col("pn").isNotNull() & F.col("timestamp").isNotNull()
-    ).select(F.col("timestamp").alias("event_time"), "pn", F.lit(True).alias("from_listings"), F.lit(False).alias("from_demand"))
-    demand = stream_table(spark, data_dir, "part_demand", max_files_per_trigger=1).where(
-        F.col("pn").isNotNull()
-    ).select(F.col("created_at").alias("event_time"), "pn", F.lit(False).alias("from_listings"), F.lit(True).alias("from_demand"))
-    if lateness:
-        offers = offers.withWatermark("event_time", lateness)
-        demand = demand.withWatermark("event_time", lateness)
-    changes = (
-        offers.unionByName(demand)
-        .groupBy(F.window("event_time", "1 day").alias("w"), "pn")
-        .agg(F.max("from_listings").alias("from_listings"), F.max("from_demand").alias("from_demand"))
-        .select(utc_date(F.col("w.start")).alias("change_date"), "pn", "from_listings", "from_demand")
+    keys = ["change_date", "pn", "source"]
+    table = KeyedTable(spark, f"{folder}/changes", keys, [F.col("changed")], [*keys, "changed"])
+
+    def changes(name: str, source: str, time: str) -> DataFrame:
+        rows = stream_table(spark, data_dir, name, max_files_per_trigger=FILES_PER_BATCH)
+        return rows.where(F.col("pn").isNotNull() & F.col(time).isNotNull()).select(
+            utc_date(time).alias("change_date"), "pn", F.lit(source).alias("source"), F.lit(True).alias("changed")
+        )
+
+    both = changes("part_listings", "listings", "timestamp").unionByName(changes("part_demand", "demand", "created_at"))
+    drain(both, upsert_batch(table), f"{folder}/_checkpoint")
+    return current_rows(table, both).groupBy("change_date", "pn").agg(
+        *[F.max(F.col("source") == s).alias(f"from_{s}") for s in ("listings", "demand")]
     )
-    drain(changes, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    return current_rows(table, changes).select("change_date", "pn", "from_listings", "from_demand")
 
 
 DEMAND_COLUMNS = ["pn", "demand_all_time", "demand_totals", "created_at"]
@@ -276,12 +246,9 @@ def stream_demand_versions(spark: SparkSession, data_dir: str, output_dir: str |
     folder = _folder(spark, "stream_demand_versions", output_dir)
     order = [F.col("created_at"), F.col("demand_all_time"), F.col("demand_totals")]
     table = KeyedTable(spark, f"{folder}/current", ["pn"], order, DEMAND_COLUMNS)
-    stream = stream_table(spark, data_dir, "part_demand", max_files_per_trigger=1).where(F.col("pn").isNotNull())
-    best = stream.groupBy("pn").agg(
-        F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in DEMAND_COLUMNS[1:]])).alias("_b")
-    ).select("pn", *[F.col(f"_b.{c}").alias(c) for c in DEMAND_COLUMNS[1:]])
-    drain(best, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    return current_rows(table, best).select(*DEMAND_COLUMNS)
+    stream = stream_table(spark, data_dir, "part_demand", max_files_per_trigger=FILES_PER_BATCH).where(F.col("pn").isNotNull())
+    drain(stream.select(*DEMAND_COLUMNS), upsert_batch(table), f"{folder}/_checkpoint")
+    return current_rows(table, stream).select(*DEMAND_COLUMNS)
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -292,7 +259,7 @@ def stream_daily_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = _folder(spark, "stream_daily_report", output_dir)
     table = KeyedTable(spark, f"{folder}/daily", ["score_date"], [F.col("_rows")], ["score_date", "_rows", "_state"])
-    scores = stream_table(spark, data_dir, "score_log", max_files_per_trigger=1)
+    scores = stream_table(spark, data_dir, "score_log", max_files_per_trigger=FILES_PER_BATCH)
     # Per-day state: exact counts and moments in the state store; the row
     # count orders versions, since a day's count only grows.
     daily = scores.groupBy(utc_date("processed_at").alias("score_date")).agg(
@@ -352,7 +319,7 @@ def stream_score_apply(
         ranges.write.mode("overwrite").parquet(range_path)
     stats_df = collect_stats(read_back(spark, stats_path, STATS_SCHEMA))
     range_df = collect_stats(read_back(spark, range_path, RANGE_SCHEMA))
-    demand = current_demand(read_table(spark, data_dir, "part_demand"))
+    demand = cut_lineage(current_demand(read_table(spark, data_dir, "part_demand")), "current_demand")
     write = append_batch(out_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -371,7 +338,7 @@ def stream_score_apply(
         write(scored.select("listing_id", "pn", "base_score", "boosted_score", "priority_score"), batch_id)
 
     stream = (
-        stream_table(spark, data_dir, "part_listings", max_files_per_trigger=1)
+        stream_table(spark, data_dir, "part_listings", max_files_per_trigger=FILES_PER_BATCH)
         .where(F.col("pn").isNotNull() & (F.col("pn") != "") & (F.col("inventory") >= 0))
     )
     stream = unique_offers(stream)

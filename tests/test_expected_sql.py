@@ -1,7 +1,7 @@
 """Every job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 import pytest
 
-from stockrank.plans import extract, jobs, quality, reports, scoring_jobs
+from stockrank.plans import extract, jobs, market, quality, reports, scoring_jobs
 from stockrank.plans.oracles import ORACLE_SQL
 from stockrank.streaming import streams
 
@@ -56,6 +56,10 @@ JOBS = {
     "stream_changed_parts": streams.stream_changed_parts,
     "stream_daily_report": streams.stream_daily_report,
     "score_drift": reports.score_drift,
+    "supplier_authorization_mix": market.supplier_authorization_mix,
+    "unmatched_demand_recovery": market.unmatched_demand_recovery,
+    "strategy_score_table": scoring_jobs.strategy_score_table,
+    "feed_current_offers": market.feed_current_offers,
 }
 
 

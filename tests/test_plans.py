@@ -43,6 +43,6 @@ def test_percentile_window_runs_over_score_counts_only(spark, sf001):
     assert "HashAggregate" in plan
 
 
-def test_latest_scores_is_one_scan_with_a_subquery(spark, sf001):
+def test_latest_scores_reads_only_the_last_day(spark, sf001):
     plan = _plan(reports.latest_scores(spark, sf001))
-    assert "Subquery" in plan
+    assert "GreaterThanOrEqual(processed_at" in plan

@@ -81,14 +81,18 @@ def test_sample_methods(spark, sf001):
 
 
 def test_approx_robust_stats_within_rank_error(spark, sf001):
-    exact = {r["feature"]: r for r in scoring_jobs.robust_stats(spark, sf001).collect()}
-    approx = {r["feature"]: r for r in scoring_jobs.approx_robust_stats(spark, sf001).collect()}
-    assert set(exact) == set(approx)
-    for f, r in exact.items():
-        assert approx[f]["rows"] == r["rows"]
-        for q in ("q1", "median", "q3"):
-            # At this size the sketch is exact up to the order statistic chosen.
-            assert approx[f][q] == pytest.approx(r[q], rel=0.05, abs=0.5)
+    from stockrank.config import ScoringConfig
+    from stockrank.operators.scoring import prepare_features
+
+    feats, _ = prepare_features(extract.scoring_input(spark, sf001), ScoringConfig())
+    values = feats.toPandas()
+    for r in scoring_jobs.approx_robust_stats(spark, sf001).collect():
+        x = values[r["feature"]].fillna(0).astype(float)
+        assert r["rows"] == len(x)
+        for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            # The ranks that the value covers lie within 0.1 % of the rows, or one row, of the quartile's.
+            slack = max(0.001 * len(x), 1)
+            assert (x < r[name]).sum() - slack <= q * len(x) <= (x <= r[name]).sum() + slack
 
 
 def test_quality_report_counts(spark, sf001):

@@ -68,7 +68,8 @@ def test_gated_write(spark, sf0001, out_dir):
     blocked = jobs.gated_score_write(spark, sf0001, min_quality=101, output_dir=f"{out_dir}-blocked")
     assert blocked.count() == 0
     assert not os.path.exists(f"{out_dir}-blocked/part_scores")
-    assert spark.read.parquet(f"{out_dir}-blocked/data_quality_reports").count() == 1
+    why = spark.read.parquet(f"{out_dir}-blocked/data_quality_reports").collect()
+    assert len(why) == 1 and not why[0]["scores_written"] and "below 101" in why[0]["reason"]
 
 
 def test_append_with_backup_keeps_rows_and_accepts_columns(spark, out_dir):
@@ -163,7 +164,10 @@ def test_history_metrics_and_report_writers(spark, sf0001, out_dir):
 
     q = quality.write_quality_report(spark, sf0001, batch_id="b", output_dir=out_dir)
     q2 = quality.write_quality_report(spark, sf0001, batch_id="b", output_dir=out_dir)
-    assert q.count() == 1 and q2.count() == 2
+    assert q.count() == q2.count() == 1 and q.first()["report_id"] != q2.first()["report_id"]
+    assert spark.read.parquet(f"{out_dir}/data_quality_reports").count() == 2
+    again = reports.write_run_metrics(spark, sf0001, output_dir=out_dir)
+    assert again.count() == m.count()
 
 
 def test_daily_run_stops_on_critical_issue(spark, sf0001, out_dir):
