@@ -129,10 +129,14 @@ def learn(docs: DataFrame, rows_per_language: int = 1500, l1: float = 1e-4, l2:
 
     rate = F.element_at(F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, rows_per_language / n)]), F.col("lang"))
     drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20) < rate)
-    drawn = drawn.mapInArrow(features, "lang string, at array<int>, share array<float>").toPandas()
+    drawn = drawn.mapInArrow(features, "lang string, at array<int>, share array<float>").toArrow()
     languages = sorted(counts)
-    labels = drawn.lang.map({name: i for i, name in enumerate(languages)}).to_numpy(int)
-    rows = [(np.append(at, BUCKETS), np.append(np.asarray(share) * SCALE, 1.0) * idf[np.append(at, BUCKETS)]) for at, share in zip(drawn["at"], drawn.share, strict=True)]
+    labels = np.array([languages.index(name) for name in drawn["lang"].to_pylist()], int)
+    rows = []
+    for at, share in zip(drawn["at"], drawn["share"], strict=True):
+        at = np.append(at.values.to_numpy(), np.int32(BUCKETS))
+        rows.append((at, (np.append(share.values.to_numpy() * SCALE, 1.0) * idf[at]).astype(np.float32)))
+    del drawn
     aside = np.arange(len(rows)) % 5 == 4
     w = fit_ftrl([r for r, a in zip(rows, aside, strict=True) if not a], labels[~aside], len(languages), l1, l2)
     logits = np.array([x @ w[at] for (at, x), a in zip(rows, aside, strict=True) if a])
