@@ -1,9 +1,10 @@
 """Mixing sources to target weights by systematic sampling."""
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrank.llm.storage import rank_within, spread, stored
@@ -38,7 +39,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return order.select("source", "source_size", F.least(limit, F.col("weight") * level).alias("target"))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, offset: float = 0.37) -> DataFrame:
+def copies(offset: Column) -> Column:
+    """How many whole numbers the document's part of its source's summed expectations crosses."""
+    return F.floor((F.col("_rank") + 1) * F.col("_rate") + offset) - F.floor(F.col("_rank") * F.col("_rate") + offset)
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, draws: int = 32, seed: int = 0) -> DataFrame:
     """How often each document enters a mix with the given source weights.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words; null counts as 0).
@@ -47,19 +53,30 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0
 
     Every document of a source is expected ``target / source_size`` times. The
     expectations are summed over the source's documents from the shortest to
-    the longest, starting at ``offset``, and a document is taken once for each
-    whole number its part of the sum crosses. With neighbours of like size
-    the words taken stay within about one document of the target. Sources
-    without words take nothing. Equal input gives an equal mix.
+    the longest, starting at a random offset, and a document is taken once for
+    each whole number its part of the sum crosses. With neighbours of like size
+    the words taken stay within about one document of the target. That is much
+    in a source of few documents, so each source gets the one of ``draws``
+    offsets that brings it closest. Sources without words take nothing. Equal
+    input gives an equal mix.
     """
     docs = docs.drop("source_size", "target", "copies").withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
     placed = stored(spread(docs, "source", "size", "doc_id"), "mix-order")
     sizes = stored(placed.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
-    targets = source_targets(sizes, weights, most).withColumnRenamed("source", "_source")
-    ranked = rank_within(placed, "_rank", ["source"]).join(targets, F.col("source").eqNullSafe(F.col("_source")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    crossed = F.floor((F.col("_rank") + 1) * rate + offset) - F.floor(F.col("_rank") * rate + offset)
-    return ranked.withColumn("copies", crossed).drop("_rank", "_source", "_place")
+    targets = stored(source_targets(sizes, weights, most).withColumnRenamed("source", "_source").withColumn("_rate", rate), "source-targets")
+    same = F.col("source").eqNullSafe(F.col("_source"))
+
+    drawn = random.Random(seed)
+    tried = [
+        F.struct(F.abs(F.sum(copies(F.lit(o)) * F.col("size")) - F.first("target")).alias("off"), F.lit(o).alias("offset"))
+        for o in (drawn.random() for _ in range(draws))
+    ]
+    ranked = rank_within(placed.select("source", "size", "_place"), "_rank", ["source"]).join(targets, same)
+    offsets = ranked.groupBy(F.col("source").alias("_of")).agg(F.array_min(F.array(*tried))["offset"].alias("_offset"))
+    targets = stored(targets.join(offsets, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of"), "source-offsets")
+    mixed = rank_within(placed, "_rank", ["source"]).join(targets, same).withColumn("copies", copies(F.col("_offset")))
+    return mixed.drop("_rank", "_rate", "_offset", "_source", "_place")
 
 
 def word_count(text: str = "text"):

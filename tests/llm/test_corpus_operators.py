@@ -96,6 +96,11 @@ def test_mix_reaches_targets(spark, docs):
     by = found.assign(taken=found.copies * found["size"]).groupby("source", dropna=False).agg(t=("taken", "sum"), want=("target", "first"), have=("source_size", "first"))
     assert (abs(by.t - by.want) <= 50).all() and by.want.sum() == pytest.approx(found["size"].sum())
     assert (by.want <= 3 * by.have + 1e-6).all()
+    # Few documents of very different sizes.
+    rows = [(i, "ab"[i % 2], 10 + i**3 % 3001) for i in range(120)]
+    few = mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
+    by = few.assign(taken=few.copies * few["size"]).groupby("source").agg(t=("taken", "sum"), want=("target", "first"))
+    assert (abs(by.t / by.want - 1) < 0.01).all()
     again = mixed_documents(docs)
     assert again.columns == docs.columns and sorted(again.collect(), key=str) == sorted(mixed_documents(docs).collect(), key=str)
     assert mixed_documents(docs.limit(0)).isEmpty()
