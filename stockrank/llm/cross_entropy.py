@@ -48,43 +48,46 @@ def losses(counts: np.ndarray, weight: float = 2.0) -> np.ndarray:
     return -np.log(p)
 
 
-def loss_difference(docs: DataFrame, is_target: str = "is_target") -> DataFrame:
-    """How much likelier each text is under a model of the target documents than of all.
-
-    ``docs`` has ``doc_id``, ``text`` and the boolean column ``is_target``
-    (null counts as false). Two models with one vocabulary count runs of four
-    symbols, one in the target documents, one in all. Returns ``doc_id``,
-    ``n_symbols``, ``target_loss`` and ``background_loss`` (means per symbol)
-    and ``score``, the first minus the second: the lower, the closer to the
-    target. Null and empty texts have no symbols and null losses. Without
-    target documents the target model knows nothing and all its losses are
-    equal. The counts have at most ``GRAMS`` entries, however large the corpus.
-    """
+def gram_counts(docs: DataFrame) -> np.ndarray:
+    """How often each gram occurs in the whole ``text`` of all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, GRAMS), np.int64)
+        seen = np.zeros(GRAMS, np.int64)
         for batch in batches:
-            for text, target in zip(*batch.columns, strict=True):
+            for text in batch.column(0):
                 for code in grams(text.as_py()):
-                    n = np.bincount(code) if len(code) > GRAMS // 8 else None
-                    for kind in (0, 1) if target.as_py() else (0,):
-                        if n is None:
-                            np.add.at(seen[kind], code, 1)
-                        else:
-                            seen[kind, : len(n)] += n
-        at = np.flatnonzero(seen[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(seen[0, at]), pa.array(seen[1, at])], ["gram", "n", "n_target"])
-
-    counts = (
-        docs.select("text", F.coalesce(is_target, F.lit(False)))
-        .mapInArrow(count, "gram long, n long, n_target long")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-        .toPandas()
-    )
-    tables = np.zeros((2, GRAMS), np.int64)
-    tables[:, counts.gram] = counts.n_target, counts.n
-    shared = docs.sparkSession.sparkContext.broadcast(np.stack([losses(t) for t in tables], 1).astype(np.float32))
+                    if len(code) > GRAMS // 8:
+                        seen += np.bincount(code, minlength=GRAMS)
+                    else:
+                        np.add.at(seen, code, 1)
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(seen[at])], ["gram", "n"])
+
+    found = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(GRAMS, np.int64)
+    counts[found.gram] = found.n
+    return counts
+
+
+def loss_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """How much likelier each text is under a model of the target documents than of all.
+
+    ``docs`` has ``doc_id`` and ``text``; ``targets`` has the ``doc_id`` of each
+    target document, repeats and unknown ids allowed. Two models with one
+    vocabulary count runs of four symbols, one in the target documents, one in
+    all. Returns ``doc_id``, ``n_symbols``, ``target_loss`` and
+    ``background_loss`` (means per symbol) and ``score``, the first minus the
+    second: the lower, the closer to the target. Null and empty texts have no
+    symbols and null losses. Without target documents the target model knows
+    nothing and all its losses are equal. The counts have at most ``GRAMS``
+    entries, however large the corpus.
+
+    Texts are shuffled once, to find those of the targets. Their ids may grow
+    with the corpus, so they are never broadcast.
+    """
+    chosen = docs.select("doc_id", "text").join(targets.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    tables = [losses(gram_counts(rows)) for rows in (chosen, docs)]
+    shared = docs.sparkSession.sparkContext.broadcast(np.stack(tables, 1).astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

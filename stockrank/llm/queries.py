@@ -72,8 +72,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_loss_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how close it is to the documents labelled as good."""
-    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    return loss_difference(table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left"))
+    good = table(spark, data_dir, "labels").where("quality = 1")
+    return loss_difference(table(spark, data_dir, "documents"), good)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

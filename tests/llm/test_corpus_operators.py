@@ -6,7 +6,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stockrank.llm.components import components
 from stockrank.llm.cross_entropy import GRAMS, loss_difference, losses
@@ -150,9 +149,9 @@ def test_languages_are_told_apart(spark, docs):
 def test_losses_are_those_of_probabilities(spark, docs):
     p = np.exp(-losses(np.random.default_rng(0).integers(0, 3, GRAMS)))
     assert np.allclose(p.reshape(-1, 32).sum(1), 1)
-    found = {r.doc_id: r for r in loss_difference(docs.withColumn("is_target", F.col("doc_id") == 12)).collect()}
+    found = {r.doc_id: r for r in loss_difference(docs, docs.where("doc_id = 12")).collect()}
     assert found[12].score < 0 < found[9].score and found[4].score is None and found[5].n_symbols == 0
-    assert loss_difference(docs.limit(0).withColumn("is_target", F.lit(True))).isEmpty()
+    assert loss_difference(docs.limit(0), docs).isEmpty()
 
 
 def test_vector_links_equal_brute_force(spark):
