@@ -43,7 +43,11 @@ def word_hashes(text: str | None, inside: np.ndarray) -> np.ndarray:
     raw = LOWER[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
     word = inside[raw]
     edges = np.flatnonzero(np.diff(word, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
+    return span_hashes(raw, edges[::2], edges[1::2])
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each span; spans ascend and do not overlap."""
     out, first = np.empty(len(starts), np.uint64), 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + SLICE, "right")))

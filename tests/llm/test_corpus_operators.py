@@ -3,12 +3,14 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from stockrank.llm import cross_entropy
 from stockrank.llm.components import components
-from stockrank.llm.cross_entropy import GRAMS, loss_difference, losses
+from stockrank.llm.cross_entropy import loss_difference
 from stockrank.llm.decontamination import contamination, drop_contaminated
 from stockrank.llm.embedding_dedup import near_vectors
 from stockrank.llm.html_text import extract_text, main_text
@@ -146,12 +148,38 @@ def test_languages_are_told_apart(spark, docs):
     assert {r.lang_pred for r in identify(docs, None).collect()} == {"und"}
 
 
-def test_losses_are_those_of_probabilities(spark, docs):
-    p = np.exp(-losses(np.random.default_rng(0).integers(0, 3, GRAMS)))
-    assert np.allclose(p.reshape(-1, 32).sum(1), 1)
+def test_losses_equal_brute_force(spark, docs, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "CHUNK", 50000)
+    assert [len(cross_entropy.words(t)) for t in ("Ab, cd!! é1", "中文字。ab", "ไทย x", "한국 말", " \n", "a😀b")] == [5, 5, 4, 2, 0, 3]
+    found = {r.doc_id: r for r in loss_difference(docs, docs.where("doc_id in (1, 7, 12)")).collect()}
+    texts = {r.doc_id: [*re.findall(r"[a-z0-9]+|[^a-z0-9\s]+", (r.text or "").lower()), "\n"] for r in docs.collect()}
+    everything = sum(map(len, texts.values()))
+    for i, own in texts.items():
+        means = []
+        for others in ({1, 7, 12} - {i}, texts.keys() - {i}):
+            words, pairs = Counter(), Counter()
+            for k in others:
+                words.update(texts[k])
+                pairs.update(zip(["\n", *texts[k]], texts[k]))
+            p = lambda w: (words[w] / words.total() + 1 / everything) / 2
+            q = lambda v, w: (pairs[v, w] / words[v] + p(w)) / 2 if words[v] else p(w)
+            means.append(-sum(np.log(q(v, w)) for v, w in zip(["\n", *own], own[:-1])) / max(1, len(own) - 1))
+        got = found[i]
+        assert got.n_symbols == len(own) - 1
+        assert (got.target_loss, got.background_loss) == (pytest.approx(means[0]), pytest.approx(means[1])) if len(own) > 1 else got.score is None
+
+
+def test_losses_tell_a_target(spark, docs):
     found = {r.doc_id: r for r in loss_difference(docs, docs.where("doc_id = 12")).collect()}
     assert found[12].score < 0 < found[9].score and found[4].score is None and found[5].n_symbols == 0
     assert loss_difference(docs.limit(0), docs).isEmpty()
+    # The same letters and letter runs everywhere: only the order of words, or of Chinese characters, differs.
+    sets = [("ba ko mi ru", "ko ba ru mi"), ("山水火木", "水山木火")]
+    for a, b in sets:
+        rows = [(i, (a if i % 2 else b) * 3) for i in range(20)]
+        mixed = spark.createDataFrame(rows, "doc_id long, text string")
+        score = {r.doc_id: r.score for r in loss_difference(mixed, mixed.where("doc_id % 2 = 1 and doc_id < 10")).collect()}
+        assert max(score[i] for i in range(11, 20, 2)) < min(score[i] for i in range(10, 20, 2))
 
 
 def test_vector_links_equal_brute_force(spark):
