@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrank.llm.hashing import ALPHANUMERIC, sequence_hashes, word_hashes
-from stockrank.llm.storage import stored
+from stockrank.llm.storage import numbered, stored
 
 GRAM_WORDS = 5
 FILTER_BITS = 1 << 23
@@ -113,10 +113,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -
         known[row.cell] = np.uint64(row.bits & (2**64 - 1))
     shared = spark.sparkContext.broadcast(known)
 
-    numbered = docs.select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id())
+    with_row = docs.select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id())
     schema = f"_row struct<_row: long, doc_id: {docs.schema['doc_id'].dataType.simpleString()}>" + FOUND.removeprefix("_row long")
     found = stored(
-        numbered.select(F.struct("_row", "doc_id").alias("_row"), "text")
+        with_row.select(F.struct("_row", "doc_id").alias("_row"), "text")
         .mapInArrow(lambda b: _find(b, span_words, short, shared.value), schema)
         .select("_row.*", "n_words", "start", "length", "mark", "whole"),
         "document-windows",
@@ -151,7 +151,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -> DataFrame:
     """``docs`` without the documents that share a passage with a benchmark item.
 
-    Rows that share a ``doc_id`` go together. All columns are kept.
+    Each row is judged by its own text, also where ids are null or repeated.
+    All columns are kept.
     """
-    bad = contamination(docs, benchmark, span_words).where("n_hit > 0").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(F.col("_bad")), "left_anti")
+    rows = numbered(docs)
+    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, span_words)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockrank.llm.components import components, local_roots
 from stockrank.llm.hashing import NOT_SPACE, sequence_hashes, word_hashes
-from stockrank.llm.storage import stored
+from stockrank.llm.storage import numbered, stored
 
 SHINGLE_WORDS = 5
 #: At a similarity of 0.85, 32 orders with a common prefix of 7 values miss one pair in 200,000.
@@ -158,6 +158,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept."""
-    gone = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with one row of each group of near-duplicates, all columns kept.
+
+    Rows are grouped by their texts alone, also where ids are null or repeated.
+    Of each group the row with the smallest ``doc_id`` stays.
+    """
+    rows = numbered(docs)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent)
+    found = stored(found.select(F.col("doc_id").alias("_row"), "component_id", "kept"), "row-groups")
+    several = found.where("not kept").select("component_id").distinct()
+    members = found.join(several, "component_id", "left_semi").join(rows.select("_row", "doc_id"), "_row")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(rank)["_row"].alias("_row"))
+    gone = found.join(several, "component_id", "left_semi").select("_row").join(first, "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)

@@ -23,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return read_back(df.sparkSession, path, df.schema)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored, with a number of its own for each row in ``_row``."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def spread(df: DataFrame, *order: str) -> DataFrame:
     """Rows in ascending order of ``order`` over all partitions, with their place.
 

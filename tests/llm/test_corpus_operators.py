@@ -90,6 +90,17 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    clean, near = text(21, 60), text(22, 60)
+    rows = [(None, text(20, 60)), (None, clean), (None, near), (5, text(20, 60)), (5, text(23, 60)), (4, near), (6, clean), (6, clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, text(20, 30))], "item_id long, text string")
+    found = sorted(map(tuple, drop_contaminated(docs, items).collect()), key=str)
+    assert found == sorted((r for r in rows if r[1] != text(20, 60)), key=str)
+    found = sorted(map(tuple, drop_near_duplicates(docs).collect()))
+    assert found == sorted([(4, near), (5, text(20, 60)), (5, text(23, 60)), (6, clean)])
+
+
 def test_mix_reaches_targets(spark, docs):
     rows = [(i, "abc"[i % 3] if i % 7 else None, i % 50) for i in range(2000)]
     found = mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
