@@ -3,6 +3,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,16 +15,15 @@ BREAKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|title|svg|iframe|object|button|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
-    re.S | re.I,
-)
+RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
+#: Elements whose content is not text of the page.
+UNSEEN = {"noscript", "template", "title", "svg", "iframe", "object", "button", "select", "textarea"}
 TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>")
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 #: Elements, and words in class, id or role, that mark what is not part of an article.
-SIDE_ELEMENTS = {"nav", "header", "footer", "aside", "form", "dialog"}
+SIDE_ELEMENTS = {"nav", "header", "footer", "aside", "dialog"}
 SIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice "
@@ -32,92 +33,161 @@ SIDE_WORDS = set(
 LABELLED = {"article", "details", "div", "dl", "fieldset", "figure", "li", "ol", "p", "section", "span", "table", "td", "ul"}
 WIDTH = 3
 SURGE = 80
+#: Marked text counts as the page's own if it is so many times as long as all unmarked text.
+MOST = 4
+
+
+class Line(NamedTuple):
+    """Text of a block, the length of its text outside links, its outermost article (0: none) and innermost marked part."""
 
+    text: str
+    solid: int
+    article: int
+    part: int
 
-def _aside(name: str, attributes: str) -> bool:
-    if name in SIDE_ELEMENTS:
+
+def _marked(name: str, attributes: str) -> bool:
+    if name == "form":
         return True
     if not attributes or name not in LABELLED:
         return False
     words = {w for m in LABEL.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-    return bool(words & SIDE_WORDS) or bool(HIDDEN.search(attributes))
-
-
-def _lines(page: str) -> list[tuple[str, int, int]]:
-    """Text of each block with the length of its text outside links, and the number of the article around it (0: none)."""
-    page = UNSEEN.sub(" ", page)
-    lines, text, solid = [], [], 0
-    inside, articles, links = [], 0, 0
-    skip, depth, at = "", 0, 0
+    return bool(words & SIDE_WORDS)
+
+
+def _unseen(tags: list[re.Match[str]]) -> dict[int, int]:
+    """For each tag that opens an unseen element, the tag that closes it. Elements that are never closed are left out."""
+    ends, opened = {}, {name: [] for name in UNSEEN}
+    for i, tag in enumerate(tags):
+        if (name := tag[2].lower()) in UNSEEN:
+            if not tag[1]:
+                if not tag[3].endswith("/"):
+                    opened[name].append(i)
+            elif opened[name]:
+                ends[opened[name].pop()] = i
+    return ends
+
+
+def _lines(page: str) -> tuple[list[Line], list[int], dict[int, int]]:
+    """All lines outside side elements; for each marked part the one around it; for each article the part around it."""
+    page = RAW.sub(" ", page)
+    tags = list(TAG.finditer(page))
+    ends = _unseen(tags)
+    lines: list[Line] = []
+    text, solid, links, at, until = [], 0, 0, 0, -1
+    # Open elements with the article, marked part and side element (0 or 1) that held before them.
+    inside: list[tuple[str, int, int, int]] = []
+    opened: Counter[str] = Counter()
+    article = part = side = 0
+    around, homes = [0], {}
 
     def end_line() -> None:
         nonlocal text, solid
-        if line := " ".join(html.unescape("".join(text)).split()):
-            lines.append((line, solid, inside[-1] if inside else 0))
+        if not side and (line := " ".join(html.unescape("".join(text)).split())):
+            lines.append(Line(line, solid, article, part))
         text, solid = [], 0
 
-    for tag in [*TAG.finditer(page), None]:
-        piece = page[at : tag.start() if tag else len(page)]
-        if not skip and piece:
+    def close(name: str) -> None:
+        nonlocal article, part, side
+        while opened[name]:
+            last, *before = inside.pop()
+            opened[last] -= 1
+            if before != [article, part, side]:
+                end_line()
+                article, part, side = before
+            if last == name:
+                break
+
+    for i, tag in enumerate([*tags, None]):
+        if i > until:
+            piece = page[at : tag.start() if tag else len(page)]
             text.append(piece)
             solid += 0 if links else len(piece.strip())
         if tag is None:
             break
         at = tag.end()
+        if i <= until:
+            continue
         closing, name, attributes = tag[1] == "/", tag[2].lower(), tag[3]
-        if skip:
-            if name == skip:
-                depth += -1 if closing else 1
-            if depth == 0 or skip in ("p", "li") and name in BREAKS and name != "li":
-                skip = ""
-            elif skip in ("nav", "header") and name in ("article", "main") and not closing:
-                skip = ""  # it was never closed
-            if skip or closing:
-                continue
+        if i in ends:
+            until = ends[i]
+            continue
         if name in BREAKS:
             end_line()
             links = 0
+            if not closing and inside and inside[-1][0] == "p":
+                close("p")
+            if not closing and name == "li" and inside and inside[-1][0] == "li":
+                close("li")
         elif name == "br":
             text.append(" ")
         elif name == "a":
             links = 0 if closing else 1
         if closing:
-            if name in ("article", "main") and inside:
-                inside.pop()
-        elif not attributes.endswith("/") and _aside(name, attributes):
-            end_line()
-            skip, depth = name, 1
-        elif name in ("article", "main"):
-            articles += 1
-            inside.append(articles)
+            close(name)
+        elif (name in BREAKS or name == "span") and name != "hr" and not attributes.endswith("/"):
+            if name in ("article", "main"):
+                while opened["nav"] or opened["header"]:  # they were never closed
+                    close("nav" if opened["nav"] else "header")
+            inside.append((name, article, part, side))
+            opened[name] += 1
+            if name in SIDE_ELEMENTS or name in LABELLED and HIDDEN.search(attributes):
+                end_line()
+                side = 1
+            elif not side and _marked(name, attributes):
+                end_line()
+                around.append(part)
+                part = len(around) - 1
+            elif not article and not side and name in ("article", "main"):
+                article = len(homes) + 1
+                homes[article] = part
     end_line()
-    return lines
+    return lines, around, homes
+
+
+def _own(lines: list[Line], around: list[int], homes: dict[int, int]) -> list[Line]:
+    """Lines outside marked parts, and those of a marked part that holds the page's article or nearly all its text."""
+    sizes: Counter[int] = Counter()
+    articles: Counter[int] = Counter()
+    for line in lines:
+        sizes[line.part] += line.solid
+        if line.article and homes[line.article] == line.part:
+            articles[line.part] += line.solid
+    kept = {0}
+    for part, size in sizes.most_common():
+        if part and (size > MOST * sizes[0] or articles[part] > sizes[0] and not articles[0]):
+            while part:
+                kept.add(part)
+                part = around[part]
+            break
+    return [line for line in lines if line.part in kept]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks separated by empty lines.
 
-    Markup, scripts and parts marked as menus, notices, forms, comments and
-    the like are taken out. Of the lines that remain, the lengths of text
-    outside links are summed over windows of ``WIDTH`` lines. The main text
-    begins where the sums surge and ends where they dive; among several such
-    stretches the one with most text counts. Where it lies in an article
-    element, all of that element's lines belong to it, also short ones.
+    Markup, scripts, menus, headers and footers are taken out, and so are parts
+    marked as notices, forms, comments and the like, unless such a part holds
+    the page's article. Of the lines that remain, the lengths of text outside
+    links are summed over windows of ``WIDTH`` lines. The main text begins where
+    the sums first surge and ends where they last dive, with all short and
+    linked blocks between. Where most of it lies in article or main elements,
+    all lines of these belong to it, and nothing outside them.
     """
-    lines = _lines(page or "")
+    lines = _own(*_lines(page or ""))
     if not lines:
         return ""
-    length = np.array([n for _, n, _ in lines], float)
+    length = np.array([line.solid for line in lines], float)
     sums = np.convolve(length, np.ones(WIDTH), "same") if len(lines) >= WIDTH else np.full(len(lines), length.sum())
-    dense = np.concatenate([[False], sums >= min(SURGE, sums.max() / 4), [False]])
-    edges = np.flatnonzero(dense[1:] != dense[:-1])
-    first, last = max(zip(edges[::2], edges[1::2], strict=True), key=lambda r: length[r[0] : r[1]].sum())
-    sizes: dict[int, float] = {}
-    for _, n, article in lines[first:last]:
-        sizes[article] = sizes.get(article, 0) + n
-    article = max(sizes, key=sizes.get)
-    chosen = [text for text, _, a in lines if a == article] if article else [text for text, n, _ in lines[first:last] if n]
-    return "\n\n".join(chosen)
+    dense = np.flatnonzero((sums >= min(SURGE, sums.max() / 4)) & (length > 0))
+    if not len(dense):
+        return ""
+    article = np.array([line.article for line in lines])
+    if 2 * length[dense][article[dense] > 0].sum() >= length[dense].sum():
+        at = np.flatnonzero(article)
+    else:
+        at = np.arange(dense[0], dense[-1] + 1)
+    return "\n\n".join(lines[i].text for i in at)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

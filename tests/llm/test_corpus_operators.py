@@ -219,6 +219,15 @@ def test_main_text(spark):
     assert [(r.page_id, r.text) for r in got.orderBy("page_id").collect()] == [(1, ""), (2, "a < b")]
 
 
+def test_main_text_is_whole():
+    long, more = text(31, 60), text(32, 60)
+    short = "<ul><li>ba</li><li><a href='/'>ko</a></li><li>mi</li><li>ru</li><li>se</li></ul>"
+    whole = "\n\n".join([long, "ba", "ko", "mi", "ru", "se", more])
+    assert main_text(f"<body><div><p>{long}</p>{short}<p>{more}</p></div><ul><li><a href='/'>next</a></li></ul>") == whole
+    assert main_text(f"<main><h1>Title</h1><article><p>{long}</p></article><p>End</p></main>") == f"Title\n\n{long}\n\nEnd"
+    assert main_text(f"<article><p>{long}</p></article><article><p>{more}</p></article>") == f"{long}\n\n{more}"
+
+
 def test_url_rules(spark):
     urls = {
         "https://A.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"), "http://x.net/": ("x.net", "/", "net/", "block"),
