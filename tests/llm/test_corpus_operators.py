@@ -228,6 +228,15 @@ def test_main_text_is_whole():
     assert main_text(f"<article><p>{long}</p></article><article><p>{more}</p></article>") == f"{long}\n\n{more}"
 
 
+def test_layout_labels_keep_the_article():
+    long, side = text(33, 80), text(34, 30)
+    for label in ("content has-sidebar", "no-comments", "with-sidebar"):
+        for inner in (f"<p>{long}</p>", f"<article><p>{long}</p></article>"):
+            page = f"<body><div class='{label}'>{inner}<div class='sidebar'><p>{side}</p></div></div><footer>imprint</footer>"
+            assert main_text(page) == long
+    assert main_text(f"<form id='page'><p>{long}</p></form>") == long
+
+
 def test_url_rules(spark):
     urls = {
         "https://A.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"), "http://x.net/": ("x.net", "/", "net/", "block"),
