@@ -237,6 +237,15 @@ def test_layout_labels_keep_the_article():
     assert main_text(f"<form id='page'><p>{long}</p></form>") == long
 
 
+def test_unclosed_elements_keep_the_text():
+    long = text(35, 60)
+    assert main_text(f"<html><head><meta charset='utf-8'><title>t</title><body><p>{long}</p>") == long
+    for tag in ("<svg/>", "<svg width='1'/>", "<iframe src='x'>", "<select>", "<button>", "<object>"):
+        assert main_text(f"<body>{tag}<p>{long}</p>") == long
+    assert main_text(f"<button><p>{long}</p><button>x</button>") == long
+    assert main_text(f"<p>{long}</p><script>var a = 1") == long
+
+
 def test_url_rules(spark):
     urls = {
         "https://A.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"), "http://x.net/": ("x.net", "/", "net/", "block"),
