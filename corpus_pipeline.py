@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockrank.llm.decontamination import drop_contaminated
 from stockrank.llm.language_id import drop_unidentified, learn
@@ -34,10 +35,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write all token ids in order of document, and return them as read from the files."""
+    """Write all token ids in order of document, and return which document stands in which file, as read from there."""
     path = run_folder(spark, "corpus/tokens")
     write_tokens(docs, path, tokenizer_file(), keep=("source", "lang"))
-    return read_tokens(spark, path)
+    return read_tokens(spark, path).select("doc_id", "source", "lang", "n_tokens", F.col("_metadata.file_path").alias("file"))
 
 
 STAGES = [

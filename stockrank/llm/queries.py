@@ -11,7 +11,10 @@ from stockrank.llm.html_text import extract_text
 from stockrank.llm.language_id import identify, learn
 from stockrank.llm.minhash_forest import near_duplicates
 from stockrank.llm.mixing import mix, word_count
+from stockrank.llm.periodic_runs import periodic_runs
 from stockrank.llm.separator_scan import document_lengths, write_flat
+from stockrank.llm.shard_ring import shard_documents
+from stockrank.llm.token_alignment import align_tokens
 from stockrank.llm.token_tables import read_tokens, token_index, write_tokens
 from stockrank.llm.tokenization import tokenizer_file
 from stockrank.llm.url_filter import judge
@@ -90,3 +93,33 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding, how many others are close to it, and the group they form."""
     return near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in one of 24 shards whose row counts differ by one at most."""
+    found = shard_documents(table(spark, data_dir, "documents"), shards=24)
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return found.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "home")
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level and of a SentencePiece vocabulary lie over each other."""
+    found = align_tokens(table(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs: their number, the longest one, and checksums of all of them and of the text without repeats."""
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length as shorter, r.start, r.period, r.length)))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = periodic_runs(docs).withColumn("_longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "_longest.start",
+        "_longest.length",
+        "_longest.period",
+        F.expr("1000 * _longest.length div _longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

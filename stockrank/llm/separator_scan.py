@@ -11,25 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from stockrank.llm.storage import stored
+from stockrank.llm.storage import slices, stored
 from stockrank.llm.tokenization import encoder
 
+#: Ends each document in a flat file: the largest id of two bytes, which no token of a smaller vocabulary has.
+SEPARATOR = 0xFFFF
 
-def write_flat(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, dtype: str = "<u2") -> DataFrame:
+
+def write_flat(docs: DataFrame, folder: str, tokenizer: str, end_id: int = SEPARATOR, dtype: str = "<u2") -> DataFrame:
     """Write the token ids of every ``text`` in a row, each followed by ``end_id``, and nothing else.
 
     ``folder`` must be one that all executors share. Each task writes one file
     of its own. Returns which document stands where: ``path``, ``doc_no`` (from
     0) and ``doc_id``. A file left by a task that was lost and run again is
-    named in no row.
+    named in no row. ``end_id`` must lie outside the vocabulary, so that no text
+    can hold it.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root)
         name, n, out = f"{uuid.uuid4().hex}.bin", 0, None
-        for batch in batches:
+        for batch in slices(batches, 1):
             if out is None:
+                if end_id < len(encoder(tokenizer).pieces):
+                    raise ValueError(f"token {end_id} can stand inside texts")
                 out = files.open_output_stream(f"{root}/{name}")
             ids, _ = encoder(tokenizer).encode(batch.column(1), end_id)
             out.write(ids.astype(dtype))
@@ -43,7 +49,7 @@ def write_flat(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, dt
     return stored(docs.select("doc_id", "text").mapInArrow(write, f"path string, doc_no long, doc_id {kind}"), "flat-files")
 
 
-def document_lengths(spark: SparkSession, files: DataFrame, end_id: int = 2, dtype: str = "<u2", block_tokens: int = 1 << 23) -> DataFrame:
+def document_lengths(spark: SparkSession, files: DataFrame, end_id: int = SEPARATOR, dtype: str = "<u2", block_tokens: int = 1 << 23) -> DataFrame:
     """Find every document of flat token files.
 
     ``files`` has a ``path`` per file. Returns ``path``, ``doc_no`` (from 0),

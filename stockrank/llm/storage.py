@@ -1,8 +1,11 @@
 """Intermediate tables in the cluster's shared folder, and global row positions."""
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -23,6 +26,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return read_back(df.sparkSession, path, df.schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts whose texts in ``column`` hold at most ``most_bytes``; a longer text stands alone."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+        first = 0
+        while first < len(batch):
+            begun = size[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(size, begun + most_bytes, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df``, stored, with a number of its own for each row in ``_row``."""
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrank.llm.storage import before, stored
+from stockrank.llm.storage import before, slices, stored
 from stockrank.llm.tokenization import encoder
 
 #: Ids repeat, so they are dictionary-encoded; row groups and pages are small enough to read single documents' ids.
@@ -34,7 +34,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, ke
     columns = ["doc_id", *keep]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, len(columns)):
             ids, counts = encoder(tokenizer).encode(batch.column(len(columns)), end_id)
             offsets = pa.array([0, *counts.cumsum()], pa.int32())
             yield pa.RecordBatch.from_arrays(

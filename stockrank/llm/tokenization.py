@@ -8,37 +8,45 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 #: Most words whose ids a Python worker remembers between batches.
-KNOWN_WORDS = 1_000_000
-#: White space as the tokenizer's split pattern knows it.
+KNOWN_WORDS = 600_000
+#: White space as the byte-level tokenizer's split pattern knows it.
 SPACES = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
-class TextEncoder:
+class WordEncoder:
     """Encodes lists of texts; remembers the ids of words it has seen.
 
-    A byte-level tokenizer never joins a word with what stands before its
-    space, so a text's ids are those of its words in a row, and each distinct
-    word needs encoding only once. Texts with runs of white space, where that
-    does not hold, are encoded whole, as are all texts of other tokenizers.
+    Where a tokenizer never joins a word with what stands before its space, a
+    text's ids are those of its words in a row, and each distinct word needs
+    encoding only once. Texts that match ``odd``, where that does not hold, are
+    encoded whole.
     """
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        split = json.loads(self.tokenizer.to_str())
-        kind = split["pre_tokenizer"] or {}
-        self.by_word = kind.get("type") == "ByteLevel" and not kind["add_prefix_space"] and kind["use_regex"] and not split["normalizer"]
-        self.special = [t["content"] for t in split["added_tokens"]]
-        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.spaced[i] = token.startswith("Ġ")
+    #: Which texts to encode whole; None for all.
+    odd: str | None = None
+    #: Whether the tokens of every text spell it byte for byte.
+    lossless = False
+    #: Per id, its bytes, and whether they begin with a space.
+    pieces: list[bytes]
+    spaced: np.ndarray
 
+    def __init__(self) -> None:
+        self.spaced = np.array([p.startswith(b" ") for p in self.pieces])
         self.slots: dict[str, int] = {}
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text, encoded by itself."""
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word behind a space."""
+        raise NotImplementedError
+
     def _keep(self, words: list[str]) -> None:
         """Forget all words but these, which came up again."""
         slots = [self.slots[w] for w in words]
@@ -52,53 +60,105 @@ class TextEncoder:
         new = [w for w in words if w and w not in self.slots]
         if len(self.slots) + len(new) > KNOWN_WORDS:
             self._keep([w for w in words if w in self.slots])
-        found = [self.ids]
+        found, lengths = [self.ids], [np.empty(0, np.int64)]
         for i in range(0, len(new), 2000):
-            text = " " + " ".join(new[i : i + 2000])
-            found.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32))
-        fresh = np.concatenate(found[1:]) if new else self.ids[:0]
-        begins = np.flatnonzero(self.spaced[fresh])
-        if len(begins) != len(new):
-            raise ValueError("the tokenizer joins words over spaces")
+            part = new[i : i + 2000]
+            fresh = np.array(self.encode_words([" ".join(part)])[0], np.int32)
+            begins = np.flatnonzero(self.spaced[fresh])
+            if len(begins) == len(part):
+                lengths.append(np.diff(np.append(begins, len(fresh))))
+            else:
+                alone = self.encode_words(part)
+                lengths.append(np.array([len(a) for a in alone]))
+                fresh = np.array([i for a in alone for i in a], np.int32)
+            found.append(fresh)
         self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
-        self.ends = np.concatenate([self.ends, len(self.ids) + np.append(begins[1:], len(fresh))[: len(new)]])
-        self.ids = np.concatenate([self.ids, fresh])
+        self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(np.concatenate(lengths), dtype=np.int64)])
+        self.ids = np.concatenate(found)
         return np.array([self.slots[w] if w else -1 for w in words], np.int64)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, each text followed by ``end_id``, and the number of ids per text. Null is empty."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, each text followed by ``end_id`` if given, and the number of ids per text. Null is empty."""
         texts = texts.fill_null("")
-        whole = pc.match_substring_regex(texts, f" {SPACES}|{SPACES} | $") if self.by_word else pa.array([True] * len(texts))
-        for token in self.special:
-            whole = pc.or_(whole, pc.match_substring(texts, token))
+        whole = pc.match_substring_regex(texts, self.odd) if self.odd else pa.array([True] * len(texts), pa.bool_())
         apart = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         words = pieces.flatten().dictionary_encode()
-        slots = self._slots(words.dictionary.to_pylist())
+        slots = self._slots(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         # First words have no space before them; they and texts encoded whole stand behind the known words.
         counts = np.diff(pieces.offsets.to_numpy())
         first = np.cumsum(counts) - counts
         heads = pc.list_element(pieces, 0).to_pylist()
         for i in apart:
             heads[i] = texts[int(i)].as_py()
-        heads = [e.ids for e in self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
+        heads = self.encode_texts(heads)
         head_lengths = np.array([len(h) for h in heads], np.int64)
-        store = np.concatenate([self.ids, *[np.array(h, np.int32) for h in heads if h], np.array([end_id], np.int32)])
+        end = [] if end_id is None else [end_id]
+        store = np.concatenate([self.ids, *[np.array(h, np.int32) for h in heads if h], np.array(end, np.int32)])
 
         slot = slots[words.indices.to_numpy()]
         begin, length = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
         begin[first], length[first] = len(self.ids) + np.cumsum(head_lengths) - head_lengths, head_lengths
         last = np.cumsum(counts)
-        begin, length = np.insert(begin, last, len(store) - 1), np.insert(length, last, 1)
+        begin, length = np.insert(begin, last, len(store) - 1), np.insert(length, last, len(end))
         per_text = np.add.reduceat(length, first + np.arange(len(first))) if len(first) else np.empty(0, np.int64)
         shift = np.repeat(begin - (np.cumsum(length) - length), length)
         return store[shift + np.arange(len(shift))], per_text
 
 
+class ByteEncoder(WordEncoder):
+    """A tokenizer in the JSON format of the ``tokenizers`` library.
+
+    With ``plain``, the names of special tokens are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
+        split = json.loads(self.tokenizer.to_str())
+        kind = split["pre_tokenizer"] or {}
+        if kind.get("type") == "ByteLevel" and not kind["add_prefix_space"] and kind["use_regex"] and not split["normalizer"]:
+            self.lossless = True
+            special = [] if plain else [rf"\Q{t['content']}\E" for t in split["added_tokens"]]
+            self.odd = "|".join([f" {SPACES}", f"{SPACES} ", " $", *special])
+        # Byte-level tokens show printable bytes as themselves and the others, in order, as letters from U+0100 on.
+        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+        names = {i: t for t, i in self.tokenizer.get_vocab().items()}
+        self.pieces = [bytes(byte[c] for c in names.get(i, "") if c in byte) for i in range(max(names) + 1)]
+        super().__init__()
+
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return self.encode_texts([f" {w}" for w in words])
+
+
+class PieceEncoder(WordEncoder):
+    """A SentencePiece model that puts a space before each text."""
+
+    odd = "  |^ | $|\u2581"
+
+    def __init__(self, path: str):
+        self.model = SentencePieceProcessor(model_file=path)
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.pieces = [
+            bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("\u2581", " ").encode() for i, n in enumerate(names)
+        ]
+        super().__init__()
+
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
+
+    encode_words = encode_texts
+
+
 @cache
-def encoder(path: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer file."""
-    return TextEncoder(path)
+def encoder(path: str, plain: bool = False) -> WordEncoder:
+    """The worker's encoder for a tokenizer file: a SentencePiece ``.model`` or a JSON file."""
+    return PieceEncoder(path) if path.endswith(".model") else ByteEncoder(path, plain)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

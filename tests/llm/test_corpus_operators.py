@@ -46,7 +46,7 @@ def docs(spark):
     rows = [
         (1, base, "s1", "a"), (2, base.upper(), "s1", "a"), (3, " ".join(near), None, "a"), (4, None, "s1", None), (5, "", "s2", None),
         (6, "  \n ", "s2", None), (7, "Ba ko", "s2", "a"), (8, "ba  KO", "s1", "b"), (9, text(2, 30000), "s1", "a"), (10, "1234 5678 !!", "s1", None),
-        (11, text(3, 80) + " <|endoftext|>  tail \n", "s3", "a"), (12, "x" * 70000, "s3", None),
+        (13, "C# code", "s3", "a"), (11, text(3, 80) + " <|endoftext|>  tail \n", "s3", "a"), (12, "x" * 70000, "s3", None),
     ]
     return spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, source string, lang string, score int, size int")
 
@@ -86,7 +86,7 @@ def test_near_duplicates(spark, docs):
     assert [found[i][1] for i in (1, 2, 3)] == [1, 1, 1] and found[7][1] == found[8][1] == 7
     assert found[4] == (0, 4, True) and found[5] == (0, 5, True) and found[6] == (0, 6, True) and found[7][0] == 1
     kept = drop_near_duplicates(docs.union(docs.where("doc_id = 1")))
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(1, 13)) - {2, 3, 8}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(1, 14)) - {2, 3, 8}
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
@@ -133,6 +133,8 @@ def test_tokens_round_trip(spark, docs, tmp_path):
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     order = write_flat(docs, f"{tmp_path}/flat", path)
+    with pytest.raises(Exception, match="can stand inside texts"):
+        write_flat(docs, f"{tmp_path}/flat", path, end_id=2)
     # Blocks much smaller than a document, so that documents cross many of them.
     found = document_lengths(spark, order, block_tokens=1000).join(order, ["path", "doc_no"])
     assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: len(t) for i, t in expected.items()}
@@ -142,7 +144,7 @@ def test_unfinished_and_empty_files(spark, tmp_path):
     np.array([5, 2, 2, 7, 8], "<u2").tofile(f"{tmp_path}/a.bin")
     np.array([], "<u2").tofile(f"{tmp_path}/b.bin")
     files = spark.createDataFrame([(f"{tmp_path}/{n}.bin",) for n in "aab"], "path string")
-    found = document_lengths(spark, files, block_tokens=2).orderBy("doc_no").collect()
+    found = document_lengths(spark, files, end_id=2, block_tokens=2).orderBy("doc_no").collect()
     assert [(r.doc_no, r.start, r.n_tokens) for r in found] == [(0, 0, 2), (1, 2, 1), (2, 3, 2)]
 
 
