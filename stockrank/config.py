@@ -6,11 +6,10 @@ turns it into column expressions.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Default weights, in the order their terms are added to the base score.
 DEFAULT_WEIGHTS: tuple[tuple[str, float], ...] = (
@@ -54,44 +53,25 @@ MIN_SCALE = 10 * 2.220446049250313e-16
 PIPELINE_VERSION = "1.0.0"
 
 
-ColumnGetter = Callable[[str, object], Column]
-
-
 @dataclass(frozen=True)
 class Boost:
-    """A multiplier applied where a condition holds (NULL never boosts).
-
-    ``condition`` is either SQL text evaluated against the scored columns, or
-    a function of a column getter; the getter returns the named column, or a
-    literal default when the frame lacks that column.
-    """
+    """A multiplier applied where ``condition`` holds: SQL text over the scored columns. NULL never boosts."""
 
     name: str
-    condition: str | Callable[[ColumnGetter], Column]
+    condition: str
     multiplier: float
 
-    def column(self, getter: ColumnGetter) -> Column:
-        if isinstance(self.condition, str):
-            return F.expr(self.condition)
-        return self.condition(getter)
-
 
-# Business boosts in the order they compound. An absent column reads as
-# stock 0, MOQ 1, lead time 999, source empty and demand 0.
+# Business boosts in the order they compound.
 DEFAULT_BOOSTS: tuple[Boost, ...] = (
-    Boost("ample_stock", lambda g: g("inventory", 0) >= F.lit(10) * g("moq", 1), 1.10),
-    Boost("immediate_ship", lambda g: g("leadtime_weeks", 999) == 0, 1.15),
-    Boost("authorized_source", lambda g: g("source_type", "") == "Authorized", 1.05),
-    Boost("high_demand", lambda g: g("demand_all_time", 0) > 100, 1.08),
+    Boost("ample_stock", "inventory >= 10 * moq", 1.10),
+    Boost("immediate_ship", "leadtime_weeks = 0", 1.15),
+    Boost("authorized_source", "source_type = 'Authorized'", 1.05),
+    Boost("high_demand", "demand_all_time > 100", 1.08),
 )
 
-# The same boosts written as configurable condition text.
-CONFIGURED_BOOST_TEXT: tuple[tuple[str, str, float], ...] = (
-    ("ample_stock", "inventory >= 10 * moq", 1.10),
-    ("immediate_ship", "leadtime_weeks = 0", 1.15),
-    ("authorized_source", "source_type = 'Authorized'", 1.05),
-    ("high_demand", "demand_all_time > 100", 1.08),
-)
+# What a column that a frame lacks counts as in boosts.
+ABSENT_INPUTS = {"inventory": 0, "moq": 1, "leadtime_weeks": 999, "source_type": "", "demand_all_time": 0}
 
 
 @dataclass(frozen=True)
@@ -146,6 +126,6 @@ def preset(name: str) -> ScoringConfig:
     return ScoringConfig(weights=PRESET_WEIGHTS[name])
 
 
-def configured_boosts(rules: Sequence[tuple[str, str, float]] = CONFIGURED_BOOST_TEXT) -> tuple[Boost, ...]:
+def configured_boosts(rules: Sequence[tuple[str, str, float]]) -> tuple[Boost, ...]:
     """Boosts from (name, SQL condition, multiplier) triples."""
     return tuple(Boost(n, c, float(m)) for n, c, m in rules)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrank.config import ScoringConfig
+from stockrank.config import ABSENT_INPUTS, ScoringConfig
 from stockrank.operators.features import derive_features, nan_to_null
 from stockrank.operators.groups import attach_group_stats
 from stockrank.operators.ranking import average_rank_percentile
@@ -29,15 +29,6 @@ from stockrank.sources.sinks import cut_lineage
 RAW_DEMAND_COLUMNS = ("demand_all_time", "demand_index")
 
 
-def _getter(df: DataFrame):
-    cols = set(df.columns)
-
-    def get(name: str, default) -> Column:
-        return F.col(name) if name in cols else F.lit(default)
-
-    return get
-
-
 def base_score(df: DataFrame, weights: Sequence[tuple[str, float]]) -> Column:
     """Sum of weight x column in weight order, NULL as 0; absent columns add nothing."""
     total: Column = F.lit(0.0)
@@ -53,12 +44,10 @@ def base_score(df: DataFrame, weights: Sequence[tuple[str, float]]) -> Column:
     return total
 
 
-def boosted_score(df: DataFrame, config: ScoringConfig, base: Column | None = None) -> Column:
+def boosted_score(config: ScoringConfig, score: Column) -> Column:
     """Compound the boosts in order; a NULL condition gives no boost."""
-    get = _getter(df)
-    score = F.col("base_score") if base is None else base
     for boost in config.boosts:
-        score = F.when(boost.column(get), score * F.lit(boost.multiplier)).otherwise(score)
+        score = F.when(F.expr(boost.condition), score * F.lit(boost.multiplier)).otherwise(score)
     return score
 
 
@@ -127,8 +116,9 @@ def _engineer(df: DataFrame, config: ScoringConfig, group_cols: list[str], stats
 
 
 def add_base_and_boosted(df: DataFrame, config: ScoringConfig) -> DataFrame:
-    out = df.withColumn("base_score", base_score(df, config.weights))
-    return out.withColumn("boosted_score", boosted_score(out, config))
+    absent = {name: F.lit(value) for name, value in ABSENT_INPUTS.items() if name not in df.columns}
+    out = df.withColumn("base_score", base_score(df, config.weights)).withColumns(absent)
+    return out.withColumn("boosted_score", boosted_score(config, F.col("base_score"))).drop(*absent)
 
 
 def score_range(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:

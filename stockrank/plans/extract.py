@@ -333,8 +333,8 @@ def export_sample_rows(
         _valid_pn()
         & _since("timestamp", as_of, 7)
         & ((F.col("inventory") > 0) | (F.col("moq") < 10000))
-    ).select("listing_id", "timestamp", *LISTING_COLUMNS)
-    first = exact_sample(cand, first_draw, seed, ["listing_id"])
+    ).select("listing_id", "timestamp", *LISTING_COLUMNS, *_place())
+    first = exact_sample(cand, first_draw, seed, ["listing_id", "_file", "_row"])
     nested = read_table(spark, data_dir, "part_demand_nested").select(
         "pn", "demand_all_time", nested_demand_index().alias("demand_index")
     )

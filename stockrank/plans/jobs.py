@@ -375,22 +375,22 @@ def merge_latest_listings(
     """Current offer per pn, merged from daily arrival batches; resumes after a stop.
 
     Batches are the UTC days of ingested_at, merged in order,
-    ``batches_per_merge`` at a time. The newest recorded day is merged again,
-    since more of its offers may have arrived; an older offer never replaces a
-    newer one, so that changes nothing else.
+    ``batches_per_merge`` at a time. A merged day is recorded with its number of
+    rows and merged again when that number has changed, however old the day is:
+    an older offer never replaces a newer one, so the rows merged before change
+    nothing.
     """
     folder = _folder(spark, "merge_latest_listings", output_dir)
     table = KeyedTable(spark, folder, ["pn"], [F.col("timestamp"), F.col("listing_id")], MERGE_COLUMNS)
     rows = read_table(spark, data_dir, "part_listings").where(F.col("pn").isNotNull())
-    newest = table.newest_batch()
-    if newest is not None:
-        rows = rows.where(F.col("ingested_at") >= F.lit(utc_day_start(dt.date.fromisoformat(newest), 0)))
-    days = sorted(r[0] for r in rows.select(utc_date("ingested_at")).distinct().collect())
+    counts = {r["day"]: f"{r['day']}:{r['count']}" for r in rows.groupBy(utc_date("ingested_at").alias("day")).count().collect()}
+    merged = table.merged()
+    days = sorted(d for d, name in counts.items() if name not in merged)
     for i in range(0, len(days), batches_per_merge):
         group = days[i : i + batches_per_merge]
         arrived = F.col("ingested_at")
         span = (arrived >= F.lit(utc_day_start(group[0], 0))) & (arrived < F.lit(utc_day_start(group[-1], -1)))
-        table.merge(rows.where(span), [d.isoformat() for d in group])
+        table.merge(rows.where(span & utc_date("ingested_at").isin(group)), [counts[d] for d in group])
     current = table.read()
     if current is None:
         return spark.createDataFrame([], rows.select(*MERGE_COLUMNS).schema)

@@ -2,6 +2,7 @@
 from stockrank.plans import extract_sql as E
 from stockrank.plans import jobs_sql as J
 from stockrank.plans import market_sql as M
+from stockrank.plans import priority_sql as P
 from stockrank.plans import quality_sql as Q
 from stockrank.plans import reports_sql as R
 from stockrank.plans import scoring_sql as S
@@ -58,5 +59,7 @@ ORACLE_SQL: dict[str, str] = {
     "supplier_authorization_mix": M.DAILY_AUTHORIZED_SHARE,
     "unmatched_demand_recovery": M.DEMAND_UNDER_ANOTHER_SPELLING,
     "strategy_score_table": M.PRESET_SCORES_SIDE_BY_SIDE,
+    "score_explanation": P.SCORE_STEPS,
+    "enrich_priority_parts": P.DESCRIBED_PRIORITY_PARTS,
     "feed_current_offers": M.CURRENT_OFFERS_WITH_FEED,
 }

@@ -56,13 +56,20 @@ FEATURE_COLUMNS = [
 ]
 
 
+def scoring_columns(spark: SparkSession, data_dir: str, as_of, *more: str) -> DataFrame:
+    """The scoring population with the columns that scores are made from, and ``more``."""
+    return scoring_input(spark, data_dir, as_of).select(
+        "pn", "inventory", "leadtime_weeks", "moq", "source_type", "datasheet", "demand_all_time", "demand_index", *more
+    )
+
+
 def engineer_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Scaled scoring features of every part of the population."""
-    return engineer_features(scoring_input(spark, data_dir, as_of)).select(*FEATURE_COLUMNS)
+    return engineer_features(scoring_columns(spark, data_dir, as_of)).select(*FEATURE_COLUMNS)
 
 
 def _stats_frame(spark: SparkSession, data_dir: str, as_of, approx_accuracy: int | None) -> DataFrame:
-    feats, cols = prepare_features(scoring_input(spark, data_dir, as_of), ScoringConfig())
+    feats, cols = prepare_features(scoring_columns(spark, data_dir, as_of), ScoringConfig())
     return fit_robust_stats(feats, cols, approx_accuracy=approx_accuracy)
 
 
@@ -83,12 +90,12 @@ def score_frame(df: DataFrame, config: ScoringConfig = ScoringConfig(), group_co
 
 def score_parts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Default scoring run over the population: 0-100 score and percentile per part."""
-    return score_population(scoring_input(spark, data_dir, as_of)).select(*SCORE_COLUMNS)
+    return score_population(scoring_columns(spark, data_dir, as_of, "pn_clean", "category")).select(*SCORE_COLUMNS)
 
 
 def parts_to_handle_first(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 100) -> DataFrame:
     """The ``k`` highest-priority parts of a default run, ties by pn."""
-    scored = score_population(scoring_input(spark, data_dir, as_of))
+    scored = score_population(scoring_columns(spark, data_dir, as_of, "category"))
     return scored.orderBy(F.col("priority_score").desc(), F.col("pn").asc()).limit(k).select(
         "pn", "category", "inventory", "source_type", "priority_score", "score_percentile"
     )
@@ -96,7 +103,7 @@ def parts_to_handle_first(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def score_parts_raw_demand(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Default scoring with raw demand inputs left unscaled (boost tests raw demand > 100)."""
-    scored = score_population(scoring_input(spark, data_dir, as_of), ScoringConfig(keep_raw_demand=True))
+    scored = score_population(scoring_columns(spark, data_dir, as_of), ScoringConfig(keep_raw_demand=True))
     return scored.select(
         "pn", "demand_all_time", "demand_index", "base_score", "boosted_score", "priority_score", "score_percentile"
     )
@@ -104,13 +111,13 @@ def score_parts_raw_demand(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 def score_parts_unnormalized(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Priority score is the raw boosted score, ranked without rounding."""
-    scored = score_population(scoring_input(spark, data_dir, as_of), ScoringConfig(normalize=False))
+    scored = score_population(scoring_columns(spark, data_dir, as_of), ScoringConfig(normalize=False))
     return scored.select("pn", "base_score", "boosted_score", "priority_score", "score_percentile")
 
 
 def score_parts_approx(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, accuracy: int = 10000) -> DataFrame:
     """Default scoring with approximate quartiles for the scaling."""
-    scored = score_population(scoring_input(spark, data_dir, as_of), ScoringConfig(approx_accuracy=accuracy))
+    scored = score_population(scoring_columns(spark, data_dir, as_of), ScoringConfig(approx_accuracy=accuracy))
     return scored.select("pn", "base_score", "boosted_score", "priority_score", "score_percentile")
 
 
@@ -146,7 +153,7 @@ def all_weight_sets(spark: SparkSession, data_dir: str) -> list[tuple[str, list[
 def score_strategy(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, set_name: str = "balanced") -> DataFrame:
     """Score with one named weight set replacing the default weights."""
     cfg = ScoringConfig().with_weights(weight_set(spark, data_dir, set_name))
-    scored = score_population(scoring_input(spark, data_dir, as_of), cfg)
+    scored = score_population(scoring_columns(spark, data_dir, as_of), cfg)
     return scored.select(
         "pn", F.lit(set_name).alias("set_name"), "base_score", "boosted_score", "priority_score", "score_percentile"
     )
@@ -157,7 +164,7 @@ def score_with_overrides(
 ) -> DataFrame:
     """Score with one weight set merged into the default weights."""
     cfg = ScoringConfig().merged_weights(weight_set(spark, data_dir, set_name))
-    scored = score_population(scoring_input(spark, data_dir, as_of), cfg)
+    scored = score_population(scoring_columns(spark, data_dir, as_of), cfg)
     return scored.select("pn", "base_score", "boosted_score", "priority_score", "score_percentile")
 
 
@@ -167,7 +174,7 @@ def score_price_aware(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, s
         log_features=(*DEFAULT_LOG_FEATURES, "first_price"),
         inverse_features=(*DEFAULT_INVERSE_FEATURES, "first_price"),
     ).with_weights(weight_set(spark, data_dir, set_name))
-    scored = score_population(scoring_input(spark, data_dir, as_of), cfg)
+    scored = score_population(scoring_columns(spark, data_dir, as_of, "first_price"), cfg)
     return scored.select(
         "pn", "first_price", "log_first_price", "inv_first_price", "base_score", "priority_score", "score_percentile"
     )
@@ -179,14 +186,14 @@ def score_custom_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     cfg = ScoringConfig(extra_features=(("price_demand_ratio", ratio),)).merged_weights(
         {"price_demand_ratio": weight}
     )
-    scored = score_population(scoring_input(spark, data_dir, as_of), cfg)
+    scored = score_population(scoring_columns(spark, data_dir, as_of, "first_price"), cfg)
     return scored.select("pn", "first_price", "price_demand_ratio", "base_score", "priority_score", "score_percentile")
 
 
 def configured_boost_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, rules=None) -> DataFrame:
     """Score with boosts given as (name, condition text, multiplier) rules."""
-    cfg = ScoringConfig(boosts=configured_boosts(rules) if rules else configured_boosts())
-    scored = score_population(scoring_input(spark, data_dir, as_of), cfg)
+    cfg = ScoringConfig(boosts=configured_boosts(rules)) if rules else ScoringConfig()
+    scored = score_population(scoring_columns(spark, data_dir, as_of), cfg)
     return scored.select("pn", "base_score", "boosted_score", "priority_score", "score_percentile")
 
 
@@ -197,7 +204,7 @@ def score_imputed_frame(df: DataFrame, config: ScoringConfig = ScoringConfig())
 
 def score_imputed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Score after imputing missing stock, lead time, demand and MOQ."""
-    scored = score_imputed_frame(scoring_input(spark, data_dir, as_of))
+    scored = score_imputed_frame(scoring_columns(spark, data_dir, as_of))
     return scored.select(
         "pn", "inventory", "leadtime_weeks", "moq", "base_score", "boosted_score", "priority_score", "score_percentile"
     )
@@ -205,20 +212,15 @@ def score_imputed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 def score_by_category(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each category scored as its own population (NULL category is one group)."""
-    scored = score_population(scoring_input(spark, data_dir, as_of), ScoringConfig(), ["category"])
+    scored = score_population(scoring_columns(spark, data_dir, as_of, "category"), ScoringConfig(), ["category"])
     return scored.select("pn", "category", "base_score", "boosted_score", "priority_score", "score_percentile")
 
 
 def boost_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How many parts of a default run each boost touched, plus zeroed unavailable parts."""
-    scaled = engineer_features(scoring_input(spark, data_dir, as_of))
-    tests = {
-        "ample_stock": (F.col("inventory") >= F.lit(10) * F.col("moq"), 1.10),
-        "immediate_ship": (F.col("leadtime_weeks") == 0, 1.15),
-        "authorized_source": (F.col("source_type") == "Authorized", 1.05),
-        "high_demand": (F.col("demand_all_time") > 100, 1.08),
-        "zeroed_unavailable": ((F.col("inventory") == 0) & (F.col("leadtime_weeks") > 12), None),
-    }
+    scaled = engineer_features(scoring_columns(spark, data_dir, as_of))
+    tests = {b.name: (F.expr(b.condition), b.multiplier) for b in ScoringConfig().boosts}
+    tests["zeroed_unavailable"] = (F.expr("inventory = 0 and leadtime_weeks > 12"), None)
     counts = scaled.agg(*[F.count_if(c).alias(name) for name, (c, _) in tests.items()])
     rows = F.array(
         *[
@@ -242,7 +244,7 @@ def score_sets(scaled: DataFrame, sets: Sequence[tuple[str, Sequence[tuple[str,
     cfg = ScoringConfig()
     wide = scaled.withColumns({f"_base_{i}": base_score(scaled, weights) for i, (_, weights) in enumerate(sets)})
     wide = wide.withColumns(
-        {f"_boost_{i}": boosted_score(scaled, cfg, F.col(f"_base_{i}")) for i in range(len(sets))}
+        {f"_boost_{i}": boosted_score(cfg, F.col(f"_base_{i}")) for i in range(len(sets))}
     )
     long = wide.select(
         "pn",
@@ -269,7 +271,7 @@ def score_sets(scaled: DataFrame, sets: Sequence[tuple[str, Sequence[tuple[str,
 def compare_strategies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every part under every weight set, from one shared scaling pass."""
     sets = all_weight_sets(spark, data_dir)
-    scaled = engineer_features(scoring_input(spark, data_dir, as_of))
+    scaled = engineer_features(scoring_columns(spark, data_dir, as_of))
     return score_sets(scaled, sets).select("pn", "set_name", "priority_score", "score_percentile")
 
 

@@ -69,10 +69,10 @@ class KeyedTable:
         prog = self._progress()
         return prog is not None and not prog.where(F.col("batch") == batch).isEmpty()
 
-    def newest_batch(self) -> str | None:
-        """The greatest name among the merged batches."""
+    def merged(self) -> set[str]:
+        """The names of all merged batches."""
         prog = self._progress()
-        return None if prog is None else prog.where(F.col("batch") != SNAPSHOT).agg(F.max("batch")).first()[0]
+        return set() if prog is None else {r.batch for r in prog.where(F.col("batch") != SNAPSHOT).select("batch").distinct().collect()}
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return keep_best(rows.select(*self.keys, *self.columns), self.keys, self.order, self.columns)

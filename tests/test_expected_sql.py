@@ -1,7 +1,7 @@
 """Every job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 import pytest
 
-from stockrank.plans import extract, jobs, market, quality, reports, scoring_jobs
+from stockrank.plans import extract, jobs, market, priority, quality, reports, scoring_jobs
 from stockrank.plans.oracles import ORACLE_SQL
 from stockrank.streaming import streams
 
@@ -59,6 +59,8 @@ JOBS = {
     "supplier_authorization_mix": market.supplier_authorization_mix,
     "unmatched_demand_recovery": market.unmatched_demand_recovery,
     "strategy_score_table": scoring_jobs.strategy_score_table,
+    "score_explanation": priority.score_explanation,
+    "enrich_priority_parts": priority.enrich_priority_parts,
     "feed_current_offers": market.feed_current_offers,
 }
 

@@ -32,7 +32,7 @@ def test_merges_in_any_order_with_compaction(spark, out_dir):
     )
     snapshots = spark.read.parquet(f"{out_dir}/f/progress").where(F.col("batch") == "__snapshot__").count()
     assert snapshots >= 1
-    assert all(forward.is_merged(f"b{i}") for i in range(5)) and forward.newest_batch() == "b4"
+    assert all(forward.is_merged(f"b{i}") for i in range(5)) and forward.merged() == {f"b{i}" for i in range(5)}
     before = rows_of(forward.read())
     forward.merge(spark.createDataFrame(batches[0], SCHEMA), ["b0-again"])
     assert rows_of(forward.read()) == before

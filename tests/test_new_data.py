@@ -37,6 +37,9 @@ def test_scores_and_merged_tables_follow_new_rows(spark, sf0001, growing, out_di
     assert len(after) > before and after == rows_of(scoring_jobs.score_parts(spark, sf0001))
     demand = merges["demand"](spark, folder, output_dir=f"{out_dir}/demand")
     assert rows_of(demand) == rows_of(jobs.demand_upsert(spark, sf0001, output_dir=f"{out_dir}/whole"))
+    # Half of the offers came late, for days that had been merged before.
+    offers = merges["offers"](spark, folder, output_dir=f"{out_dir}/offers")
+    assert rows_of(offers) == rows_of(extract.latest_per_part(spark, folder).select(offers.columns))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
