@@ -15,9 +15,9 @@ from stockrank.llm.hashing import NOT_SPACE, sequence_hashes, word_hashes
 from stockrank.llm.storage import numbered, stored
 
 SHINGLE_WORDS = 5
-#: At a similarity of 0.85, 32 orders with a common prefix of 7 values miss one pair in 200,000.
-TREES, DEPTH, LEAST_PREFIX = 32, 8, 7
-BLOCK = 500
+TREES, DEPTH = 32, 8
+#: Shingles of the texts that one task compares with each other, and most pairs at the threshold that the forest may miss.
+BLOCK_SHINGLES, MISSED = 250_000, 1e-3
 
 _random = np.random.default_rng(11)
 _FACTOR = _random.integers(0, 1 << 31, (TREES * DEPTH, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -39,6 +39,17 @@ def signature(found: np.ndarray) -> np.ndarray:
     return best
 
 
+def least_prefix(percent: int) -> int:
+    """The longest common prefix that similar enough texts share in some order, but for one pair in a thousand.
+
+    At a similarity of 0.8 that is 7 values; then, one pair in 200,000 is missed at 0.85.
+    """
+    found = [k for k in range(1, DEPTH) if (1 - (percent / 100) ** k) ** TREES <= MISSED]
+    if not found:
+        raise ValueError(f"a similarity of {percent} % is too low to find candidates by their signatures")
+    return found[-1]
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, keys = [], [], []
@@ -46,7 +57,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = shingles(text.as_py())
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            parts = (signature(found) >> np.uint32(16)).astype(">u2").reshape(TREES, DEPTH) if len(found) else ()
+            # Minima of large sets are all small, so they are spread before they are cut to 16 bits.
+            parts = (signature(found) * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(">u2").reshape(TREES, DEPTH) if len(found) else ()
             keys.append([bytes([t]) + p.tobytes() for t, p in enumerate(parts)])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.binary()))],
@@ -54,9 +66,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between consecutive rows with a long common prefix; the first and last row also come with their keys."""
-    length, names = 1 + 2 * LEAST_PREFIX, ["a", "b", "key"]
+def _neighbours(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Links between consecutive rows whose keys share ``length`` bytes; the first and last row also come with their keys."""
+    names = ["a", "b", "key"]
     first = last = None
     for batch in batches:
         if not len(batch):
@@ -73,17 +85,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ends, ends, pa.array([first[0], last[0]], pa.binary())], names)
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
+def candidate_links(sketches: DataFrame, prefix: int) -> DataFrame:
     """Links ``a``-``b`` that connect all documents which are neighbours in some order.
 
     All signatures are sorted once per tree. Consecutive documents are
-    neighbours at whatever depth they agree, from ``LEAST_PREFIX`` values on,
+    neighbours at whatever depth they agree, from ``prefix`` values on,
     so a region's links grow with its documents, not with their pairs.
     """
     keys = sketches.select(F.explode("keys").alias("key"), "doc_id").repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    found = stored(keys.mapInArrow(_neighbours, "a long, b long, key binary"), "forest-neighbours")
+    length = 1 + 2 * prefix
+    found = stored(keys.mapInArrow(lambda b: _neighbours(b, length), "a long, b long, key binary"), "forest-neighbours")
     # Two rows per partition tell whether neighbours stand on both sides of a border.
-    ends = found.where("key is not null").select(F.expr(f"substring(key, 1, {1 + 2 * LEAST_PREFIX})").alias("prefix"), "key", "a")
+    ends = found.where("key is not null").select(F.expr(f"substring(key, 1, {length})").alias("prefix"), "key", "a")
     order = W.orderBy("key", "a")
     ends = ends.select("a", F.lag("a").over(order).alias("b"), (F.lag("prefix").over(order) == F.col("prefix")).alias("near"))
     return found.where("key is null").select("a", "b").union(ends.where("near").select("a", "b"))
@@ -109,6 +122,62 @@ def confirmed(ids: np.ndarray, texts: list[str | None], percent: int) -> tuple[n
     return ids[at], ids[root[at]]
 
 
+def _dealt(members: DataFrame, name: str) -> DataFrame:
+    """``members`` (id, root, n_shingles) with ``block`` and the number of ``blocks`` of their group, all of bounded size."""
+    sizes = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    return stored(members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), name)
+
+
+def _compared(texts: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links between the texts that ``dealt`` (id, root, low, high) puts together."""
+
+    def confirm(group: pa.Table) -> pa.Table:
+        order = group.sort_by("id")
+        a, b = confirmed(order["id"].to_numpy(), order["text"].to_pylist(), percent)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    together = dealt.select("id", "root", "low", "high").distinct().join(texts, "id")
+    return together.select("root", "low", "high", "id", "text").groupBy("root", "low", "high").applyInArrow(confirm, "a long, b long")
+
+
+def links_inside(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all texts of a group that are connected by similar enough pairs.
+
+    ``groups`` has ``id``, ``root`` and ``n_shingles``, ``texts`` ``id`` and ``text``. First each block of a
+    group is compared in itself, which is all for groups of one block. Of a
+    larger group, one text of each set found so far is then compared with those
+    of all other blocks. That connects a group of near copies, however large.
+    Only texts outside its largest set are still compared with all others, so
+    every pair that could connect two sets is looked at.
+    """
+    members = _dealt(groups, "candidate-blocks")
+    links = stored(_compared(texts, members.select("id", "root", F.col("block").alias("low"), F.lit(0).alias("high")), percent), "links-in-blocks")
+    large = members.where("blocks > 1").drop("blocks", "block")
+    if large.isEmpty():
+        return links
+
+    def with_sets(found: DataFrame) -> DataFrame:
+        sets = components(found).select("id", F.col("root").alias("near"))
+        return large.join(sets, "id", "left").withColumn("near", F.coalesce("near", "id"))
+
+    firsts = _dealt(with_sets(links).where("id = near").drop("near"), "first-blocks")
+    others = firsts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = others.select("id", "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    links = links.union(stored(_compared(texts, others, percent), "links-of-firsts"))
+
+    sets = stored(with_sets(links), "sets-in-groups")
+    largest = sets.groupBy("root", "near").count().groupBy("root").agg(F.max_by("near", F.struct("count", "near")).alias("largest"))
+    rest = sets.join(largest, "root").where("near != largest").select("id", "root", "n_shingles")
+    if rest.isEmpty():
+        return links
+    rest = _dealt(rest, "rest-blocks")
+    every = members.join(rest.select("root", F.col("blocks").alias("parts")).distinct(), "root")
+    one = every.select("id", "root", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("low"), F.col("block").alias("high"))
+    counts = members.select("root", F.col("blocks").alias("parts")).distinct()
+    two = rest.join(counts, "root").select("id", "root", F.col("block").alias("low"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("high"))
+    return links.union(_compared(texts, one.union(two), percent))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -123,8 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Texts with equal sets are reduced to their first document. An LSH forest
     then connects candidates, and inside each connected group the full sets are
-    compared, in pairs of blocks where a group is large, so that no pair of a
-    group is left out and no task holds more than two blocks.
+    compared, in blocks of bounded size.
     """
     ids = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = ids.mapInArrow(_sketch, "doc_id long, n_shingles long, digest binary, keys array<binary>")
@@ -133,20 +201,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "equal-texts"
     )
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    groups = stored(components(candidate_links(distinct)), "candidate-groups")
-
-    blocks = stored(groups.groupBy("root").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias("blocks")), "candidate-blocks")
-    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = groups.join(blocks, "root").select("id", "root", own.alias("own"), other.alias("other"))
-    members = members.select("id", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
-    def confirm(group: pa.Table) -> pa.Table:
-        order = group.sort_by("id")
-        a, b = confirmed(order["id"].to_numpy(), order["text"].to_pylist(), percent)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    texts = members.join(ids.withColumnRenamed("doc_id", "id"), "id")
-    links = texts.select("root", "low", "high", "id", "text").groupBy("root", "low", "high").applyInArrow(confirm, "a long, b long")
+    groups = components(candidate_links(distinct, least_prefix(percent)))
+    groups = stored(groups.join(distinct.select(F.col("doc_id").alias("id"), "n_shingles").dropDuplicates(["id"]), "id"), "candidate-groups")
+    links = links_inside(groups, ids.withColumnRenamed("doc_id", "id"), percent)
     roots = stored(components(links), "near-groups")
     return (
         sketches.select("doc_id", "n_shingles", "digest")

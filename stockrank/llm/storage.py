@@ -26,7 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return read_back(df.sparkSession, path, df.schema)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in parts whose texts in ``column`` hold at most ``most_bytes``; a longer text stands alone."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)

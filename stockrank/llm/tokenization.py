@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 #: Most words whose ids a Python worker remembers between batches.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 #: White space as the byte-level tokenizer's split pattern knows it.
 SPACES = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -36,8 +36,9 @@ class WordEncoder:
 
     def __init__(self) -> None:
         self.spaced = np.array([p.startswith(b" ") for p in self.pieces])
-        self.slots: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        # The empty word has no ids; it stands where a text is encoded whole.
+        self.slots: dict[str, int] = {"": 0}
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(2, np.int64)
 
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, encoded by itself."""
@@ -48,7 +49,8 @@ class WordEncoder:
         raise NotImplementedError
 
     def _keep(self, words: list[str]) -> None:
-        """Forget all words but these, which came up again."""
+        """Forget all words but these, which came up again, and the empty one."""
+        words = ["", *filter(None, words)]
         slots = [self.slots[w] for w in words]
         ids = [self.ids[self.ends[s] : self.ends[s + 1]] for s in slots]
         self.slots = dict(zip(words, range(len(words)), strict=True))
@@ -57,7 +59,7 @@ class WordEncoder:
 
     def _slots(self, words: list[str]) -> np.ndarray:
         """Where the ids of " word" stand, for each of ``words``."""
-        new = [w for w in words if w and w not in self.slots]
+        new = [w for w, slot in zip(words, map(self.slots.get, words), strict=True) if slot is None]
         if len(self.slots) + len(new) > KNOWN_WORDS:
             self._keep([w for w in words if w in self.slots])
         found, lengths = [self.ids], [np.empty(0, np.int64)]
@@ -75,7 +77,7 @@ class WordEncoder:
         self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
         self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(np.concatenate(lengths), dtype=np.int64)])
         self.ids = np.concatenate(found)
-        return np.array([self.slots[w] if w else -1 for w in words], np.int64)
+        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text followed by ``end_id`` if given, and the number of ids per text. Null is empty."""

@@ -6,16 +6,17 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stockrank.llm import cross_entropy
+from stockrank.llm import cross_entropy, minhash_forest
 from stockrank.llm.components import components
 from stockrank.llm.cross_entropy import loss_difference
 from stockrank.llm.decontamination import contamination, drop_contaminated
 from stockrank.llm.embedding_dedup import near_vectors
 from stockrank.llm.html_text import extract_text, main_text
 from stockrank.llm.language_id import drop_unidentified, identify, learn
-from stockrank.llm.minhash_forest import drop_near_duplicates, near_duplicates
+from stockrank.llm.minhash_forest import _sketch, drop_near_duplicates, least_prefix, near_duplicates
 from stockrank.llm.mixing import mix, mixed_documents
 from stockrank.llm.separator_scan import document_lengths, write_flat
 from stockrank.llm.token_tables import read_tokens, token_index, write_tokens
@@ -90,6 +91,52 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def linked_sets(docs, percent):
+    """Each text's smallest reachable id, from all pairs."""
+    sets = {}
+    for i, t in docs.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+        sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    having = {}
+    for i, s in sets.items():
+        for x in s:
+            having.setdefault(x, []).append(i)
+    root = {i: i for i in sets}
+    find = lambda i: i if root[i] == i else find(root[i])
+    for i, s in sets.items():
+        for k, n in Counter(k for x in s for k in having[x] if k < i).items():
+            if 100 * n >= percent * (len(s) + len(sets[k]) - n):
+                a, b = sorted((find(i), find(k)))
+                root[b] = a
+    return {i: find(i) for i in sets}
+
+
+def test_near_duplicates_equal_brute_force(spark, sf0001, monkeypatch):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    expected = linked_sets({r.doc_id: r.text for r in docs.collect()}, 85)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, 85).collect()} == expected
+    # A group of many blocks: near copies, and a chain of texts that each resemble only the next.
+    monkeypatch.setattr(minhash_forest, "BLOCK_SHINGLES", 2000)
+    base, rnd = text(50, 120).split(), random.Random(4)
+    copies = {i: " ".join([*base[:k], f"w{i}", *base[k:]]) for i, k in ((i, rnd.randrange(120)) for i in range(60))}
+    chain = {100 + i: " ".join(base[4 * i :] + [f"v{k}" for k in range(4 * i)]) for i in range(12)}
+    rows = {**copies, **chain, 200: text(51, 120)}
+    found = near_duplicates(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == linked_sets(rows, 80)
+
+
+def test_large_unrelated_sets_are_no_candidates():
+    rnd = np.random.default_rng(1)
+    keys = []
+    for _ in range(4):
+        words = " ".join(map(str, rnd.integers(0, 1 << 40, 150_000)))
+        keys.append(next(_sketch(iter([pa.record_batch([pa.array([1]), pa.array([words])], ["a", "b"])])))["keys"][0].as_py())
+    prefixes = [k[: 1 + 2 * least_prefix(80)] for text_keys in keys for k in text_keys]
+    assert len(set(prefixes)) == len(prefixes)
+    with pytest.raises(ValueError):
+        least_prefix(10)
+
+
 def test_rows_without_an_id_of_their_own(spark):
     clean, near = text(21, 60), text(22, 60)
     rows = [(None, text(20, 60)), (None, clean), (None, near), (5, text(20, 60)), (5, text(23, 60)), (4, near), (6, clean), (6, clean)]
