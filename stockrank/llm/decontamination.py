@@ -155,5 +155,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span_words: int = 1
     All columns are kept.
     """
     rows = numbered(docs)
-    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, span_words)
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    found = contamination(rows.select(F.col("_row").alias("doc_id"), "_document.text"), benchmark, span_words)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select("_document.*")

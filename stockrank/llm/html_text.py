@@ -31,6 +31,8 @@ SIDE_WORDS = set(
     "sponsored subscribe toolbar widget".split()
 )
 LABELLED = {"article", "details", "div", "dl", "fieldset", "figure", "li", "ol", "p", "section", "span", "table", "td", "ul"}
+#: Elements that hold several blocks; the text of a page mostly fills one of them.
+BOXES = {"article", "div", "main", "section", "td"}
 WIDTH = 3
 SURGE = 80
 #: Marked text counts as the page's own if it is so many times as long as all unmarked text.
@@ -38,12 +40,13 @@ MOST = 4
 
 
 class Line(NamedTuple):
-    """Text of a block, the length of its text outside links, its outermost article (0: none) and innermost marked part."""
+    """Text of a block, the length of its text outside links, its outermost article (0: none), innermost marked part and innermost box."""
 
     text: str
     solid: int
     article: int
     part: int
+    box: int
 
 
 def _marked(name: str, attributes: str) -> bool:
@@ -68,33 +71,35 @@ def _unseen(tags: list[re.Match[str]]) -> dict[int, int]:
     return ends
 
 
-def _lines(page: str) -> tuple[list[Line], list[int], dict[int, int]]:
-    """All lines outside side elements; for each marked part the one around it; for each article the part around it."""
-    page = RAW.sub(" ", page)
+def _lines(page: str) -> tuple[list[Line], list[int], dict[int, int], list[int]]:
+    """All lines outside side elements; for each marked part and each box the one around it; for each article the part around it."""
+    # Behind the last ">" no tag is complete; one that begins there never ends, and is left out with what follows.
+    whole = page.rfind(">") + 1
+    page = RAW.sub(" ", page[:whole] + re.split(r"<[a-zA-Z/!?]", page[whole:], maxsplit=1)[0])
     tags = list(TAG.finditer(page))
     ends = _unseen(tags)
     lines: list[Line] = []
     text, solid, links, at, until = [], 0, 0, 0, -1
-    # Open elements with the article, marked part and side element (0 or 1) that held before them.
-    inside: list[tuple[str, int, int, int]] = []
+    # Open elements with the article, marked part, side element (0 or 1) and box that held before them.
+    inside: list[tuple[str, int, int, int, int]] = []
     opened: Counter[str] = Counter()
-    article = part = side = 0
-    around, homes = [0], {}
+    article = part = side = box = 0
+    around, homes, boxes = [0], {}, [0]
 
     def end_line() -> None:
         nonlocal text, solid
         if not side and (line := " ".join(html.unescape("".join(text)).split())):
-            lines.append(Line(line, solid, article, part))
+            lines.append(Line(line, solid, article, part, box))
         text, solid = [], 0
 
     def close(name: str) -> None:
-        nonlocal article, part, side
+        nonlocal article, part, side, box
         while opened[name]:
             last, *before = inside.pop()
             opened[last] -= 1
-            if before != [article, part, side]:
+            if before != [article, part, side, box]:
                 end_line()
-                article, part, side = before
+                article, part, side, box = before
             if last == name:
                 break
 
@@ -129,9 +134,13 @@ def _lines(page: str) -> tuple[list[Line], list[int], dict[int, int]]:
             if name in ("article", "main"):
                 while opened["nav"] or opened["header"]:  # they were never closed
                     close("nav" if opened["nav"] else "header")
-            inside.append((name, article, part, side))
+            inside.append((name, article, part, side, box))
             opened[name] += 1
-            if name in SIDE_ELEMENTS or name in LABELLED and HIDDEN.search(attributes):
+            if name in BOXES:
+                boxes.append(box)
+                box = len(boxes) - 1
+            # An article's own header holds its title.
+            if name in SIDE_ELEMENTS and not (name == "header" and article) or name in LABELLED and HIDDEN.search(attributes):
                 end_line()
                 side = 1
             elif not side and _marked(name, attributes):
@@ -142,7 +151,7 @@ def _lines(page: str) -> tuple[list[Line], list[int], dict[int, int]]:
                 article = len(homes) + 1
                 homes[article] = part
     end_line()
-    return lines, around, homes
+    return lines, around, homes, boxes
 
 
 def _own(lines: list[Line], around: list[int], homes: dict[int, int]) -> list[Line]:
@@ -163,18 +172,48 @@ def _own(lines: list[Line], around: list[int], homes: dict[int, int]) -> list[Li
     return [line for line in lines if line.part in kept]
 
 
+def _box_of(lines: list[Line], dense: np.ndarray, boxes: list[int]) -> np.ndarray:
+    """All lines of the smallest box that holds the dense ones.
+
+    Where only the page itself does, its menus may stand beside the text: then
+    lines from the first to the last dense one, and those next to them with text outside links.
+    """
+
+    def chain(box: int) -> list[int]:
+        found = [box]
+        while box:
+            box = boxes[box]
+            found.append(box)
+        return found
+
+    common = chain(lines[dense[0]].box)
+    for box in {lines[i].box for i in dense}:
+        above = set(chain(box))
+        common = [b for b in common if b in above]
+    if common[0]:
+        return np.array([i for i, line in enumerate(lines) if common[0] in chain(line.box)])
+    first, last = int(dense[0]), int(dense[-1])
+    while first and lines[first - 1].solid:
+        first -= 1
+    while last + 1 < len(lines) and lines[last + 1].solid:
+        last += 1
+    return np.arange(first, last + 1)
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks separated by empty lines.
 
     Markup, scripts, menus, headers and footers are taken out, and so are parts
     marked as notices, forms, comments and the like, unless such a part holds
     the page's article. Of the lines that remain, the lengths of text outside
-    links are summed over windows of ``WIDTH`` lines. The main text begins where
-    the sums first surge and ends where they last dive, with all short and
-    linked blocks between. Where most of it lies in article or main elements,
-    all lines of these belong to it, and nothing outside them.
+    links are summed over windows of ``WIDTH`` lines. Between the first surge of
+    the sums and their last dive lies the main text. All of the smallest element
+    around it belongs to it, also short and linked blocks at its ends. Where most
+    of it lies in article or main elements, all lines of these belong to it, and
+    nothing outside them.
     """
-    lines = _own(*_lines(page or ""))
+    lines, around, homes, boxes = _lines(page or "")
+    lines = _own(lines, around, homes)
     if not lines:
         return ""
     length = np.array([line.solid for line in lines], float)
@@ -186,7 +225,7 @@ def main_text(page: str | None) -> str:
     if 2 * length[dense][article[dense] > 0].sum() >= length[dense].sum():
         at = np.flatnonzero(article)
     else:
-        at = np.arange(dense[0], dense[-1] + 1)
+        at = _box_of(lines, dense, boxes)
     return "\n\n".join(lines[i].text for i in at)
 
 

@@ -96,8 +96,9 @@ def learn(docs: DataFrame, rows_per_language: int = 1500, l1: float = 1e-4, l2:
     """Fit a model to ``docs`` (``text``, ``lang``); rows with a null in either are left out.
 
     Document frequencies cover all rows. The weights are fitted to about
-    ``rows_per_language`` rows of each language, drawn by a hash of the text,
-    a fifth of which only set the temperature. Returns None without rows.
+    ``rows_per_language`` rows of each language, drawn by a hash of the text; of
+    rows with the same text one counts. A fifth of them only set the
+    temperature. Returns None without rows.
     """
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
 
@@ -128,7 +129,7 @@ def learn(docs: DataFrame, rows_per_language: int = 1500, l1: float = 1e-4, l2:
                 yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([at]), pa.array([share])], ["lang", "at", "share"])
 
     rate = F.element_at(F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, rows_per_language / n)]), F.col("lang"))
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20) < rate)
+    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) < rate).dropDuplicates()
     drawn = drawn.mapInArrow(features, "lang string, at array<int>, share array<float>").toArrow()
     languages = sorted(counts)
     labels = np.array([languages.index(name) for name in drawn["lang"].to_pylist()], int)
@@ -180,5 +181,5 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least_score:
     """
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", language(docs.sparkSession, model))
-    return found.where((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)).drop("_language")
+    found = docs.select(F.struct("*").alias("_document"), language(docs.sparkSession, model).alias("_language"))
+    return found.where((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)).select("_document.*")

@@ -17,7 +17,7 @@ from stockrank.llm.storage import numbered, stored
 SHINGLE_WORDS = 5
 TREES, DEPTH = 32, 8
 #: Shingles of the texts that one task compares with each other, and most pairs at the threshold that the forest may miss.
-BLOCK_SHINGLES, MISSED = 250_000, 1e-3
+BLOCK_SHINGLES, MISSED = 60_000, 1e-3
 
 _random = np.random.default_rng(11)
 _FACTOR = _random.integers(0, 1 << 31, (TREES * DEPTH, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -221,11 +221,11 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Of each group the row with the smallest ``doc_id`` stays.
     """
     rows = numbered(docs)
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "_document.text"), percent)
     found = stored(found.select(F.col("doc_id").alias("_row"), "component_id", "kept"), "row-groups")
     several = found.where("not kept").select("component_id").distinct()
-    members = found.join(several, "component_id", "left_semi").join(rows.select("_row", "doc_id"), "_row")
+    members = found.join(several, "component_id", "left_semi").join(rows.select("_row", "_document.doc_id"), "_row")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = members.groupBy("component_id").agg(F.min(rank)["_row"].alias("_row"))
     gone = found.join(several, "component_id", "left_semi").select("_row").join(first, "_row", "left_anti")
-    return rows.join(gone, "_row", "left_anti").select(docs.columns)
+    return rows.join(gone, "_row", "left_anti").select("_document.*")

@@ -39,8 +39,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 <
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df``, stored, with a number of its own for each row in ``_row``."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """``df``, stored: each row as a whole in ``_document``, with a number of its own in ``_row``."""
+    return stored(df.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_document")), "numbered")
 
 
 def spread(df: DataFrame, *order: str) -> DataFrame:

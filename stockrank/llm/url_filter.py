@@ -41,6 +41,11 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
+def suffix() -> Column:
+    """The last label of ``host``."""
+    return F.substring_index("host", ".", -1)
+
+
 def lexical(urls: DataFrame) -> DataFrame:
     """Add what the spelling of ``url``, ``host`` and ``path`` shows, as numbers."""
     url = F.coalesce("url", F.lit(""))
@@ -59,7 +64,7 @@ def lexical(urls: DataFrame) -> DataFrame:
             "entropy": F.aggregate(
                 F.array_distinct(F.filter(F.split(url, ""), lambda c: c != "")), F.lit(0.0), lambda a, c: a - share(c) * F.log2(share(c))
             ),
-            "suffix": F.substring_index("host", ".", -1),
+            "suffix": suffix(),
         }
     )
 
@@ -70,8 +75,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, train_rows
     Returns ``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict``.
     Where a rule fits, it decides. Its verdicts also label the URLs from which
     gradient-boosted trees learn to judge the others by their spelling and by
-    the blocked share and count of their host's last label. The trees learn
-    from at most ``train_rows`` labelled URLs, drawn by a hash of the URL.
+    the blocked share and count of their host's last label among all labelled
+    URLs. The trees learn from at most ``train_rows`` labelled URLs, drawn by a hash of the URL.
     Null URLs and those without ``://`` have an empty host and path and go to
     the trees like any other. Without labelled URLs all are allowed; with one
     label only, all others get it too.
@@ -85,14 +90,14 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, train_rows
     if len(labels) < 2:
         other = F.lit("block" if labels == [1.0] else "allow")
         return urls.select("page_id", "url", "host", "path", "rule", F.coalesce("ruled", other).alias("verdict"))
-    # One row per suffix of the sample, so at most train_rows rows.
-    suffixes = sample.groupBy("suffix").agg(
-        ((F.sum("label") + 1) / (F.count("label") + 2)).alias("suffix_share"), F.log1p(F.count("label")).alias("suffix_count")
+    blocked = F.count_if(F.col("ruled") == "block")
+    suffixes = urls.where("ruled is not null").groupBy(suffix().alias("suffix")).agg(
+        ((blocked + 1) / (F.count("ruled") + 2)).alias("suffix_share"), F.log1p(F.count("ruled")).alias("suffix_count")
     )
     suffixes = stored(suffixes, "url-suffixes")
 
     def vectors(df: DataFrame) -> DataFrame:
-        df = df.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_share": 0.5, "suffix_count": 0.0})
+        df = df.join(suffixes, "suffix", "left").fillna({"suffix_share": 0.5, "suffix_count": 0.0})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(df)
 
     model = GBTClassifier(maxIter=trees, maxDepth=4, seed=1).fit(vectors(sample).select("features", "label"))

@@ -2,12 +2,14 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stockrank.llm import cross_entropy, minhash_forest
 from stockrank.llm.components import components
@@ -144,6 +146,8 @@ def test_rows_without_an_id_of_their_own(spark):
     items = spark.createDataFrame([(1, text(20, 30))], "item_id long, text string")
     found = sorted(map(tuple, drop_contaminated(docs, items).collect()), key=str)
     assert found == sorted((r for r in rows if r[1] != text(20, 60)), key=str)
+    named = docs.withColumn("_row", F.lit(77))
+    assert {r._row for f in (drop_contaminated(named, items), drop_near_duplicates(named)) for r in f.collect()} == {77}
     found = sorted(map(tuple, drop_near_duplicates(docs).collect()))
     assert found == sorted([(4, near), (5, text(20, 60)), (5, text(23, 60)), (6, clean)])
 
@@ -160,6 +164,7 @@ def test_mix_reaches_targets(spark, docs):
     few = mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
     by = few.assign(taken=few.copies * few["size"]).groupby("source").agg(t=("taken", "sum"), want=("target", "first"))
     assert (abs(by.t / by.want - 1) < 0.01).all()
+    assert drop_unidentified(docs.withColumn("_language", F.lit(7)), None).columns == [*docs.columns, "_language"]
     again = mixed_documents(docs)
     assert again.columns == docs.columns and sorted(again.collect(), key=str) == sorted(mixed_documents(docs).collect(), key=str)
     assert mixed_documents(docs.limit(0)).isEmpty()
@@ -277,6 +282,21 @@ def test_main_text_is_whole():
     assert main_text(f"<article><p>{long}</p></article><article><p>{more}</p></article>") == f"{long}\n\n{more}"
 
 
+def test_pages_without_an_article_element():
+    long = text(36, 60)
+    blocks = ["Title", "By Ann", "3 May", long, "Short end.", "Bye."]
+    plain = "".join(f"<p>{b}</p>" for b in blocks)
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>More</a></li></ul>"
+    for page in (f"{menu}<div>{plain}</div>{menu}", f"{menu}{plain}{menu}", f"<article><header><h1>Title</h1></header>{plain[12:]}</article>"):
+        assert main_text(f"<body><header>Site</header>{page}<footer>imprint</footer></body>") == "\n\n".join(blocks)
+
+
+def test_broken_page_ends_soon():
+    started = time.monotonic()
+    assert main_text("<p>ba ko</p>" + "<script " * 600_000) == "ba ko"
+    assert time.monotonic() - started < 5
+
+
 def test_layout_labels_keep_the_article():
     long, side = text(33, 80), text(34, 30)
     for label in ("content has-sidebar", "no-comments", "with-sidebar"):
