@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrank.llm.hashing import ALPHANUMERIC, sequence_hashes, word_hashes
-from stockrank.llm.storage import numbered, stored
+from stockrank.llm.storage import numbered, slices, stored
 
 GRAM_WORDS = 5
 FILTER_BITS = 1 << 23
@@ -52,7 +52,7 @@ def _windows(words: np.ndarray, spans: list[int], known: np.ndarray | None) -> l
 def _find(batches: Iterator[pa.RecordBatch], span: int, short: list[int], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Windows of each text; for items (``known`` is None) all, for documents those with a known fingerprint."""
     kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
-    for batch in batches:
+    for batch in slices(batches, 1):
         counts, found = [], []
         for text in batch.column(1):
             words = word_hashes(text.as_py(), ALPHANUMERIC)

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockrank.llm.storage import slices
+
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 SLICE = 1 << 20
@@ -104,7 +106,7 @@ def learn(docs: DataFrame, rows_per_language: int = 1500, l1: float = 1e-4, l2:
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, bool)
-        for batch in batches:
+        for batch in slices(batches, 0):
             for text in batch.column(0):
                 for h in ngrams(text.as_py()):
                     seen[h] = True

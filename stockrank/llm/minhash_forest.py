@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockrank.llm.components import components, local_roots
 from stockrank.llm.hashing import NOT_SPACE, sequence_hashes, word_hashes
-from stockrank.llm.storage import numbered, stored
+from stockrank.llm.storage import numbered, release_memory, slices, stored
 
 SHINGLE_WORDS = 5
 TREES, DEPTH = 32, 8
@@ -51,7 +51,7 @@ def least_prefix(percent: int) -> int:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 1):
         sizes, digests, keys = [], [], []
         for text in batch.column(1):
             found = shingles(text.as_py())
@@ -134,6 +134,8 @@ def _compared(texts: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
     def confirm(group: pa.Table) -> pa.Table:
         order = group.sort_by("id")
         a, b = confirmed(order["id"].to_numpy(), order["text"].to_pylist(), percent)
+        if len(order) > 100:
+            release_memory()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     together = dealt.select("id", "root", "low", "high").distinct().join(texts, "id")

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder, and global row positions."""
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,8 +27,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return read_back(df.sparkSession, path, df.schema)
 
 
+def release_memory() -> None:
+    """Give back what this Python process no longer uses; Spark keeps its workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in parts whose texts in ``column`` hold at most ``most_bytes``; a longer text stands alone."""
+    """The same rows in parts whose texts in ``column`` hold at most ``most_bytes``; a longer text stands alone.
+
+    When all are done, the worker releases its memory.
+    """
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
         first = 0
@@ -36,6 +48,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 <
             last = max(first + 1, int(np.searchsorted(size, begun + most_bytes, "right")))
             yield batch.slice(first, last - first)
             first = last
+        del batch
+    release_memory()
 
 
 def numbered(df: DataFrame) -> DataFrame:
