@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrank.llm.hashing import ALPHANUMERIC, sequence_hashes, word_hashes
@@ -14,65 +14,69 @@ from stockrank.llm.storage import numbered, slices, stored
 GRAM_WORDS = 5
 FILTER_BITS = 1 << 23
 
-FOUND = "_row long, n_words long, start array<int>, length array<int>, mark array<long>, whole array<long>"
+#: One entry for each fingerprint: where its run of words starts, the passage length it stands for, its hash, and its surroundings.
+PLACES = ["start", "length", "mark", "before", "after"]
+FOUND = "_row long, n_words long, start array<int>, length array<int>, mark array<long>, before array<array<long>>, after array<array<long>>"
 
 
-def winnowed(words: np.ndarray, span: int, gram: int = GRAM_WORDS) -> np.ndarray:
-    """The fingerprint of every window of ``span`` words.
+def fingerprints(words: np.ndarray, span: int, known: np.ndarray | None = None, gram: int = GRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Winnowing: where the selected runs of ``gram`` words start, and their hashes.
 
-    Winnowing keeps the smallest hash among the ``gram``-word runs of each
-    window. Equal windows keep equal fingerprints, so no shared passage of
-    ``span`` words goes without a common one; neighbouring windows mostly
-    share theirs.
+    Each window of ``span`` words selects the run with the smallest hash in it,
+    the first of several. Neighbouring windows mostly select the same one.
+    Equal windows select equal runs at equal places, so two texts that share
+    ``span`` words in a row have a fingerprint in common there. With the
+    filter ``known``, only runs whose hash passes are returned.
     """
-    grams, count = sequence_hashes(words, min(gram, span)), len(words) - span + 1
-    best = grams[: max(count, 0)].copy()
-    for shift in range(1, span - min(gram, span) + 1):
+    gram = min(gram, span)
+    grams, count = sequence_hashes(words, gram), max(len(words) - span + 1, 0)
+    best = grams[:count].copy()
+    for shift in range(1, span - gram + 1):
         np.minimum(best, grams[shift : shift + count], out=best)
-    return best
-
-
-def _windows(words: np.ndarray, spans: list[int], known: np.ndarray | None) -> list[np.ndarray]:
-    columns: list[list[np.ndarray]] = [[], [], [], []]
-    for span in spans:
-        if len(words) < span:
-            continue
-        marks = winnowed(words, span)
-        if known is None:
-            at = np.arange(len(marks))
-        else:
-            bit = marks % np.uint64(FILTER_BITS)
-            at = np.flatnonzero((known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
-        whole = sequence_hashes(words, span)[at]
-        for column, values in zip(columns, (at, np.full(len(at), span), marks[at], whole), strict=True):
-            column.append(values)
-    return [np.concatenate(c) if c else np.empty(0, np.uint64) for c in columns]
+    at = np.arange(count)
+    if known is not None:
+        bit = best % np.uint64(FILTER_BITS)
+        at = np.flatnonzero((known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+    at = np.unique(at + grams[at[:, None] + np.arange(span - gram + 1)].argmin(1))
+    return at, grams[at]
 
 
 def _find(batches: Iterator[pa.RecordBatch], span: int, short: list[int], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Windows of each text; for items (``known`` is None) all, for documents those with a known fingerprint."""
-    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
+    """The fingerprints of each text with the words around them; for items (``known`` is None) all, for documents the known ones."""
+    reach = span - min(GRAM_WORDS, span)
+    edge = np.full(reach, 0 if known is None else 1, np.uint64)  # what stands outside a document equals nothing outside an item
     for batch in slices(batches, 1):
-        counts, found = [], []
+        counts, sizes = [], []
+        found: list[list[np.ndarray]] = [[] for _ in PLACES]
         for text in batch.column(1):
             words = word_hashes(text.as_py(), ALPHANUMERIC)
             spans = [*short, span] if known is not None else [min(span, len(words))] if len(words) else []
+            padded, size = np.concatenate([edge, words, edge]), 0
+            for n in spans:
+                at, marks = fingerprints(words, n, known)
+                before = padded[at[:, None] + np.arange(reach)[::-1]]
+                after = padded[at[:, None] + reach + min(GRAM_WORDS, n) + np.arange(reach)]
+                for column, values in zip(found, (at, np.full(len(at), n), marks, before.ravel(), after.ravel()), strict=True):
+                    column.append(values.astype(np.uint64))
+                size += len(at)
             counts.append(len(words))
-            found.append(_windows(words, spans, known))
-        offsets = np.concatenate([[0], np.cumsum([len(f[0]) for f in found])]).astype(np.int32)
-        lists = [
-            pa.ListArray.from_arrays(
-                offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]).astype(np.uint64).view(np.int64)).cast(kind)
-            )
-            for i, kind in enumerate(kinds)
-        ]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), *lists], ["_row", "n_words", "start", "length", "mark", "whole"]
-        )
+            sizes.append(size)
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        start, length, mark, *around = (pa.array(np.concatenate(c or [[]]).astype(np.uint64).view(np.int64)) for c in found)
+        inner = pa.array(np.arange(len(start) + 1) * reach, pa.int32())
+        values = [start.cast(pa.int32()), length.cast(pa.int32()), mark, *(pa.ListArray.from_arrays(inner, a) for a in around)]
+        lists = [pa.ListArray.from_arrays(offsets, v) for v in values]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), *lists], ["_row", "n_words", *PLACES])
 
 
 def _exploded(found: DataFrame, *keep: str) -> DataFrame:
-    return found.select(*keep, F.explode(F.arrays_zip("start", "length", "mark", "whole")).alias("w")).select(*keep, "w.*")
+    return found.select(*keep, F.explode(F.arrays_zip(*PLACES)).alias("w")).select(*keep, "w.*")
+
+
+def _equal_words(side: str) -> Column:
+    """How many words next to a common fingerprint are equal on one side, nearest first."""
+    first = F.array_position(F.zip_with(side, f"item_{side}", lambda a, b: a == b), False)
+    return F.when(first > 0, first - 1).otherwise(F.size(side)).cast("int")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -> DataFrame:
@@ -85,28 +89,32 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words
     inside shared passages), ``items`` (ids of the items, as sorted text) and
-    ``spans`` (start and length of each shared window, in words). Null or
+    ``spans`` (start and length of shared passages, in words; they may overlap). Null or
     empty texts have no words and no hits; an empty benchmark hits nothing;
     repeated rows are judged one by one; items without an id count as hits but
     are not named.
 
-    The fingerprints of all items set bits in a filter of fixed size, which
-    every task gets. Only document windows whose fingerprint passes are joined
-    with the items' windows on fingerprint and whole window, which rules out
-    chance hits of the filter.
+    Texts are compared by winnowed fingerprints. Those of all items set bits in
+    a filter of fixed size, which every task gets. Only document fingerprints
+    that pass it are joined with those of the items. Each common fingerprint is
+    extended over the equal words on both sides and counts if the whole is
+    long enough.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").withColumn("_row", F.monotonically_increasing_id())
     items = stored(items, "benchmark-items")
-    windows = items.select("_row", "text").mapInArrow(lambda b: _find(b, span_words, [], None), FOUND)
-    windows = stored(
-        _exploded(windows, "_row").join(items.select("_row", "item_id"), "_row").select("item_id", "length", "mark", "whole").distinct(),
-        "benchmark-windows",
+    of_items = items.select("_row", "text").mapInArrow(lambda b: _find(b, span_words, [], None), FOUND)
+    of_items = stored(
+        _exploded(of_items, "_row")
+        .join(items.select("_row", "item_id"), "_row")
+        .select("item_id", "length", "mark", F.col("before").alias("item_before"), F.col("after").alias("item_after"))
+        .distinct(),
+        "benchmark-fingerprints",
     )
-    short = sorted(r.length for r in windows.where(F.col("length") < span_words).select("length").distinct().collect())
+    short = sorted(r.length for r in of_items.where(F.col("length") < span_words).select("length").distinct().collect())
     known = np.zeros(FILTER_BITS // 64, np.uint64)
     bit = F.col("mark").bitwiseAND(FILTER_BITS - 1)
-    cells = windows.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
+    cells = of_items.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, int((mark & {FILTER_BITS - 1}L) & 63L))")).alias("bits")
     )
     for row in cells.toLocalIterator():
@@ -118,12 +126,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span_words: int = 10) -
     found = stored(
         with_row.select(F.struct("_row", "doc_id").alias("_row"), "text")
         .mapInArrow(lambda b: _find(b, span_words, short, shared.value), schema)
-        .select("_row.*", "n_words", "start", "length", "mark", "whole"),
-        "document-windows",
+        .select("_row.*", "n_words", *PLACES),
+        "document-fingerprints",
     )
     hits = (
         _exploded(found, "_row")
-        .join(windows, ["mark", "whole", "length"])
+        .join(of_items, ["mark", "length"])
+        .withColumns({"back": _equal_words("before"), "ahead": F.least("length", F.lit(GRAM_WORDS)) + _equal_words("after")})
+        .where(F.col("back") + F.col("ahead") >= F.col("length"))
+        .select("_row", "item_id", (F.col("start") - F.col("back")).alias("start"), (F.col("back") + F.col("ahead")).alias("length"))
         .groupBy("_row")
         .agg(
             F.array_sort(F.transform(F.collect_set("item_id"), lambda i: i.cast("string"))).alias("items"),

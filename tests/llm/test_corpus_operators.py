@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from stockrank.llm import cross_entropy, minhash_forest
 from stockrank.llm.components import components
 from stockrank.llm.cross_entropy import loss_difference
-from stockrank.llm.decontamination import contamination, drop_contaminated
+from stockrank.llm.decontamination import contamination, drop_contaminated, fingerprints
 from stockrank.llm.embedding_dedup import near_vectors
+from stockrank.llm.hashing import ALPHANUMERIC, word_hashes
 from stockrank.llm.html_text import extract_text, main_text
 from stockrank.llm.language_id import drop_unidentified, identify, learn
 from stockrank.llm.minhash_forest import _sketch, drop_near_duplicates, least_prefix, near_duplicates
@@ -83,6 +84,35 @@ def test_contamination_equals_brute_force(spark, docs):
     assert contamination(docs.limit(0), none).isEmpty()
 
 
+def test_every_shared_passage_has_a_common_fingerprint():
+    for seed in range(200):
+        passage = text(seed, 10)
+        a, b = (f"{text(seed + k, 7 + k)} {passage} {text(seed + 2 * k, 9)}" for k in (1000, 1011))
+        (at_a, marks_a), (at_b, marks_b) = (fingerprints(word_hashes(t, ALPHANUMERIC), 10) for t in (a, b))
+        inside = [{(i - first, m) for i, m in zip(at.tolist(), marks.tolist())} for at, marks, first in ((at_a, marks_a, 1007), (at_b, marks_b, 1018))]
+        assert any(0 <= i <= 5 for i, _ in inside[0] & inside[1])
+    words = word_hashes(text(5, 3000), ALPHANUMERIC)
+    assert len(fingerprints(words, 10)[0]) < len(words) / 2
+
+
+def test_passages_in_random_texts_equal_brute_force(spark):
+    few = lambda seed, n: " ".join(random.Random(seed).choices("abc", k=n))
+    docs = [(i, few(i, 5 * i)) for i in range(60)]
+    items = [(i, few(900 + i, n)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 10, 11, 12, 14, 30, 80])]
+    schema = "{} long, text string"
+    found = contamination(spark.createDataFrame(docs, schema.format("doc_id")), spark.createDataFrame(items[5:], schema.format("item_id")))
+    for row in found.collect():
+        words, hit, names = docs[row.doc_id][1].split(), set(), set()
+        for item, t in items[5:]:
+            n = min(10, len(t.split()))
+            for i in range(len(words) - n + 1):
+                if " ".join(words[i : i + n]) in {" ".join(t.split()[k : k + n]) for k in range(len(t.split()) - n + 1)}:
+                    hit.update(range(i, i + n))
+                    names.add(str(item))
+        assert (row.n_hit, row["items"]) == (len(hit), sorted(names)), row.doc_id
+        assert hit == {k for s in row.spans for k in range(s.start, s.start + s.length)}
+
+
 def test_near_duplicates(spark, docs):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 85).collect()}
     assert len(found) == docs.count()
