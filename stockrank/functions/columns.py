@@ -16,6 +16,8 @@ LEADTIME_WEEKS_PATTERN = r"([0-9]+)\s*Week"
 # JSON paths of the first demand period's index and of the period list.
 DEMAND_INDEX_PATH = "$.demand_totals[0].demand_index"
 DEMAND_LIST_PATH = "$.demand_totals"
+# A calendar month such as 2026-12.
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # JSON path of the unit price of the first price break.
 FIRST_PRICE_PATH = "$.pricing[0].price"
 # Whole-number text: optional minus sign and ASCII digits only.
@@ -58,6 +60,18 @@ def demand_periods_from_json(c="demand_totals") -> Column:
     return F.json_array_length(F.get_json_object(_col(c), DEMAND_LIST_PATH)).cast("bigint")
 
 
+def demand_by_month(c="demand_totals") -> Column:
+    """All usable demand periods as a list of ``period`` (YYYY-MM) and ``demand_index``, one for each month.
+
+    Of several for one month the first counts. Periods without a valid month
+    or a finite index are left out; text that is not valid JSON has none.
+    """
+    periods = F.from_json(F.get_json_object(_col(c), DEMAND_LIST_PATH), "array<struct<period:string,demand_index:string>>")
+    typed = F.transform(periods, lambda p: F.struct(p["period"].alias("period"), trimmed(p["demand_index"]).try_cast("double").alias("demand_index")))
+    usable = F.filter(typed, lambda p: p["period"].rlike(MONTH_PATTERN) & (F.abs(p["demand_index"]) < float("inf")))
+    return F.filter(usable, lambda p, i: F.array_position(usable["period"], p["period"]) == i + 1)
+
+
 def nested_demand_index(c="demand_totals") -> Column:
     """Demand index of the first element of a list of period structs."""
     return F.get(_col(c), 0).getField("demand_index")

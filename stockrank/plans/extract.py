@@ -62,9 +62,14 @@ def current_demand(demand: DataFrame, created_before: dt.datetime | None = None)
     )
 
 
+def in_population(as_of=DEFAULT_AS_OF) -> Column:
+    """Whether an offer is valid and of the last 30 days."""
+    return _valid_pn() & (F.col("inventory") >= 0) & _since("timestamp", as_of, 30)
+
+
 def offers_in_population(listings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Valid offers of the last 30 days."""
-    return listings.where(_valid_pn() & (F.col("inventory") >= 0) & _since("timestamp", as_of, 30))
+    return listings.where(in_population(as_of))
 
 
 def population_from(

@@ -6,6 +6,7 @@ from stockrank.plans import priority_sql as P
 from stockrank.plans import quality_sql as Q
 from stockrank.plans import reports_sql as R
 from stockrank.plans import scoring_sql as S
+from stockrank.plans import supply_sql as U
 
 ORACLE_SQL: dict[str, str] = {
     "latest_per_part": E.NEWEST_OFFER_PER_PART,
@@ -62,4 +63,8 @@ ORACLE_SQL: dict[str, str] = {
     "score_explanation": P.SCORE_STEPS,
     "enrich_priority_parts": P.DESCRIBED_PRIORITY_PARTS,
     "feed_current_offers": M.CURRENT_OFFERS_WITH_FEED,
+    "supply_interruptions": U.TIMES_OUT_OF_STOCK,
+    "shortage_alternatives": U.PACKAGINGS_IN_STOCK,
+    "demand_momentum": U.DEMAND_TRENDS,
+    "stale_scores": U.PARTS_TO_SCORE_AGAIN,
 }
