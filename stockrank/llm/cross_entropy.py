@@ -137,8 +137,9 @@ def loss_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
     Documents are dealt into chunks of about ``CHUNK`` characters. Each chunk
     sends its distinct words and pairs with their counts to as many buckets as
-    there are chunks, and gets back the sums over the corpus. So the models grow
-    with the corpus, while a task holds one chunk or one bucket.
+    there are chunks, in one row for each bucket that gets any, and gets back the
+    sums over the corpus. So the models grow with the corpus, while a task holds
+    one chunk or one bucket.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     size = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
@@ -151,10 +152,11 @@ def loss_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
     def count(chunk: pa.Table) -> pa.Table:
         keys, n, t = Chunk(chunk).counts()
-        starts = np.concatenate([[0], np.searchsorted(keys, borders)])
+        # Only buckets that get keys get a row: there are never more rows than keys.
+        buckets, starts = np.unique(np.searchsorted(borders, keys, "right"), return_index=True)
         sizes, steps = np.diff(starts, append=len(keys)), np.diff(keys, prepend=np.uint64(0))
-        steps[starts[sizes > 0]] = keys[starts[sizes > 0]]
-        place = pa.array(np.full(parts, chunk["chunk"][0].as_py(), np.int32)), pa.array(np.arange(parts, dtype=np.int32))
+        steps[starts] = keys[starts]
+        place = pa.array(np.full(len(buckets), chunk["chunk"][0].as_py(), np.int32)), pa.array(buckets, pa.int32())
         columns = [pa.array(sizes, pa.int32()), *(_packed(sizes, c) for c in (steps, n, t))]
         return pa.table([*place, *columns], ["chunk", "bucket", "size", "key", "n", "t"])
 

@@ -15,7 +15,7 @@ from stockrank.llm import cross_entropy, minhash_forest
 from stockrank.llm.components import components
 from stockrank.llm.cross_entropy import loss_difference
 from stockrank.llm.decontamination import contamination, drop_contaminated, fingerprints
-from stockrank.llm.embedding_dedup import near_vectors
+from stockrank.llm.embedding_dedup import close_pairs, codes, near_vectors
 from stockrank.llm.hashing import ALPHANUMERIC, word_hashes
 from stockrank.llm.html_text import extract_text, main_text
 from stockrank.llm.language_id import drop_unidentified, identify, learn
@@ -282,14 +282,30 @@ def test_vector_links_equal_brute_force(spark):
     x = rng.normal(size=(3000, 32))
     x[1000:1400] = x[0] + rng.normal(size=(400, 32)) * 0.1
     x[1400:1500] = x[1]
+    x[1500:1700] = x[2] + rng.normal(size=(200, 32)) * 0.33  # cosines on both sides of the threshold
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     rows += [(5000, None), (5001, [0.0] * 32), (5002, [float("nan")] * 32), (5003, [None] * 32), (5004, [1.0, 2.0]), (5005, [])]
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     true = (unit @ unit.T >= 0.9).sum(1) - 1
-    assert (found.n_links[:3000] <= true).all() and found.n_links[:3000].sum() >= 0.98 * true.sum()
+    assert (found.n_links[:3000] <= true).all() and found.n_links[:3000].sum() >= 0.9999 * true.sum()
     assert (found.component_id[1000:1400] == 0).all() and (found.component_id[1400:1500] == 1).all()
     assert (found.n_links[3000:] == 0).all() and found.kept[3000:].all()
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).isEmpty()
+
+
+def test_codes_bound_the_cosine():
+    x = np.random.default_rng(5).normal(size=(300, 48))
+    x[100:] = x[0] + x[100:] * 0.33
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    code, step, factor, rest = codes(unit)
+    a, b, sure = close_pairs(code, step, factor, rest, 0.9)
+    cosine = unit @ unit.T
+    assert (cosine[a, b][sure] >= 0.9).all() and np.triu(cosine >= 0.9, 1).sum() == (cosine[a, b] >= 0.9).sum()
+    assert 0 < (~sure).sum() < 0.5 * len(a)
+    some = np.arange(0, 300, 3)
+    again = close_pairs(code[some], step[some], factor[some], rest[some], 0.9)
+    assert {*zip(some[again[0]], some[again[1]], again[2])} == {t for t in zip(a, b, sure) if t[0] % 3 == t[1] % 3 == 0}
 
 
 def test_main_text(spark):
