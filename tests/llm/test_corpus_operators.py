@@ -302,7 +302,7 @@ def test_codes_bound_the_cosine():
     a, b, sure = close_pairs(code, step, factor, rest, 0.9)
     cosine = unit @ unit.T
     assert (cosine[a, b][sure] >= 0.9).all() and np.triu(cosine >= 0.9, 1).sum() == (cosine[a, b] >= 0.9).sum()
-    assert 0 < (~sure).sum() < 0.5 * len(a)
+    assert sure.any() and not sure.all() and (abs(cosine[a, b][~sure] - 0.9) < 0.03).all()
     some = np.arange(0, 300, 3)
     again = close_pairs(code[some], step[some], factor[some], rest[some], 0.9)
     assert {*zip(some[again[0]], some[again[1]], again[2])} == {t for t in zip(a, b, sure) if t[0] % 3 == t[1] % 3 == 0}
