@@ -1,4 +1,5 @@
 """Expected-result SQL by query name, for comparing the jobs with DuckDB."""
+from stockrank.plans import backtest_sql as B
 from stockrank.plans import extract_sql as E
 from stockrank.plans import jobs_sql as J
 from stockrank.plans import market_sql as M
@@ -67,4 +68,5 @@ ORACLE_SQL: dict[str, str] = {
     "shortage_alternatives": U.PACKAGINGS_IN_STOCK,
     "demand_momentum": U.DEMAND_TRENDS,
     "stale_scores": U.PARTS_TO_SCORE_AGAIN,
+    "strategy_backtest": B.STRATEGY_FORESIGHT,
 }

@@ -56,11 +56,12 @@ FEATURE_COLUMNS = [
 ]
 
 
+INPUT_COLUMNS = ["pn", "inventory", "leadtime_weeks", "moq", "source_type", "datasheet", "demand_all_time", "demand_index"]
+
+
 def scoring_columns(spark: SparkSession, data_dir: str, as_of, *more: str) -> DataFrame:
     """The scoring population with the columns that scores are made from, and ``more``."""
-    return scoring_input(spark, data_dir, as_of).select(
-        "pn", "inventory", "leadtime_weeks", "moq", "source_type", "datasheet", "demand_all_time", "demand_index", *more
-    )
+    return scoring_input(spark, data_dir, as_of).select(*INPUT_COLUMNS, *more)
 
 
 def engineer_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -238,14 +239,16 @@ def boost_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 def score_sets(scaled: DataFrame, sets: Sequence[tuple[str, Sequence[tuple[str, float]]]]) -> DataFrame:
     """Long frame (pn, set_name, base, boosted, priority, percentile) for many weight sets.
 
-    The scaled rows are shared: each set adds two columns, then the rows are
-    unpivoted so one aggregate per step serves every set.
+    The scaled rows are shared: each set adds its columns, one aggregate finds
+    all score ranges, then the rows are unpivoted and ranked within their set.
     """
     cfg = ScoringConfig()
     wide = scaled.withColumns({f"_base_{i}": base_score(scaled, weights) for i, (_, weights) in enumerate(sets)})
     wide = wide.withColumns(
         {f"_boost_{i}": boosted_score(cfg, F.col(f"_base_{i}")) for i in range(len(sets))}
     )
+    limits = wide.agg(*[f(f"_boost_{i}").alias(f"{n}_{i}") for i in range(len(sets)) for n, f in (("_min", F.min), ("_max", F.max))])
+    wide = attach_group_stats(wide, collect_stats(limits), [])
     long = wide.select(
         "pn",
         F.inline(
@@ -255,26 +258,27 @@ def score_sets(scaled: DataFrame, sets: Sequence[tuple[str, Sequence[tuple[str,
                         F.lit(name).alias("set_name"),
                         F.col(f"_base_{i}").alias("base_score"),
                         F.col(f"_boost_{i}").alias("boosted_score"),
+                        normalized(F.col(f"_boost_{i}"), F.col(f"_min_{i}"), F.col(f"_max_{i}")).alias("priority_score"),
                     )
                     for i, (name, _) in enumerate(sets)
                 ]
             )
         ),
     )
-    ranges = score_range(long, ["set_name"])
-    normed = attach_group_stats(long, ranges, ["set_name"]).withColumn(
-        "priority_score", normalized(F.col("boosted_score"), F.col("_score_min"), F.col("_score_max"))
-    ).drop("_score_min", "_score_max")
-    return average_rank_percentile(normed, "priority_score", "score_percentile", ["set_name"])
+    return average_rank_percentile(long, "priority_score", "score_percentile", ["set_name"])
 
 
-def compare_strategies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every part under every weight set, from one shared scaling pass."""
-    sets = all_weight_sets(spark, data_dir)
-    scaled = engineer_features(scoring_columns(spark, data_dir, as_of))
+def compare_population(population: DataFrame, sets: Sequence[tuple[str, Sequence[tuple[str, float]]]]) -> DataFrame:
+    """Every part of ``population`` under every weight set, from one shared scaling pass."""
+    scaled = engineer_features(population.select(*INPUT_COLUMNS))
     return score_sets(scaled, sets).select("pn", "set_name", "priority_score", "score_percentile")
 
 
+def compare_strategies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every part of the scoring population under every weight set."""
+    return compare_population(scoring_input(spark, data_dir, as_of), all_weight_sets(spark, data_dir))
+
+
 def strategy_score_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each part's score under the three preset strategies and their mean, best mean first."""
     names = ("balanced", "demand_focused", "availability_focused")

@@ -281,7 +281,7 @@ def boost_count_statement() -> str:
 BOOST_COUNTS = boost_count_statement()
 
 
-def _sets_statement() -> str:
+def strategy_scores_statement(population: str = SCORING_POPULATION) -> str:
     parts = []
     for name, weights in (
         ("availability_focused", PRESET_WEIGHTS["availability_focused"]),
@@ -294,12 +294,12 @@ def _sets_statement() -> str:
         ),
     ):
         parts.append(
-            scoring_statement(f"pn, '{name}' AS set_name, priority_score, score_percentile", weights=weights)
+            scoring_statement(f"pn, '{name}' AS set_name, priority_score, score_percentile", weights=weights, population=population)
         )
     return "\nUNION ALL\n".join(f"({p})" for p in parts)
 
 
-ALL_STRATEGY_SCORES = _sets_statement()
+ALL_STRATEGY_SCORES = strategy_scores_statement()
 
 STRATEGY_SUMMARY = f"""SELECT set_name, count(*) AS parts, avg(priority_score) AS mean_score, min(priority_score) AS min_score,
   max(priority_score) AS max_score, CAST(count_if(priority_score > 80) AS BIGINT) AS above_80

@@ -1,7 +1,7 @@
 """Every job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 import pytest
 
-from stockrank.plans import extract, jobs, market, priority, quality, reports, scoring_jobs, supply
+from stockrank.plans import backtest, extract, jobs, market, priority, quality, reports, scoring_jobs, supply
 from stockrank.plans.oracles import ORACLE_SQL
 from stockrank.streaming import streams
 
@@ -66,6 +66,7 @@ JOBS = {
     "shortage_alternatives": supply.shortage_alternatives,
     "demand_momentum": supply.demand_momentum,
     "stale_scores": supply.stale_scores,
+    "strategy_backtest": backtest.strategy_backtest,
 }
 
 
@@ -81,7 +82,7 @@ def test_job_matches_expected_sql_on_odd_tables(spark, odd_dir, name):
     assert rows_of(got) == expected
 
 
-@pytest.mark.parametrize("name", ["score_parts", "compare_strategies", "score_by_category", "feed_ingest", "supply_interruptions", "shortage_alternatives", "demand_momentum", "stale_scores"])
+@pytest.mark.parametrize("name", ["score_parts", "compare_strategies", "score_by_category", "feed_ingest", "supply_interruptions", "shortage_alternatives", "demand_momentum", "stale_scores", "strategy_backtest"])
 def test_job_matches_expected_sql_at_sf001(spark, sf001, name):
     got = JOBS[name](spark, sf001)
     _, expected = duckdb_rows(sf001, ORACLE_SQL[name])
