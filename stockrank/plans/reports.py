@@ -27,14 +27,10 @@ SCORE_LOG_COLUMNS = [
 ]
 
 
-def daily_report(scores: DataFrame) -> DataFrame:
-    """Sixteen-column report per UTC day of processed_at, newest day first.
-
-    Every row counts, including several runs a day and runs stored twice.
-    Rounding is half away from zero at 2 decimals.
-    """
+def daily_figures() -> list[Column]:
+    """What the daily report counts and measures over a day's stored scores."""
     p = F.col("priority_score")
-    daily = scores.groupBy(utc_date("processed_at").alias("score_date")).agg(
+    return [
         F.count(F.lit(1)).alias("total_parts"),
         F.count_if(p > 0).alias("scored_parts"),
         F.avg(p).alias("_avg"),
@@ -49,7 +45,19 @@ def daily_report(scores: DataFrame) -> DataFrame:
         F.count_if(F.col("leadtime_weeks") == 0).alias("_immediate"),
         F.count_if(F.col("source_type") == "Authorized").alias("_authorized"),
         F.count_if(F.col("has_datasheet") == 1).alias("_datasheet"),
-    )
+    ]
+
+
+def daily_report(scores: DataFrame) -> DataFrame:
+    """Sixteen-column report per UTC day of processed_at, newest day first.
+
+    Every row counts, including several runs a day and runs stored twice.
+    """
+    return report_of_days(scores.groupBy(utc_date("processed_at").alias("score_date")).agg(*daily_figures()))
+
+
+def report_of_days(daily: DataFrame) -> DataFrame:
+    """The report from one row of ``daily_figures`` per day, rounded half away from zero at 2 decimals."""
     t = F.col("total_parts")
 
     def pct(c: str) -> Column:

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrank.config import ScoringConfig
 from stockrank.functions.columns import leadtime_weeks, utc_date
 from stockrank.plans.extract import DEFAULT_AS_OF, current_demand, scoring_input
+from stockrank.plans.reports import daily_figures, report_of_days
 from stockrank.plans.scoring_jobs import apply_scoring_state, fit_scoring_state
 from stockrank.sources.keyed import KeyedTable
 from stockrank.operators.scoring import collect_stats
@@ -264,45 +265,10 @@ def stream_daily_report(spark: SparkSession, data_dir: str, output_dir: str | No
     # count orders versions, since a day's count only grows.
     daily = scores.groupBy(utc_date("processed_at").alias("score_date")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.struct(
-            F.count(F.lit(1)).alias("total_parts"),
-            F.count_if(F.col("priority_score") > 0).alias("scored_parts"),
-            F.avg("priority_score").alias("avg"),
-            F.stddev_samp("priority_score").alias("std"),
-            F.min("priority_score").alias("min_score"),
-            F.max("priority_score").alias("max_score"),
-            F.count_if(F.col("priority_score") >= 90).alias("high_priority"),
-            F.count_if((F.col("priority_score") >= 70) & (F.col("priority_score") < 90)).alias("medium_priority"),
-            F.count_if((F.col("priority_score") >= 50) & (F.col("priority_score") < 70)).alias("low_priority"),
-            F.count_if((F.col("priority_score") > 0) & (F.col("priority_score") < 50)).alias("very_low_priority"),
-            F.count_if(F.col("inventory") > 0).alias("in_stock"),
-            F.count_if(F.col("leadtime_weeks") == 0).alias("immediate"),
-            F.count_if(F.col("source_type") == "Authorized").alias("authorized"),
-            F.count_if(F.col("has_datasheet") == 1).alias("datasheet"),
-        ).alias("_state"),
+        F.struct(*daily_figures()).alias("_state"),
     )
     drain(daily, upsert_batch(table), f"{folder}/_checkpoint", mode="update")
-    s = current_rows(table, daily).select("score_date", "_state.*")
-    t = F.col("total_parts")
-
-    def pct(c: str) -> Column:
-        return F.round(F.col(c) * 100 / t, 2)
-
-    return s.select(
-        "score_date",
-        F.col("total_parts").cast("bigint").alias("total_parts"),
-        F.col("scored_parts").cast("bigint").alias("scored_parts"),
-        pct("scored_parts").alias("scoring_rate_pct"),
-        F.round("avg", 2).alias("avg_score"),
-        F.round("std", 2).alias("score_stddev"),
-        "min_score",
-        "max_score",
-        *[F.col(c).cast("bigint").alias(c) for c in ("high_priority", "medium_priority", "low_priority", "very_low_priority")],
-        pct("in_stock").alias("in_stock_pct"),
-        pct("immediate").alias("immediate_avail_pct"),
-        pct("authorized").alias("authorized_pct"),
-        pct("datasheet").alias("datasheet_pct"),
-    ).orderBy(F.col("score_date").desc())
+    return report_of_days(current_rows(table, daily).select("score_date", "_state.*"))
 
 
 def stream_score_apply(
