@@ -39,38 +39,43 @@ def unmatched_demand_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_break_features(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Price features from all quantity breaks of each part's current offer."""
+    """Price features from all quantity breaks of each part's current offer.
+
+    Only breaks of current offers are looked at, and each offer's stay together
+    in its row.
+    """
     offers = offers_in_population(read_table(spark, data_dir, "part_listings"), as_of)
     current = latest_offer_per_part(offers, columns=["listing_id", "moq"])
-    ladders = read_table(spark, data_dir, "price_ladders").dropDuplicates(["listing_id"])
-    price = F.col("break.price")
-    usable = (F.col("break.qty") >= 1) & (price > 0) & (price < float("inf"))
-    breaks = (
-        ladders.select("listing_id", F.explode("breaks").alias("break"))
-        .where(usable)
-        .groupBy("listing_id", F.col("break.qty").alias("qty"))
-        .agg(F.min(price).alias("price"))
-    )
     moq = F.when(F.isnan("moq") | F.col("moq").isNull() | (F.col("moq") < 1), 1.0).otherwise(F.col("moq"))
+    usable = F.filter("breaks", lambda b: (b["qty"] >= 1) & (b["price"] > 0) & (b["price"] < float("inf")))
+    by_qty = F.array_sort(F.transform(usable, lambda b: F.struct(b["qty"].alias("qty"), b["price"].alias("price"))))
+    # Of several prices for one quantity, the lowest comes first.
+    first_of_qty = F.filter("by_qty", lambda b, i: ~b["qty"].eqNullSafe(F.get("by_qty", i - 1)["qty"]))
+    up_to_moq = F.filter("by_qty", lambda b: b["qty"] <= F.col("moq"))
+    total = F.aggregate("by_qty", F.lit(0.0), lambda n, b: n + b["price"])
+    entry_price = F.get("by_qty", F.lit(0))["price"]
     features = (
-        current.select("listing_id", moq.alias("moq"))
-        .join(breaks, "listing_id")
-        .groupBy("listing_id")
-        .agg(
-            F.count(F.lit(1)).alias("break_count"),
-            F.min_by("price", "qty").alias("entry_price"),
-            F.max_by("price", F.when(F.col("qty") <= F.col("moq"), F.col("qty"))).alias("moq_price"),
-            F.avg("price").alias("mean_price"),
-            F.min("price").alias("lowest_price"),
+        current.select("pn", "listing_id", moq.alias("moq"))
+        .join(read_table(spark, data_dir, "price_ladders"), "listing_id", "left")
+        .withColumn("by_qty", by_qty)
+        .withColumn("by_qty", first_of_qty)
+        .select(
+            "pn",
+            "listing_id",
+            F.when(F.col("by_qty").isNull(), 0).otherwise(F.size("by_qty")).cast("bigint").alias("break_count"),
+            entry_price.alias("entry_price"),
+            F.coalesce(F.get(up_to_moq, F.size(up_to_moq) - 1)["price"], entry_price).alias("moq_price"),
+            F.when(F.size("by_qty") > 0, total / F.size("by_qty")).alias("mean_price"),
+            F.array_min(F.transform("by_qty", lambda b: b["price"])).alias("lowest_price"),
         )
-        .withColumn("moq_price", F.coalesce("moq_price", "entry_price"))
+        .dropDuplicates(["pn", "listing_id"])
     )
     names = ("moq_price", "mean_price", "lowest_price")
     known = {n: F.coalesce(F.col(n), F.lit(0.0)) for n in names}
-    return current.select("pn", "listing_id").join(features, "listing_id", "left").select(
+    return features.select(
         "pn",
         "listing_id",
-        F.coalesce("break_count", F.lit(0)).alias("break_count"),
+        "break_count",
         "entry_price",
         *names,
         (1 - F.col("lowest_price") / F.col("entry_price")).alias("max_discount"),

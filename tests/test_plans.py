@@ -1,5 +1,5 @@
 """Physical plans: native expressions only, filters reach the scan, no global window over rows."""
-from stockrank.plans import extract, reports, scoring_jobs
+from stockrank.plans import extract, market, reports, scoring_jobs
 
 
 def _plan(df) -> str:
@@ -46,3 +46,7 @@ def test_percentile_window_runs_over_score_counts_only(spark, sf001):
 def test_latest_scores_reads_only_the_last_day(spark, sf001):
     plan = _plan(reports.latest_scores(spark, sf001))
     assert "GreaterThanOrEqual(processed_at" in plan
+
+
+def test_price_breaks_stay_in_the_row_of_their_offer(spark, sf0001):
+    assert "Generate" not in _plan(market.price_break_features(spark, sf0001))
