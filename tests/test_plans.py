@@ -1,5 +1,5 @@
 """Physical plans: native expressions only, filters reach the scan, no global window over rows."""
-from stockrank.plans import extract, market, reports, scoring_jobs
+from stockrank.plans import extract, market, reports, scoring_jobs, supply
 
 
 def _plan(df) -> str:
@@ -48,5 +48,9 @@ def test_latest_scores_reads_only_the_last_day(spark, sf001):
     assert "GreaterThanOrEqual(processed_at" in plan
 
 
+def test_interruptions_keep_no_second_copy_of_the_offers(spark, sf0001):
+    assert "Aggregate" not in _plan(supply.supply_interruptions(spark, sf0001))
+
+
 def test_price_breaks_stay_in_the_row_of_their_offer(spark, sf0001):
     assert "Generate" not in _plan(market.price_break_features(spark, sf0001))
