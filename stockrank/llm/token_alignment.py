@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +17,14 @@ from stockrank.llm.storage import slices, stored
 from stockrank.llm.tokenization import encoder
 
 PER_TEXT = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string()}
-#: One row per chunk: a list per column of its texts, and the id pairs that occur, with the number of texts that hold each.
-CHUNK = {n: pa.list_(t) for n, t in PER_TEXT.items()} | {
-    "n_pairs": pa.list_(pa.int32()), "place": pa.list_(pa.int32()), "times": pa.list_(pa.int32()),
-    "pair": pa.list_(pa.int64()), "texts": pa.list_(pa.int64()),
-}
+#: One row per text: which id pairs of its chunk it holds, and how often. The chunk's first row also lists these pairs, with the number of texts that hold each.
+CHUNK = PER_TEXT | {"place": pa.list_(pa.int32()), "times": pa.list_(pa.int32()), "pair": pa.list_(pa.int64()), "texts": pa.list_(pa.int64())}
 CHUNK_SQL = (
-    "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, "
-    "n_pairs array<int>, place array<int>, times array<int>, pair array<long>, texts array<long>"
+    "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+    "place array<int>, times array<int>, pair array<long>, texts array<long>, chunk long"
 )
+#: Most bytes of text in a chunk. A worker's memory follows from it.
+CHUNK_BYTES = 1 << 20
 
 
 def _flat(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -90,7 +90,7 @@ class Aligner:
         return [(ids[np.repeat(right, counts)], np.where(right, counts, 0)) for ids, counts in found]
 
     def chunk(self, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        """Align all ``texts``; one row as described by ``CHUNK``."""
+        """Align all ``texts``; rows as described by ``CHUNK``."""
         (a, n_a), (b, n_b) = self._tokens(texts)
         (size_a, size_b), (side_a, side_b) = self.sizes, self.sides
         start_a, start_b = np.cumsum(size_a[a]) - size_a[a], np.cumsum(size_b[b]) - size_b[b]
@@ -119,12 +119,13 @@ class Aligner:
         held, times = np.unique(np.repeat(of_text, n_links[window]) * max(1, len(pair)) + linked, return_counts=True)
         text, place = np.divmod(held, max(1, len(pair)))
         total = lambda values: np.bincount(of_text, values[window], len(texts)).astype(np.int64)
-        columns = [
-            doc_ids, n_a, n_b, total(groups), total(n_links), hashed,
-            np.bincount(text, minlength=len(texts)), place, times, pair, np.bincount(place, minlength=len(pair)),
-        ]
-        values = [pa.array(c).cast(t.value_type) for c, t in zip(columns, CHUNK.values(), strict=True)]
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values], list(CHUNK))
+        own = np.append(0, np.cumsum(np.bincount(text, minlength=len(texts))))
+        all_first = np.append(0, np.full(len(texts), len(pair)))
+        lists = ((own, place), (own, times), (all_first, pair), (all_first, np.bincount(place, minlength=len(pair))))
+        columns = [pa.array(c).cast(t) for c, t in zip([doc_ids, n_a, n_b, total(groups), total(n_links), hashed], PER_TEXT.values(), strict=True)]
+        for (ends, values), kind in zip(lists, list(CHUNK.values())[len(PER_TEXT) :], strict=True):
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values).cast(kind.value_type)))
+        return pa.RecordBatch.from_arrays(columns, list(CHUNK))
 
 
 @cache
@@ -135,16 +136,16 @@ def aligner(path_a: str, path_b: str) -> Aligner:
 
 def _weigh(chunk: pa.Table, counts: pa.Table) -> pa.Table:
     """Per text of a chunk, its links weighed by how many texts of the corpus hold the same pair."""
-    row = {n: chunk[n].combine_chunks().flatten() for n in CHUNK}
-    of_all, best = np.zeros(len(row["pair"]), np.int64), np.zeros(len(row["pair"]), np.int64)
+    of_all, best = np.zeros((2, len(counts)), np.int64)
     at = counts["place"].to_numpy()
     of_all[at], best[at] = counts["texts"].to_numpy(), counts["best"].to_numpy()
-    place, times, n_pairs = (row[n].to_numpy() for n in ("place", "times", "n_pairs"))
+    n_pairs = pc.list_value_length(chunk["place"]).to_numpy()
+    place, times = (pc.list_flatten(chunk[n]).to_numpy() for n in ("place", "times"))
     text = np.repeat(np.arange(len(n_pairs)), n_pairs)
     n_best, count_sum = np.zeros(len(n_pairs), np.int64), np.zeros(len(n_pairs), np.int64)
     np.add.at(n_best, text, times * best[place])
     np.add.at(count_sum, text, times * of_all[place])
-    return pa.table({n: row[n] for n in PER_TEXT} | {"n_best": n_best, "count_sum": count_sum})
+    return pa.table({n: chunk[n] for n in PER_TEXT} | {"n_best": n_best, "count_sum": count_sum})
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -165,17 +166,19 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     byte, have no tokens: zeros and an empty string. Repeated rows count one by
     one. An empty table gives an empty result.
 
-    Texts are encoded once, in chunks of a few MB. Each chunk counts its own
+    Texts are encoded once, in chunks of at most 1 MB. Each chunk counts its own
     pairs before they are summed over the corpus, so usual pairs do not gather
     in one task, and gets back only the counts of its own pairs.
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 1):
-            yield aligner(path_a, path_b).chunk(part.column(0), part.column(1))
+        first = TaskContext.get().partitionId() << 33
+        for number, part in enumerate(slices(batches, 1, CHUNK_BYTES), first):
+            found = aligner(path_a, path_b).chunk(part.column(0), part.column(1))
+            yield found.append_column("chunk", pa.array(np.full(len(found), number)))
 
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(chunks, CHUNK_SQL)
-    found = stored(found.withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
+    found = stored(found, "aligned-chunks")
     own = found.select("chunk", F.posexplode(F.arrays_zip("pair", "texts")).alias("place", "p")).select("chunk", "place", "p.*")
     totals = stored(own.groupBy("pair").agg(F.sum("texts").alias("texts")), "pair-counts")
     first = F.shiftright("pair", 32).alias("first")
@@ -183,4 +186,4 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     totals = totals.withColumn("first", first).join(most, "first").select("pair", "texts", (F.col("texts") == F.col("most")).cast("long").alias("best"))
     counts = own.join(totals.withColumnRenamed("texts", "all"), "pair").select(F.col("chunk").alias("of"), "place", F.col("all").alias("texts"), "best")
     result = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long"
-    return found.groupBy("chunk").cogroup(counts.groupBy("of")).applyInArrow(_weigh, result)
+    return found.drop("pair", "texts").groupBy("chunk").cogroup(counts.groupBy("of")).applyInArrow(_weigh, result)

@@ -6,6 +6,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from stockrank.llm.periodic_runs import find_runs, periodic_runs
 from stockrank.llm.queries import repeated_runs
 from stockrank.llm.shard_ring import capacities, deal, ring, shard_documents
-from stockrank.llm.token_alignment import align_tokens
+from stockrank.llm.token_alignment import Aligner, align_tokens
 from stockrank.llm.tokenization import encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, shard string, runs int"
@@ -150,3 +151,12 @@ def test_alignment_equals_brute_force(spark, docs):
     )
     assert Counter(tuple(r) for r in align_tokens(docs, a_file, b_file).collect()) == rows
     assert align_tokens(docs.limit(0), a_file, b_file).isEmpty()
+
+
+def test_links_are_stored_text_by_text():
+    """However many texts a task aligns, a stored row holds one text's links."""
+    found = Aligner(tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).chunk(pa.array([1, 2, 3]), pa.array(["one two two", None, "two"]))
+    assert found["doc_id"].to_pylist() == [1, 2, 3]
+    held, pairs = found["place"].to_pylist(), found["pair"].to_pylist()
+    assert [len(p) for p in held] == [2, 0, 1] and held[2][0] in held[0] and [len(p) for p in pairs] == [2, 0, 0]
+    assert found["times"].to_pylist()[0][held[0].index(held[2][0])] == 2
