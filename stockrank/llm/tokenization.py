@@ -17,6 +17,13 @@ KNOWN_WORDS = 600_000
 SPACES = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
+def _runs(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` that start at ``begin``, in a row."""
+    at = np.repeat(begin - (np.cumsum(length) - length), length)
+    at += np.arange(len(at))
+    return values[at]
+
+
 class WordEncoder:
     """Encodes lists of texts; remembers the ids of words it has seen.
 
@@ -37,8 +44,10 @@ class WordEncoder:
     def __init__(self) -> None:
         self.spaced = np.array([p.startswith(b" ") for p in self.pieces])
         # The empty word has no ids; it stands where a text is encoded whole.
-        self.slots: dict[str, int] = {"": 0}
+        self.known = pa.array([""])
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(2, np.int64)
+        #: Per known word, how often it came up, halved whenever words are forgotten.
+        self.uses = np.zeros(1, np.int32)
 
     def encode_texts(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, encoded by itself."""
@@ -48,23 +57,32 @@ class WordEncoder:
         """The ids of each word behind a space."""
         raise NotImplementedError
 
-    def _keep(self, words: list[str]) -> None:
-        """Forget all words but these, which came up again, and the empty one."""
-        words = ["", *filter(None, words)]
-        slots = [self.slots[w] for w in words]
-        ids = [self.ids[self.ends[s] : self.ends[s + 1]] for s in slots]
-        self.slots = dict(zip(words, range(len(words)), strict=True))
-        self.ends = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids[:0], *ids])
-
-    def _slots(self, words: list[str]) -> np.ndarray:
-        """Where the ids of " word" stand, for each of ``words``."""
-        new = [w for w, slot in zip(words, map(self.slots.get, words), strict=True) if slot is None]
-        if len(self.slots) + len(new) > KNOWN_WORDS:
-            self._keep([w for w in words if w in self.slots])
-        found, lengths = [self.ids], [np.empty(0, np.int64)]
+    def _forget(self) -> None:
+        """Keep the empty word and the more frequent half of the others."""
+        often = 1 + np.argsort(-self.uses[1:], kind="stable")[: KNOWN_WORDS // 2]
+        kept = np.append(0, np.sort(often))
+        begin, length = self.ends[kept], self.ends[kept + 1] - self.ends[kept]
+        self.known, self.uses = self.known.take(pa.array(kept)), self.uses[kept] // 2
+        self.ids, self.ends = _runs(self.ids, begin, length), np.append(0, np.cumsum(length))
+
+    def _find(self, words: pa.StringArray) -> np.ndarray:
+        """The place of each of the distinct ``words`` among the known ones, or -1."""
+        # Known words are looked up among these, which are fewer, since a table of them is quicker to build.
+        place = pc.index_in(self.known, value_set=words)
+        slots = np.full(len(words), -1, np.int64)
+        slots[place.drop_null().to_numpy()] = np.flatnonzero(place.is_valid().to_numpy(zero_copy_only=False))
+        return slots
+
+    def _slots(self, words: pa.StringArray) -> np.ndarray:
+        """Where the ids of " word" stand, for each of the distinct ``words``."""
+        slots = self._find(words)
+        if len(self.known) + np.count_nonzero(slots < 0) > KNOWN_WORDS:
+            self._forget()
+            slots = self._find(words)
+        new = words.filter(pa.array(slots < 0))
+        ids, lengths = [self.ids], [np.empty(0, np.int64)]
         for i in range(0, len(new), 2000):
-            part = new[i : i + 2000]
+            part = new[i : i + 2000].to_pylist()
             fresh = np.array(self.encode_words([" ".join(part)])[0], np.int32)
             begins = np.flatnonzero(self.spaced[fresh])
             if len(begins) == len(part):
@@ -73,11 +91,14 @@ class WordEncoder:
                 alone = self.encode_words(part)
                 lengths.append(np.array([len(a) for a in alone]))
                 fresh = np.array([i for a in alone for i in a], np.int32)
-            found.append(fresh)
-        self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
+            ids.append(fresh)
+        slots[slots < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int32))
+        self.uses[slots] += 1
         self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(np.concatenate(lengths), dtype=np.int64)])
-        self.ids = np.concatenate(found)
-        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        self.ids = np.concatenate(ids)
+        return slots
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text followed by ``end_id`` if given, and the number of ids per text. Null is empty."""
@@ -86,7 +107,7 @@ class WordEncoder:
         apart = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         words = pieces.flatten().dictionary_encode()
-        slots = self._slots(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        slots = self._slots(words.dictionary.cast(pa.string()))
         # First words have no space before them; they and texts encoded whole stand behind the known words.
         counts = np.diff(pieces.offsets.to_numpy())
         first = np.cumsum(counts) - counts
@@ -104,8 +125,7 @@ class WordEncoder:
         last = np.cumsum(counts)
         begin, length = np.insert(begin, last, len(store) - 1), np.insert(length, last, len(end))
         per_text = np.add.reduceat(length, first + np.arange(len(first))) if len(first) else np.empty(0, np.int64)
-        shift = np.repeat(begin - (np.cumsum(length) - length), length)
-        return store[shift + np.arange(len(shift))], per_text
+        return _runs(store, begin, length), per_text
 
 
 class ByteEncoder(WordEncoder):
