@@ -3,7 +3,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stockrank.operators.scaling import SMALL_GROUP, fit_robust_stats
+from stockrank.operators.scaling import SMALL_GROUP, fit_robust_stats, robust_scale
 
 
 def _frame(spark):
@@ -31,3 +31,10 @@ def test_quartiles_match_numpy(spark, grouped):
         assert (r["q1"], r["median"], r["q3"]) == (q1, med, q3)
         assert r["rows"] == len(x)
         assert r["scale"] == (q3 - q1 if q3 - q1 >= 10 * np.finfo(float).eps else 1.0)
+
+
+def test_rows_stay_in_place_while_groups_are_scaled(spark, tmp_path):
+    df, _ = _frame(spark)
+    df.write.parquet(f"{tmp_path}/rows")
+    plan = robust_scale(spark.read.parquet(f"{tmp_path}/rows"), ["ties", "cont"], ["g"])._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
