@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrank.llm.storage import before, slices, stored
+from stockrank.llm.storage import before, slices, small_batches, stored
 from stockrank.llm.tokenization import encoder
 
 #: Ids repeat, so they are dictionary-encoded; row groups and pages are small enough to read single documents' ids.
@@ -46,7 +46,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, ke
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields[:-1])
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = ordered.mapInArrow(encode, f"{kept}, n_tokens long, ids array<int>")
-    encoded.withColumn("_place", F.monotonically_increasing_id()).write.options(**FILE_OPTIONS).parquet(path)
+    with small_batches(docs.sparkSession):
+        encoded.withColumn("_place", F.monotonically_increasing_id()).write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -138,11 +138,11 @@ class ByteEncoder(WordEncoder):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
-        split = json.loads(self.tokenizer.to_str())
-        kind = split["pre_tokenizer"] or {}
-        if kind.get("type") == "ByteLevel" and not kind["add_prefix_space"] and kind["use_regex"] and not split["normalizer"]:
+        split = self.tokenizer.pre_tokenizer
+        kind = json.loads(split.__getstate__()) if split else {}
+        if kind.get("type") == "ByteLevel" and not kind["add_prefix_space"] and kind["use_regex"] and not self.tokenizer.normalizer:
             self.lossless = True
-            special = [] if plain else [rf"\Q{t['content']}\E" for t in split["added_tokens"]]
+            special = [] if plain else [rf"\Q{t.content}\E" for t in self.tokenizer.get_added_tokens_decoder().values()]
             self.odd = "|".join([f" {SPACES}", f"{SPACES} ", " $", *special])
         # Byte-level tokens show printable bytes as themselves and the others, in order, as letters from U+0100 on.
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -3,6 +3,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from stockrank.llm import tokenization
+from stockrank.llm.storage import small_batches
 
 
 def test_frequent_words_stay_known(monkeypatch):
@@ -18,3 +19,11 @@ def test_frequent_words_stay_known(monkeypatch):
         expected = [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in (text, "", "last")]
         assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(e) for e in expected]
     assert encoded.count("often") == 1
+
+
+def test_texts_travel_in_small_batches(spark):
+    sizes = lambda: spark.range(0, 2500, 1, 1).mapInArrow(lambda batches: batches, "id long")
+    count = lambda: sizes().mapInArrow(lambda bs: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in bs), "n long").collect()
+    with small_batches(spark):
+        assert max(r.n for r in count()) <= 1000
+    assert max(r.n for r in count()) == 2500
