@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrank.llm.hashing import ALPHANUMERIC, sequence_hashes, word_hashes
-from stockrank.llm.storage import numbered, slices, stored
+from stockrank.llm.storage import slices, stored
 
 GRAM_WORDS = 5
 FILTER_BITS = 1 << 23
@@ -163,8 +163,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span_words: int = 1
     """``docs`` without the documents that share a passage with a benchmark item.
 
     Each row is judged by its own text, also where ids are null or repeated.
-    All columns are kept.
+    All columns are kept. Only digests of the contaminated texts are stored,
+    no copy of ``docs``, which is read once to find them and again for the
+    result; both times it must give the same rows.
     """
-    rows = numbered(docs)
-    found = contamination(rows.select(F.col("_row").alias("doc_id"), "_document.text"), benchmark, span_words)
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select("_document.*")
+    digest = F.unhex(F.sha2(docs["text"].cast("binary"), 256))
+    found = contamination(docs.select(digest.alias("doc_id"), "text"), benchmark, span_words)
+    gone = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("_digest")).distinct(), "contaminated-texts")
+    return docs.join(gone, digest == gone["_digest"], "left_anti")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockrank.llm.storage import rank_within, spread, stored
+from stockrank.llm.storage import TEXT_OPTIONS, rank_within, spread, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -61,7 +61,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0
     input gives an equal mix.
     """
     docs = docs.drop("source_size", "target", "copies").withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
-    placed = stored(spread(docs, "source", "size", "doc_id"), "mix-order")
+    placed = stored(spread(docs, "source", "size", "doc_id"), "mix-order", **TEXT_OPTIONS)
     sizes = stored(placed.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = stored(source_targets(sizes, weights, most).withColumnRenamed("source", "_source").withColumn("_rate", rate), "source-targets")

@@ -16,15 +16,18 @@ from stockrank.sources.sinks import read_back, run_folder
 
 ROW_BITS = 33
 
+#: For tables that hold whole documents: their texts take about a third less than with Spark's default.
+TEXT_OPTIONS = {"compression": "zstd"}
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back.
 
     Later steps read the same rows however often they run, also after
-    executors are lost.
+    executors are lost. ``options`` are those of Spark's Parquet writer.
     """
     path = run_folder(df.sparkSession, f"corpus/{name}")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return read_back(df.sparkSession, path, df.schema)
 
 
@@ -70,7 +73,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 4 <
 
 def numbered(df: DataFrame) -> DataFrame:
     """``df``, stored: each row as a whole in ``_document``, with a number of its own in ``_row``."""
-    return stored(df.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_document")), "numbered")
+    return stored(df.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_document")), "numbered", **TEXT_OPTIONS)
 
 
 def spread(df: DataFrame, *order: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,11 @@ from stockrank.llm.language_id import drop_unidentified, identify, learn
 from stockrank.llm.minhash_forest import _sketch, drop_near_duplicates, least_prefix, near_duplicates
 from stockrank.llm.mixing import mix, mixed_documents
 from stockrank.llm.separator_scan import document_lengths, write_flat
+from stockrank.llm.storage import numbered
 from stockrank.llm.token_tables import read_tokens, token_index, write_tokens
 from stockrank.llm.tokenization import tokenizer_file
 from stockrank.llm.url_filter import judge
+from stockrank.sources.sinks import shared_folder
 
 WORDS = [a + b for a in "ba ko mi ru se ta vo xy".split() for b in ("", "n", "r", "st", "lo")]
 
@@ -182,6 +185,20 @@ def test_rows_without_an_id_of_their_own(spark):
     assert found == sorted([(4, near), (5, text(20, 60)), (5, text(23, 60)), (6, clean)])
 
 
+def test_documents_take_little_room_between_steps(spark, out_dir):
+    size = lambda folder: sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    rows = [(i, text(300 + i, 2000), "ab"[i % 2]) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{out_dir}/docs")
+    docs = spark.read.parquet(f"{out_dir}/docs")
+    items = spark.createDataFrame([(1, rows[7][1][:200])], "item_id long, text string")
+    left = []
+    for step in (numbered, lambda d: drop_contaminated(d, items), mixed_documents):
+        before = size(shared_folder(spark))
+        assert step(docs).count() > 100
+        left.append((size(shared_folder(spark)) - before) / size(f"{out_dir}/docs"))
+    assert left[0] < 0.9 and left[1] < 0.1 and left[2] < 0.9, left
+
+
 def test_mix_reaches_targets(spark, docs):
     rows = [(i, "abc"[i % 3] if i % 7 else None, i % 50) for i in range(2000)]
     found = mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
